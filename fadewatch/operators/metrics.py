@@ -123,3 +123,24 @@ def lift_by_decile(pop: DataFrame, score_col: str, label_col: str = LABEL, key:
         .otherwise(round_half_up(rate / base_rate, 2)).alias("lift"),
         (cum_pos / F.lit(positives) if positives > 0 else F.lit(0.0)).alias("cumulative_recall"),
     )
+
+
+def grouped_average_precision(df: DataFrame, group_col: str, score_col: str, label_col: str = LABEL) -> DataFrame:
+    """Average precision per group (rows ``group_col``, average_precision), exact with ties.
+
+    Running totals are global over (group, score desc); each group's start is
+    subtracted using one total row per group.
+    """
+    groups = df.groupBy(group_col, F.col(score_col).alias("_s")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col(label_col) == 1, 1)).alias("_p"))
+    cum = running_totals(groups, [F.col(group_col).asc(), F.col("_s").desc_nulls_last()],
+                         {"_cn": F.col("_n"), "_cp": F.col("_p")})
+    totals = groups.groupBy(group_col).agg(F.sum("_n").alias("_gn"), F.sum("_p").alias("_gp"))
+    starts = running_totals(totals, [F.col(group_col).asc()], {"_sn": F.col("_gn"), "_sp": F.col("_gp")}) \
+        .select(group_col, "_gp", (F.col("_sn") - F.col("_gn")).alias("_n0"), (F.col("_sp") - F.col("_gp")).alias("_p0"))
+    # One row per group (bounded by the caller's grouping), so it is broadcast.
+    j = cum.join(F.broadcast(starts), group_col)
+    term = F.col("_p") * ((F.col("_cp") - F.col("_p0")) / (F.col("_cn") - F.col("_n0")))
+    agg = j.groupBy(group_col).agg(F.sum(term).alias("_t"), F.first("_gp").alias("_gp"))
+    return agg.select(group_col, F.when(F.col("_gp") > 0, F.col("_t") / F.col("_gp")).otherwise(F.lit(0.0))
+                      .alias("average_precision"))
