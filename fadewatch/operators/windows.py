@@ -65,6 +65,13 @@ def _between(c: Column, lo: int, hi: int) -> Column:
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
+def _exact_mean(cond: Column, v: Column) -> Column:
+    """Mean of ``v`` where ``cond`` holds, null when none; ``v`` is summed as an exact
+    decimal so the result does not depend on row order or partitioning."""
+    picked = F.when(cond, v)
+    return (F.sum(picked) / F.count(picked)).cast("double")
+
+
 def snapshot_aggregates(spec: WindowSpec) -> list[Column]:
     """Conditional aggregates over rows carrying ``_off`` = report_date - cutoff_date."""
     off = F.col("_off")
@@ -83,17 +90,17 @@ def snapshot_aggregates(spec: WindowSpec) -> list[Column]:
     return [
         F.coalesce(F.sum(F.when(lb, c)), F.lit(0)).cast("long").alias("clicks"),
         F.coalesce(F.sum(F.when(lb, i)), F.lit(0)).cast("long").alias("impressions"),
-        F.avg(F.when(lb, pos)).alias("position"),
+        _exact_mean(lb, pos).alias("position"),
         F.coalesce(F.sum(F.when(recent, c)), F.lit(0)).cast("long").alias("recent_clicks"),
         F.coalesce(F.sum(F.when(base, c)), F.lit(0)).cast("long").alias("baseline_clicks"),
-        F.avg(F.when(recent, pos)).alias("recent_position"),
-        F.avg(F.when(base, pos)).alias("baseline_position"),
+        _exact_mean(recent, pos).alias("recent_position"),
+        _exact_mean(base, pos).alias("baseline_position"),
         F.when(n_lb > 0, s1.cast("double") / n_lb.cast("double")).alias("daily_impressions_mean"),
         std.alias("daily_impressions_std"),
         F.count(F.when(lb & (c >= 1), F.lit(1))).alias("active_days"),
         F.coalesce(F.bool_or(F.when(lb, F.col("_ga4"))), F.lit(False)).alias("ga4_data_available"),
         F.sum(F.when(fut, c)).cast("long").alias("future_clicks"),
-        F.avg(F.when(fut, pos)).alias("future_position"),
+        _exact_mean(fut, pos).alias("future_position"),
         F.count(F.when(fut, F.lit(1))).alias("future_active_days"),
     ]
 
@@ -122,7 +129,8 @@ def window_snapshots(
         F.datediff(F.col("report_date"), F.col("cutoff_date")).alias("_off"),
         clean_count("gsc_clicks").alias("_c"),
         clean_count("gsc_impressions").alias("_i"),
-        F.col("gsc_avg_position").alias("_pos"),
+        # 18 decimals keep a position to 1e-18; NaN or out-of-range values become null.
+        F.col("gsc_avg_position").try_cast("decimal(38,18)").alias("_pos"),
         F.col("ga4_data_available").alias("_ga4"),
     )
     # Grouping on (client_hash_id, content_hash_id, cutoff) under their new names: the
