@@ -193,3 +193,47 @@ def feature_drift_by_cutoff_job(spark: SparkSession, root: str, params: RunParam
         F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
         F.stddev_samp("v").alias("std"),
     )
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+def _eligible_sql() -> str:
+    from .snapshots import LABELLED_FEATURES_SQL
+
+    return f"SELECT * FROM ({LABELLED_FEATURES_SQL}) WHERE is_eligible"
+
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH e AS ({_eligible_sql()}),
+r AS (SELECT *, row_number() OVER (ORDER BY cutoff_date, client_id, content_id) - 1 AS pos,
+             count(*) OVER () AS n FROM e)
+SELECT client_id, content_id, cutoff_date,
+       CASE WHEN pos < floor(0.6 * n) THEN 'train'
+            WHEN pos < floor(0.6 * n) + floor(0.2 * n) THEN 'validation' ELSE 'test' END AS split
+FROM r
+"""
+
+SPLIT_RANGES_SQL = f"""
+WITH s AS ({CHRONOLOGICAL_SPLIT_SQL}),
+g AS (SELECT split, count(*) AS rows, min(cutoff_date) AS min_cutoff, max(cutoff_date) AS max_cutoff
+      FROM s GROUP BY split)
+SELECT g.*, (SELECT coalesce(bool_and(a.max_cutoff <= b.min_cutoff), true) FROM g a, g b
+             WHERE (a.split, b.split) IN (('train', 'validation'), ('validation', 'test'), ('train', 'test')))
+            AS ordered
+FROM g
+"""
+
+CLIENT_ORDER_SQL = f"""
+SELECT client_id, row_number() OVER (ORDER BY md5('42|' || client_id), client_id) AS r, count(*) OVER () AS c
+FROM (SELECT DISTINCT client_id FROM ({_eligible_sql()}))
+"""
+
+CLIENT_GROUPED_SPLIT_SQL = f"""
+SELECT e.client_id, e.content_id, e.cutoff_date, CASE WHEN o.r <= ceil(0.2 * o.c) THEN 'test' ELSE 'train' END AS split
+FROM ({_eligible_sql()}) e JOIN ({CLIENT_ORDER_SQL}) o USING (client_id)
+"""
+
+GROUPED_KFOLD_SQL = f"""
+SELECT e.client_id, e.content_id, e.cutoff_date, CAST((o.r - 1) % 5 AS INTEGER) AS fold
+FROM ({_eligible_sql()}) e JOIN ({CLIENT_ORDER_SQL}) o USING (client_id)
+"""

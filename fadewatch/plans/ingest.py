@@ -214,3 +214,21 @@ def incremental_snapshot_refresh_job(spark: SparkSession, root: str, out_dir: st
         store.build(fact.where(F.col("loaded_at") < F.lit(w)))
     store.refresh(fact, w)
     return store.table()
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+_REASONS_SQL = """concat_ws(';',
+       CASE WHEN gsc_clicks < 0 THEN 'negative_clicks' END,
+       CASE WHEN gsc_impressions < 0 THEN 'negative_impressions' END,
+       CASE WHEN gsc_clicks > gsc_impressions THEN 'clicks_over_impressions' END,
+       CASE WHEN month IS NULL OR month <> strftime(report_date, '%Y-%m') THEN 'month_mismatch' END)"""
+
+DAILY_FACT_QUARANTINE_SQL = f"""
+SELECT *, {_REASONS_SQL} AS reasons FROM (SELECT DISTINCT * FROM content_daily_performance)
+WHERE {_REASONS_SQL} <> ''
+"""
+
+DAILY_FACT_INGEST_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM content_daily_performance) WHERE {_REASONS_SQL} = ''
+"""

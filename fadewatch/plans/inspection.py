@@ -182,3 +182,190 @@ def leakage_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 def null_pct(count_col: str, rows_col: str):
     return round_half_up(F.lit(100.0) * F.col(count_col) / F.greatest(F.col(rows_col), F.lit(1)), 2)
+
+
+# --- reference SQL (DuckDB dialect) over the warehouse tables -----------------------------
+
+GRAIN_CHECK_SQL = """
+SELECT sum(n) AS total_rows, count(*) AS distinct_grain, sum(n) - count(*) AS duplicate_rows,
+       sum(n) = count(*) AS grain_holds, min(dmin) AS min_date, max(dmax) AS max_date
+FROM (SELECT count(*) AS n, min(report_date) AS dmin, max(report_date) AS dmax
+      FROM content_daily_performance GROUP BY client_hash_id, content_hash_id, report_date)
+"""
+
+GRAIN_DUPLICATES_SQL = """
+SELECT client_hash_id, content_hash_id, report_date, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM content_daily_performance d
+                              WHERE d.client_hash_id IS NOT DISTINCT FROM f.client_hash_id
+                                AND d.content_hash_id IS NOT DISTINCT FROM f.content_hash_id
+                                AND d.report_date IS NOT DISTINCT FROM f.report_date)) AS distinct_rows,
+       count(DISTINCT loaded_at) AS distinct_loads, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at
+FROM content_daily_performance f GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+ZERO_INFLATION_SQL = """
+SELECT 'gsc_clicks' AS metric, count(*) FILTER (WHERE gsc_clicks = 0) AS zero_rows, count(*) AS rows,
+       round(100.0 * count(*) FILTER (WHERE gsc_clicks = 0) / count(*), 2) AS zero_pct
+FROM content_daily_performance
+UNION ALL
+SELECT 'gsc_impressions', count(*) FILTER (WHERE gsc_impressions = 0), count(*),
+       round(100.0 * count(*) FILTER (WHERE gsc_impressions = 0) / count(*), 2)
+FROM content_daily_performance
+"""
+
+DAILY_CURRENT_VIEW_SQL = """
+SELECT * FROM content_daily_performance
+QUALIFY row_number() OVER (PARTITION BY client_hash_id, content_hash_id, report_date ORDER BY loaded_at DESC) = 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH f AS (SELECT *, epoch_us(loaded_at) >= (epoch(report_date) + 5 * 86400) * 1000000 AS late,
+                  CAST(timezone('UTC', loaded_at) AS DATE) - report_date AS lag
+           FROM content_daily_performance),
+m AS (SELECT month, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows, max(lag) AS max_lag_days
+      FROM f GROUP BY month),
+d AS (SELECT month, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM content_daily_performance) GROUP BY month),
+r AS (SELECT month, count(*) AS restated_keys FROM (
+          SELECT month, client_hash_id, content_hash_id, report_date FROM content_daily_performance
+          GROUP BY ALL HAVING count(DISTINCT loaded_at) >= 2) GROUP BY month)
+SELECT m.month, m.rows, m.late_rows, m.rows - d.distinct_rows AS exact_duplicate_rows,
+       coalesce(r.restated_keys, 0) AS restated_keys, m.max_lag_days
+FROM m JOIN d USING (month) LEFT JOIN r USING (month)
+"""
+
+QUERY_CURRENT_WINDOW_SQL = """
+SELECT * EXCLUDE (_latest) FROM (
+    SELECT *, max(window_end) OVER (PARTITION BY content_hash_id) AS _latest FROM content_query_90d)
+WHERE window_end = _latest
+"""
+
+QUERY_FACT_VALIDATION_SQL = """
+WITH q AS (SELECT *, max(window_end) OVER (PARTITION BY content_hash_id) AS _latest FROM content_query_90d),
+f AS (
+    SELECT 'clicks_over_impressions' AS rule, content_hash_id FROM q
+    WHERE clicks_90d > impressions_90d OR clicks_last30 > impressions_last30 OR clicks_prev30 > impressions_prev30
+    UNION ALL SELECT 'parts_over_total', content_hash_id FROM q
+    WHERE impressions_last30 + impressions_prev30 > impressions_90d
+    UNION ALL SELECT 'window_length', content_hash_id FROM q WHERE window_end - window_start <> 89
+    UNION ALL SELECT 'stale_window', content_hash_id FROM q WHERE window_end < _latest
+    UNION ALL SELECT 'anonymous_query', content_hash_id FROM q WHERE query_hash_id IS NULL),
+rules AS (SELECT * FROM (VALUES ('clicks_over_impressions'), ('parts_over_total'), ('window_length'),
+                                ('stale_window'), ('anonymous_query')) v(rule))
+SELECT rules.rule, count(f.rule) AS rows, count(DISTINCT f.content_hash_id) AS pages
+FROM rules LEFT JOIN f USING (rule) GROUP BY rules.rule
+"""
+
+PAGE_QUERY_SUMMARY_SQL = f"""
+SELECT client_hash_id, content_hash_id, max(window_end) AS window_end, count(*) AS query_rows,
+       count(*) FILTER (WHERE query_hash_id IS NULL) AS anonymous_rows,
+       count(DISTINCT query_hash_id) AS distinct_queries,
+       sum(coalesce(impressions_90d, 0)) AS impressions_90d, sum(coalesce(clicks_90d, 0)) AS clicks_90d,
+       sum(coalesce(clicks_last30, 0)) AS clicks_last30, sum(coalesce(clicks_prev30, 0)) AS clicks_prev30,
+       (sum(coalesce(clicks_last30, 0)) - sum(coalesce(clicks_prev30, 0)))
+           / greatest(sum(coalesce(clicks_prev30, 0)), 1) AS click_change,
+       coalesce(max(coalesce(impressions_90d, 0)), 0) / greatest(sum(coalesce(impressions_90d, 0)), 1)
+           AS top_query_share
+FROM ({QUERY_CURRENT_WINDOW_SQL}) GROUP BY 1, 2
+"""
+
+TOP_QUERIES_PER_PAGE_SQL = f"""
+SELECT client_hash_id, content_hash_id, query_rank, query_hash_id, impressions_90d, clicks_90d FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY content_hash_id
+                                      ORDER BY impressions_90d DESC, clicks_90d DESC, query_hash_id, client_hash_id)
+                   AS INTEGER) AS query_rank
+    FROM (SELECT client_hash_id, content_hash_id, query_hash_id,
+                 sum(coalesce(impressions_90d, 0)) AS impressions_90d, sum(coalesce(clicks_90d, 0)) AS clicks_90d
+          FROM ({QUERY_CURRENT_WINDOW_SQL}) WHERE query_hash_id IS NOT NULL GROUP BY 1, 2, 3))
+WHERE query_rank <= 5
+"""
+
+CLIENT_ACCESS_CONSISTENCY_SQL = """
+WITH f AS (SELECT client_hash_id, count(*) AS fact_rows, bool_or(coalesce(client_has_gsc, false)) AS fact_has_gsc,
+                  bool_or(coalesce(client_has_ga4, false)) AS fact_has_ga4,
+                  count(gsc_impressions) AS gsc_metric_rows, count(ga4_pageviews) AS ga4_metric_rows
+           FROM content_daily_performance GROUP BY 1)
+SELECT c.client_hash_id, coalesce(f.fact_rows, 0) AS fact_rows, c.has_gsc_access, c.has_ga4_access,
+       f.fact_has_gsc, f.fact_has_ga4, coalesce(f.gsc_metric_rows, 0) AS gsc_metric_rows,
+       coalesce(f.ga4_metric_rows, 0) AS ga4_metric_rows,
+       coalesce(f.fact_rows, 0) > 0 AND coalesce(
+           c.has_gsc_access IS DISTINCT FROM f.fact_has_gsc OR c.has_ga4_access IS DISTINCT FROM f.fact_has_ga4
+           OR (NOT c.has_gsc_access AND f.gsc_metric_rows > 0) OR (NOT c.has_ga4_access AND f.ga4_metric_rows > 0),
+           false) AS mismatch
+FROM dim_client_accounts c LEFT JOIN f USING (client_hash_id)
+"""
+
+_INTEGRITY_PART = """
+SELECT '{src}' AS source, 'unknown_client' AS rule, client_hash_id AS id_value, count(*) AS rows FROM {src} s
+WHERE client_hash_id IS NOT NULL AND client_hash_id NOT IN (SELECT client_hash_id FROM dim_client_accounts)
+GROUP BY 3"""
+_INTEGRITY_PAGE = """
+SELECT '{src}', 'unknown_page', content_hash_id, count(*) FROM {src}
+WHERE content_hash_id IS NOT NULL
+  AND content_hash_id NOT IN (SELECT content_hash_id FROM dim_content WHERE content_hash_id IS NOT NULL)
+GROUP BY 3
+UNION ALL
+SELECT '{src}', 'page_client_mismatch', content_hash_id, count(*) FROM {src} s
+WHERE content_hash_id IS NOT NULL AND client_hash_id IS NOT NULL
+  AND content_hash_id IN (SELECT content_hash_id FROM dim_content)
+  AND NOT EXISTS (SELECT 1 FROM dim_content d WHERE d.content_hash_id = s.content_hash_id
+                                             AND d.client_hash_id = s.client_hash_id)
+GROUP BY 3"""
+
+REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join([
+    _INTEGRITY_PART.format(src="content_daily_performance"), _INTEGRITY_PAGE.format(src="content_daily_performance"),
+    _INTEGRITY_PART.format(src="content_query_90d"), _INTEGRITY_PAGE.format(src="content_query_90d"),
+    _INTEGRITY_PART.format(src="dim_content"),
+])
+
+LEAKAGE_AUDIT_SQL = """
+WITH r AS (SELECT *, lower(trim(feature_name)) AS n FROM feature_registry),
+f AS (SELECT *,
+        (contains(n, 'trend_direction') OR contains(n, 'trend_pct') OR contains(n, 'health_score')
+         OR contains(n, 'recommended_action') OR contains(n, 'future_clicks') OR contains(n, 'future_impressions')
+         OR contains(n, 'future_position') OR contains(n, 'is_declining_label') OR contains(n, 'target')
+         OR contains(n, 'label')) AS term_hit,
+        list_bool_or(list_transform(['client_id', 'client_hash_id', 'client_hash', 'tenant_id', 'account_id',
+                                     'page_id', 'content_id', 'content_hash_id', 'content_hash', 'url_id', 'doc_id',
+                                     'url', 'domain'], lambda t: n = t OR suffix(n, '_' || t))) AS id_hit
+      FROM r)
+SELECT feature_name, n AS normalized_name,
+       CASE WHEN term_hit OR id_hit THEN 'BLOCKED'
+            WHEN coalesce(is_future_dependent, false) OR coalesce(is_target_dependent, false) THEN 'BLOCKED'
+            ELSE coalesce(upper(trim(status)), 'BLOCKED') END AS status,
+       CASE WHEN term_hit THEN 'blocked_term' WHEN id_hit THEN 'identifier' ELSE 'registry' END AS rule,
+       CASE WHEN term_hit THEN true ELSE coalesce(is_future_dependent, false) END AS is_future_dependent,
+       CASE WHEN term_hit THEN true ELSE coalesce(is_target_dependent, false) END AS is_target_dependent
+FROM f
+"""
+
+DATE_CONTINUITY_GAPS_SQL = """
+SELECT client_hash_id, content_hash_id, prev + 1 AS gap_start, report_date - 1 AS gap_end,
+       CAST(report_date - prev - 1 AS INTEGER) AS gap_days
+FROM (SELECT *, lag(report_date) OVER (PARTITION BY client_hash_id, content_hash_id ORDER BY report_date) AS prev
+      FROM (SELECT DISTINCT client_hash_id, content_hash_id, report_date FROM content_daily_performance
+            WHERE report_date IS NOT NULL))
+WHERE report_date - prev > 1
+"""
+
+_SUMMARY_METRIC = """
+SELECT '{name}' AS metric, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max
+FROM (SELECT CAST({expr} AS DOUBLE) AS v FROM content_daily_performance)"""
+
+METRIC_SUMMARY_SQL = " UNION ALL ".join([
+    _SUMMARY_METRIC.format(name="gsc_clicks", expr="gsc_clicks"),
+    _SUMMARY_METRIC.format(name="gsc_impressions", expr="gsc_impressions"),
+    _SUMMARY_METRIC.format(name="gsc_avg_position", expr="gsc_avg_position"),
+    _SUMMARY_METRIC.format(
+        name="ctr", expr="CASE WHEN gsc_clicks IS NOT NULL AND gsc_impressions > 0 "
+                         "THEN gsc_clicks / gsc_impressions END"),
+])
+
+BOUNDED_SAMPLE_SQL = """
+SELECT * FROM content_daily_performance
+WHERE month = (SELECT max(month) FROM content_daily_performance)
+ORDER BY md5(client_hash_id || '|' || content_hash_id || '|' || strftime(report_date, '%Y-%m-%d')), loaded_at
+LIMIT 50000
+"""

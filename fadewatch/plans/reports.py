@@ -242,3 +242,42 @@ def standardised_features_job(spark: SparkSession, root: str, params: RunParams
         s = moments[f"{f}__s"] or 0.0
         cols.append(((F.col(f) - F.lit(m)) / F.lit(s if s > 0 else 1.0)).alias(f))
     return filled.select("client_id", "content_id", "cutoff_date", "split", *cols)
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+_CUTOFFS_SQL = "SELECT DATE '2025-02-24' + CAST(28 * k AS INTEGER) AS cutoff_date FROM range(17) r(k)"
+
+FEATURE_TEMPORAL_GATE_SQL = f"""
+SELECT c.cutoff_date, max(f.report_date) AS max_report_date,
+       count(f.report_date) FILTER (WHERE f.report_date > c.cutoff_date) AS violating_rows,
+       count(f.report_date) FILTER (WHERE f.report_date <= c.cutoff_date) AS kept_rows,
+       count(f.report_date) FILTER (WHERE f.report_date > c.cutoff_date) = 0 AS passes
+FROM ({_CUTOFFS_SQL}) c LEFT JOIN content_daily_performance f ON f.report_date <= c.cutoff_date + 7
+GROUP BY c.cutoff_date
+"""
+
+LABEL_TEMPORAL_GATE_SQL = f"""
+SELECT c.cutoff_date, min(f.report_date) AS min_report_date,
+       count(f.report_date) FILTER (WHERE f.report_date <= c.cutoff_date) AS violating_rows,
+       count(f.report_date) FILTER (WHERE f.report_date <= c.cutoff_date) = 0 AS passes
+FROM ({_CUTOFFS_SQL}) c LEFT JOIN content_daily_performance f
+     ON f.report_date BETWEEN c.cutoff_date - 6 AND c.cutoff_date + 28
+GROUP BY c.cutoff_date
+"""
+
+
+def _labels_sql() -> str:
+    from .snapshots import LABELS_SQL
+
+    return LABELS_SQL
+
+
+LABEL_RATE_BY_CLIENT_SQL = f"""
+SELECT client_id, count(*) AS snapshots, count(*) FILTER (WHERE is_eligible) AS eligible,
+       count(*) FILTER (WHERE is_declining_label = 1) AS positives,
+       count(*) FILTER (WHERE is_declining_label = 0) AS negatives,
+       round(count(*) FILTER (WHERE is_declining_label = 1) / greatest(count(*) FILTER (WHERE is_eligible), 1), 4)
+           AS positive_rate
+FROM ({_labels_sql()}) GROUP BY client_id
+"""

@@ -49,3 +49,13 @@ def forbidden_claims_job(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymised_ids_job(spark: SparkSession, root: str, prefix: str = "item", digits: int = 12) -> DataFrame:
     ids = read_daily_fact(spark, root).select("content_hash_id").where(F.col("content_hash_id").isNotNull()).distinct()
     return ids.select("content_hash_id", pseudonym(F.col("content_hash_id"), prefix, digits).alias("public_id"))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+PSEUDONYMISED_IDS_SQL = """
+SELECT content_hash_id,
+       'item_' || lpad(left(CAST(CAST('0x' || substr(md5(content_hash_id), 1, 16) AS UBIGINT) AS VARCHAR), 12),
+                       12, '0') AS public_id
+FROM (SELECT DISTINCT content_hash_id FROM content_daily_performance WHERE content_hash_id IS NOT NULL)
+"""
