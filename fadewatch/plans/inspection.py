@@ -68,17 +68,9 @@ def missingness_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_schema_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    tables = warehouse(spark, root)
-    # Arrays are estimated through a canonical text form so equal arrays hash equally.
-    tables = {n: df.select(*[F.to_json(F.col(c)).alias(c) if t.startswith("array") else F.col(c)
-                             for c, t in df.dtypes]) for n, df in tables.items()}
-    prof = Q.schema_profile(tables, approx=True)
-    types = {(n, f.name): Q.type_name(f.dataType) for n, df in warehouse(spark, root).items()
-             for f in df.schema.fields}
-    fix = F.create_map(*[x for (n, c), t in types.items() for x in (F.lit(f"{n}.{c}"), F.lit(t))])
+    prof = Q.schema_profile(warehouse(spark, root), approx=True)
     return prof.select(
-        F.col("source").alias("table_name"), "column_name",
-        fix[F.concat_ws(".", "source", "column_name")].alias("data_type"),
+        F.col("source").alias("table_name"), "column_name", "data_type",
         "rows", "null_count", "null_pct", F.col("distinct_count").alias("approx_distinct"))
 
 

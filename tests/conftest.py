@@ -1,12 +1,9 @@
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from fadewatch.session import local_session  # noqa: E402
+from fadewatch.session import local_session
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
