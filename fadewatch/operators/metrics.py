@@ -79,14 +79,15 @@ def score_curves(pop: DataFrame, score_col: str, label_col: str = LABEL) -> Data
     neg_i = F.col("_n") - F.col("_p")
     cum_neg = F.col("_cn") - F.col("_cp")
     big = "decimal(38,0)"
-    # Pairs (positive, negative) with the positive scored higher: Neg·Pos - Σ p_i·cum_neg_i;
-    # tied pairs Σ p_i·neg_i count half. All in exact integers.
+    # Pairs (positive, negative) with the positive scored strictly higher: Neg·Pos - Σ p_i·cum_neg_i
+    # (cum_neg_i counts negatives scored at or above group i); tied pairs Σ p_i·neg_i count half.
+    # Twice the winning pairs is then 2·higher + ties, all in exact integers.
     agg = cum.agg(
         F.sum(F.col("_p") * (F.col("_cp") / F.col("_cn"))).alias("_ap_sum"),
         F.sum(F.col("_p").cast(big) * cum_neg.cast(big)).alias("_below"),
         F.sum(F.col("_p").cast(big) * neg_i.cast(big)).alias("_ties"),
     )
-    pairs2 = (F.lit(2) * (neg_all.cast(big) * pos_all.cast(big) - F.col("_below")) - F.col("_ties")).cast("double")
+    pairs2 = (F.lit(2) * (neg_all.cast(big) * pos_all.cast(big) - F.col("_below")) + F.col("_ties")).cast("double")
     ap = F.when(pos_all > 0, round_half_up(F.col("_ap_sum") / pos_all, 4)).otherwise(F.lit(0.0))
     auc = F.when((pos_all > 0) & (neg_all > 0),
                  round_half_up(pairs2 / (F.lit(2.0) * pos_all.cast("double") * neg_all.cast("double")), 4)) \
