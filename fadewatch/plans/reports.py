@@ -120,7 +120,8 @@ def cutoff_queue_churn_job(spark: SparkSession, root: str, params: RunParams = D
     """Kept, entered and left pages between the queues of consecutive cutoffs.
 
     Each queue row appears once as "current" at its cutoff and once as "previous"
-    at the next cutoff; one group-by over (cutoff, page) then compares the two.
+    at the next cutoff (both from one pass over the queues); one group-by over
+    (cutoff, page) then compares the two.
     """
     queues = queues_at_all_cutoffs(spark, root, params).select(
         "cutoff_date", "queue_priority_rank", "source_client_id", "source_content_id")
@@ -129,12 +130,15 @@ def cutoff_queue_churn_job(spark: SparkSession, root: str, params: RunParams = D
     for a, b in zip(dates, dates[1:]):
         next_of = F.when(F.col("cutoff_date") == F.lit(a), F.lit(b)).otherwise(next_of)
     page = ["source_client_id", "source_content_id"]
-    as_current = queues.select("cutoff_date", *page, F.col("queue_priority_rank").alias("_rc"),
-                               F.lit(None).cast("int").alias("_rp"))
-    as_previous = queues.select(next_of.alias("cutoff_date"), *page, F.lit(None).cast("int").alias("_rc"),
-                                F.col("queue_priority_rank").alias("_rp")).where(F.col("cutoff_date").isNotNull())
-    both = as_current.unionByName(as_previous).groupBy("cutoff_date", *page).agg(
-        F.max("_rc").alias("_rc"), F.max("_rp").alias("_rp"))
+    none = F.lit(None).cast("int")
+    rank = F.col("queue_priority_rank")
+    roles = F.array(
+        F.struct(F.col("cutoff_date").alias("at"), rank.alias("_rc"), none.alias("_rp")),
+        F.struct(next_of.alias("at"), none.alias("_rc"), rank.alias("_rp")))
+    both = queues.select(*page, F.explode(roles).alias("r")) \
+        .select(F.col("r.at").alias("cutoff_date"), *page, "r._rc", "r._rp") \
+        .where(F.col("cutoff_date").isNotNull()) \
+        .groupBy("cutoff_date", *page).agg(F.max("_rc").alias("_rc"), F.max("_rp").alias("_rp"))
     counts = both.groupBy("cutoff_date").agg(
         F.count(F.when(F.col("_rc").isNotNull() & F.col("_rp").isNotNull(), 1)).alias("kept"),
         F.count(F.when(F.col("_rc").isNotNull() & F.col("_rp").isNull(), 1)).alias("entered"),
