@@ -145,3 +145,62 @@ def grouped_average_precision(df: DataFrame, group_col: str, score_col: str, lab
     agg = j.groupBy(group_col).agg(F.sum(term).alias("_t"), F.first("_gp").alias("_gp"))
     return agg.select(group_col, F.when(F.col("_gp") > 0, F.col("_t") / F.col("_gp")).otherwise(F.lit(0.0))
                       .alias("average_precision"))
+
+
+def calibration_by_decile(pop: DataFrame, score_col: str, label_col: str = LABEL, key: Sequence[str] = KEY,
+                          buckets: int = 10) -> DataFrame:
+    """Mean predicted probability against the observed positive rate per score decile.
+
+    Deciles are rank-based as in ``lift_by_decile`` (1 = highest scores, ties by key),
+    so every decile holds n/buckets rows up to rounding however the scores tie.
+    """
+    labelled = pop.where(F.col(label_col).isNotNull())
+    n = int(population_stats(labelled, label_col).first()["n"])
+    if n == 0:
+        return pop.sparkSession.createDataFrame(
+            [], "decile int, rows bigint, mean_score double, observed_rate double, calibration_gap double, "
+                "min_score double, max_score double")
+    ranked = with_position(labelled.select(score_col, label_col, *key), rank_order(score_col, key), "_r0")
+    decile = (F.floor(F.col("_r0") * F.lit(buckets) / n) + 1).cast("int")
+    per = ranked.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score_col).alias("mean_score"),
+        F.min(score_col).alias("min_score"),
+        F.max(score_col).alias("max_score"),
+        F.avg(F.col(label_col).cast("double")).alias("observed_rate"))
+    return per.select("decile", "rows", "mean_score", "observed_rate",
+                      (F.col("mean_score") - F.col("observed_rate")).alias("calibration_gap"),
+                      "min_score", "max_score")
+
+
+def precision_by_group(pop: DataFrame, group_col: str, score_cols: Sequence[str], k_values: Sequence[int],
+                       label_col: str = LABEL, key: Sequence[str] = KEY) -> DataFrame:
+    """Precision at each K of several rankers inside every group.
+
+    Rows (group, k, rows, positives, top_size, and one ``<score>_precision`` per score).
+    The per-group top max(K) is a rank filter over a window partitioned by group,
+    which Spark plans with a partial group limit before the shuffle: a group holding
+    a third of all rows still sends only max(K) rows per task to its reducer.
+    """
+    max_k = max(k_values)
+    labelled = pop.where(F.col(label_col).isNotNull())
+    stats = labelled.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(label_col) == 1, 1)).alias("positives"))
+    out = stats.select(group_col, "rows", "positives",
+                       F.explode(F.array(*[F.lit(k) for k in k_values])).alias("k"))
+    out = out.withColumn("top_size", F.least(F.col("k"), F.col("rows")))
+    for score in score_cols:
+        order = [F.col(score).desc_nulls_last()] + [F.col(c).asc() for c in key if c != group_col]
+        top = labelled.withColumn("_r", F.row_number().over(Window.partitionBy(group_col).orderBy(*order))) \
+            .where(F.col("_r") <= max_k)
+        hits = top.groupBy(group_col).agg(*[
+            F.count(F.when((F.col("_r") <= k) & (F.col(label_col) == 1), 1)).alias(f"_h{k}") for k in k_values])
+        pick = F.lit(None).cast("long")
+        for k in k_values:
+            pick = F.when(F.col("k") == k, F.col(f"_h{k}")).otherwise(pick)
+        # One row per group on each side of this join (the groups' own cardinality).
+        out = out.join(hits, group_col, "left").withColumn(
+            f"{score}_precision",
+            F.when(F.col("top_size") > 0, F.coalesce(pick, F.lit(0)) / F.col("top_size")).otherwise(F.lit(0.0))) \
+            .drop(*[f"_h{k}" for k in k_values])
+    return out.withColumn("k", F.col("k").cast("int"))

@@ -111,6 +111,37 @@ def evaluation_two_regimes_job(spark: SparkSession, root: str, params: RunParams
     return frames[0].unionByName(frames[1])
 
 
+def score_calibration_by_decile_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Forest probability against the observed positive rate per score decile, chronological test rows.
+
+    A well calibrated queue has mean_score close to observed_rate in every decile;
+    the gap tells readers how far to trust the probability scale itself.
+    """
+    leakage_gate(spark, root)
+    reg = Regimes(spark, root, params)
+    scored = fitted(reg, "rf").score(reg.test("chronological"), "rf_score")
+    return M.calibration_by_decile(scored.select(*KEY, "rf_score", "is_declining_label"), "rf_score")
+
+
+def ranker_precision_by_client_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Precision at each K of the rule ranker and the forest inside each client's test rows.
+
+    Shows whether one client's pages dominate either queue: a client with high
+    precision under one ranker and low under the other is where they disagree.
+    """
+    leakage_gate(spark, root)
+    reg = Regimes(spark, root, params)
+    frames = []
+    for evaluation in ("chronological", "client_grouped"):
+        both = _both_scores(reg, evaluation)
+        per = M.precision_by_group(both, "client_id", ["heuristic_score", "rf_score"], params.rank.k_values)
+        frames.append(per.select(
+            F.lit(evaluation).alias("evaluation"), "client_id", "k", "rows", "positives", "top_size",
+            F.col("heuristic_score_precision").alias("baseline_precision"),
+            F.col("rf_score_precision").alias("model_precision")))
+    return frames[0].unionByName(frames[1])
+
+
 def ranker_top_k_overlap_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
     leakage_gate(spark, root)
     reg = Regimes(spark, root, params)

@@ -149,3 +149,38 @@ def test_client_grouped_split_needs_two_clients(spark):
     df = spark.createDataFrame([("c0", "p1", dt.date(2024, 1, 1), 1.0, 1)], SCHEMA)
     with pytest.raises(S.SplitError):
         S.client_grouped_split(df, SplitParams())
+
+
+def test_calibration_by_decile_matches_python(spark):
+    rows = built_population(23, n=611)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = sorted(M.calibration_by_decile(df, "score").collect(), key=lambda r: r["decile"])
+    ranked = sorted(rows, key=order_key)
+    n = len(rows)
+    assert [r["decile"] for r in got] == list(range(1, 11))
+    for r in got:
+        members = [x for i, x in enumerate(ranked) if math.floor(i * 10 / n) + 1 == r["decile"]]
+        scores = [x[3] for x in members if x[3] is not None]
+        rate = sum(x[4] for x in members) / len(members)
+        assert r["rows"] == len(members)
+        assert r["observed_rate"] == pytest.approx(rate)
+        if scores:
+            assert r["mean_score"] == pytest.approx(sum(scores) / len(scores))
+            assert r["calibration_gap"] == pytest.approx(sum(scores) / len(scores) - rate)
+
+
+def test_precision_by_group_matches_python(spark):
+    rows = built_population(29, n=700, clients=6)
+    # A second ranker that disagrees with the first: the reversed score.
+    rows2 = [r + (None if r[3] is None else 1.0 - r[3],) for r in rows]
+    df = spark.createDataFrame(rows2, SCHEMA + ", rev double").repartition(4)
+    ks = [5, 20, 500]
+    got = {(r["client_id"], r["k"]): r for r in M.precision_by_group(df, "client_id", ["score", "rev"], ks).collect()}
+    for client in {r[0] for r in rows2}:
+        part = [r for r in rows2 if r[0] == client]
+        for k in ks:
+            r = got[(client, k)]
+            assert r["rows"] == len(part) and r["top_size"] == min(k, len(part))
+            for col, idx in (("score", 3), ("rev", 5)):
+                top = sorted(part, key=lambda x: (x[idx] is None, -(x[idx] or 0.0), x[1], x[2]))[:k]
+                assert r[f"{col}_precision"] == pytest.approx(sum(x[4] for x in top) / len(top)), (client, k, col)
