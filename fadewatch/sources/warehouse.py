@@ -70,3 +70,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_daily_fact(spark: SparkSession, root: str) -> DataFrame:
     """Read the daily fact with its declared schema (no inference)."""
     return spark.read.schema(DAILY_FACT_SCHEMA).parquet(table_path(root, DAILY_FACT))
+
+
+def load_dataset(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a dataset by its path: CSV files (with a header row) by suffix, Parquet otherwise.
+
+    A Parquet folder may be partitioned (for example by ``month``); partition
+    discovery adds the folder columns. With ``schema`` the columns are read with the
+    declared types; without it, CSV types are inferred, which scans the data once.
+    """
+    lower = path.lower().rstrip("/")
+    if lower.endswith((".csv", ".csv.gz", ".tsv")):
+        reader = spark.read.option("header", True)
+        if lower.endswith(".tsv"):
+            reader = reader.option("sep", "\t")
+        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+        return reader.csv(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
