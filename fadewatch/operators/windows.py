@@ -136,3 +136,38 @@ def window_snapshots(
     # Grouping on (client_hash_id, content_hash_id, cutoff) under their new names: the
     # aliases keep the attribute lineage, so the hash partitioning above still applies.
     return rows.groupBy("client_id", "content_id", "cutoff_date").agg(*snapshot_aggregates(spec))
+
+
+def cutoff_runs(grid: CutoffGrid, cutoffs) -> list[CutoffGrid]:
+    """The given grid cutoffs as sub-grids of consecutive grid steps (runs), in date order."""
+    wanted = set(cutoffs)
+    runs: list[CutoffGrid] = []
+    start, count = None, 0
+    for day in grid.dates():
+        if day in wanted:
+            if start is None:
+                start, count = day, 0
+            count += 1
+        elif start is not None:
+            runs.append(CutoffGrid(start=start, step_days=grid.step_days, count=count))
+            start = None
+    if start is not None:
+        runs.append(CutoffGrid(start=start, step_days=grid.step_days, count=count))
+    return runs
+
+
+def window_snapshots_at(fact: DataFrame, grid: CutoffGrid, cutoffs, spec: WindowSpec | None = None) -> DataFrame:
+    """``window_snapshots`` for some cutoffs of ``grid`` only.
+
+    Each run of consecutive cutoffs is computed on its own sub-grid, so the scan
+    reads only the report dates those cutoffs' windows cover; a refresh of the
+    latest cutoffs costs their window span, not the whole history.
+    """
+    runs = cutoff_runs(grid, cutoffs)
+    if not runs:
+        return window_snapshots(fact, grid, spec).limit(0)
+    frames = [window_snapshots(fact, run, spec) for run in runs]
+    out = frames[0]
+    for extra in frames[1:]:
+        out = out.unionByName(extra)
+    return out

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions.numeric import utc_day_of_timestamp
 from ..operators.current import daily_current_view
 from ..operators.validation import accepted_rows, quarantined_rows
-from ..operators.windows import SNAPSHOT_COLUMNS, assign_cutoffs, window_snapshots
+from ..operators.windows import SNAPSHOT_COLUMNS, assign_cutoffs, window_snapshots, window_snapshots_at
 from ..params import DEFAULT, RunParams
 from ..session import work_path
 from ..sources.warehouse import DAILY_FACT_COLUMNS, DAILY_FACT_SCHEMA, read_daily_fact
@@ -194,8 +194,7 @@ class SnapshotStore:
         new_rows = fact.where(F.col("loaded_at") >= F.lit(watermark))
         cutoffs = self.affected_cutoffs(new_rows)
         if cutoffs:
-            snaps = window_snapshots(fact, self.params.grid, self.params.windows) \
-                .where(F.col("cutoff_date").isin(cutoffs))
+            snaps = window_snapshots_at(fact, self.params.grid, cutoffs, self.params.windows)
             stage = f"{self.stage_root}/{int(watermark.timestamp())}"
             snaps.write.mode("overwrite").parquet(stage)
             _dynamic_overwrite(self.spark.read.parquet(stage), self.table_path, "cutoff_date")

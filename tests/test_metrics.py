@@ -1,4 +1,4 @@
-"""Ranking metrics, running totals and splits against brute-force Python on built rows.
+"""Ranking metrics, running totals, splits and cutoff runs against brute-force Python on built rows.
 
 Scores are drawn from a few values so that ties are common; some scores are null.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fadewatch.operators import metrics as M
 from fadewatch.operators import splits as S
 from fadewatch.operators.ordering import running_totals
-from fadewatch.params import SplitParams
+from fadewatch.operators.windows import cutoff_runs
+from fadewatch.params import CutoffGrid, SplitParams
 
 SCHEMA = "client_id string, content_id string, cutoff_date date, score double, is_declining_label int"
 
@@ -184,3 +185,12 @@ def test_precision_by_group_matches_python(spark):
             for col, idx in (("score", 3), ("rev", 5)):
                 top = sorted(part, key=lambda x: (x[idx] is None, -(x[idx] or 0.0), x[1], x[2]))[:k]
                 assert r[f"{col}_precision"] == pytest.approx(sum(x[4] for x in top) / len(top)), (client, k, col)
+
+
+def test_cutoff_runs_split_into_consecutive_steps():
+    grid = CutoffGrid(start=dt.date(2025, 1, 6), step_days=7, count=6)
+    days = grid.dates()
+    runs = cutoff_runs(grid, [days[5], days[0], days[1], days[3], dt.date(2030, 1, 1)])
+    assert [(r.start, r.count) for r in runs] == [(days[0], 2), (days[3], 1), (days[5], 1)]
+    assert all(r.step_days == 7 for r in runs)
+    assert cutoff_runs(grid, []) == []
