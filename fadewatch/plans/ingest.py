@@ -23,13 +23,20 @@ from ..session import work_path
 from ..sources.warehouse import DAILY_FACT_COLUMNS, DAILY_FACT_SCHEMA, read_daily_fact
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``df``."""
+def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str, spread: tuple[str, ...] = ()) -> None:
+    """Replace exactly the partitions present in ``df``.
+
+    Rows are range-partitioned on the partition column and then ``spread`` (key
+    columns), so each task writes a contiguous run of partition values: small
+    partitions share a task and file, and a large one is split across several
+    tasks instead of landing in one.
+    """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        df.repartitionByRange(partition_col, *spread).write.mode("overwrite") \
+            .partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -77,14 +84,16 @@ def load_day(c: str = "loaded_at"):
 class DailyFactTable:
     """A current table keyed on client × page × day, merged from arrival batches.
 
-    Layout under ``path``: ``current/`` (Parquet partitioned by the report month) and
-    ``progress/`` (the last applied batch). A batch replaces a stored row when its
+    Layout under ``path``: ``current/`` (Parquet partitioned by the report day) and
+    ``progress/`` (the last applied batch). Day partitions keep a merge small: a daily
+    batch mostly holds the last few report days plus rare restatements, and only
+    the partitions of the days it holds are read and rewritten. A batch replaces a stored row when its
     ``loaded_at`` is greater or equal; taking the latest version per key is
     associative, so several pending batches can be merged in one step with the
     same result as merging them one by one.
     """
 
-    PART = "_report_month"
+    PART = "_report_day"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
@@ -101,7 +110,8 @@ class DailyFactTable:
     def current(self) -> DataFrame:
         if not _path_exists(self.spark, self.current_path):
             return self.spark.createDataFrame([], read_schema_with_part(self.PART))
-        return self.spark.read.parquet(self.current_path)
+        # The declared schema keeps the day partition a string (no date inference).
+        return self.spark.read.schema(read_schema_with_part(self.PART)).parquet(self.current_path)
 
     def table(self) -> DataFrame:
         return self.current().select(*DAILY_FACT_COLUMNS)
@@ -109,14 +119,15 @@ class DailyFactTable:
     def merge(self, batch: DataFrame, batch_last_day: dt.date) -> None:
         """Merge rows of one or more consecutive batches ending with ``batch_last_day``."""
         incoming = batch.select(*DAILY_FACT_COLUMNS).withColumn(
-            self.PART, F.date_format(F.col("report_date"), "yyyy-MM"))
-        months = [r[0] for r in incoming.select(self.PART).distinct().collect()]
-        stored = self.current().where(F.col(self.PART).isin(months))
+            self.PART, F.date_format(F.col("report_date"), "yyyy-MM-dd"))
+        days = [r[0] for r in incoming.select(self.PART).distinct().collect()]
+        stored = self.current().where(F.col(self.PART).isin(days))
         merged = daily_current_view(stored.unionByName(incoming), list(DAILY_FACT_COLUMNS) + [self.PART])
         # Materialise before overwriting the partitions it was read from.
         stage = f"{self.stage_root}/{batch_last_day.isoformat()}"
         merged.write.mode("overwrite").parquet(stage)
-        _dynamic_overwrite(self.spark.read.parquet(stage), self.current_path, self.PART)
+        _dynamic_overwrite(self.spark.read.parquet(stage), self.current_path, self.PART,
+                           ("client_hash_id", "content_hash_id"))
         self.spark.createDataFrame([(batch_last_day,)], "batch_day date") \
             .write.mode("append").parquet(self.progress_path)
 
@@ -197,7 +208,8 @@ class SnapshotStore:
             snaps = window_snapshots_at(fact, self.params.grid, cutoffs, self.params.windows)
             stage = f"{self.stage_root}/{int(watermark.timestamp())}"
             snaps.write.mode("overwrite").parquet(stage)
-            _dynamic_overwrite(self.spark.read.parquet(stage), self.table_path, "cutoff_date")
+            _dynamic_overwrite(self.spark.read.parquet(stage), self.table_path, "cutoff_date",
+                               ("client_id", "content_id"))
         self.spark.createDataFrame([(watermark,)], "watermark timestamp") \
             .write.mode("append").parquet(self.watermark_path)
         return cutoffs
