@@ -68,25 +68,29 @@ def precision_recall_at_k(pop: DataFrame, score_col: str, k_values: Sequence[int
 
 
 def score_curves(pop: DataFrame, score_col: str, label_col: str = LABEL) -> DataFrame:
-    """One row: average_precision and roc_auc (rounded 4 dp), exact over tied scores."""
+    """One row: average_precision and roc_auc (rounded 4 dp), exact over tied scores.
+
+    The population is read once: rows are counted per distinct score, running totals
+    are taken over those groups, and every sum below (including the totals) comes
+    from one aggregate over the running totals.
+    """
     groups = pop.groupBy(F.col(score_col).alias("_s")).agg(
         F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col(label_col) == 1, 1)).alias("_p"))
     cum = running_totals(groups, [F.col("_s").desc_nulls_last()], {"_cn": F.col("_n"), "_cp": F.col("_p")})
-    totals = groups.agg(F.sum("_n").alias("n"), F.sum("_p").alias("pos"))
-    n_all = totals.select("n").scalar()
-    pos_all = totals.select("pos").scalar()
-    neg_all = n_all - pos_all
+    big = "decimal(38,0)"
     neg_i = F.col("_n") - F.col("_p")
     cum_neg = F.col("_cn") - F.col("_cp")
-    big = "decimal(38,0)"
     # Pairs (positive, negative) with the positive scored strictly higher: Neg·Pos - Σ p_i·cum_neg_i
     # (cum_neg_i counts negatives scored at or above group i); tied pairs Σ p_i·neg_i count half.
     # Twice the winning pairs is then 2·higher + ties, all in exact integers.
     agg = cum.agg(
+        F.coalesce(F.sum("_p"), F.lit(0)).alias("_pos"),
+        F.coalesce(F.sum(neg_i), F.lit(0)).alias("_neg"),
         F.sum(F.col("_p") * (F.col("_cp") / F.col("_cn"))).alias("_ap_sum"),
         F.sum(F.col("_p").cast(big) * cum_neg.cast(big)).alias("_below"),
         F.sum(F.col("_p").cast(big) * neg_i.cast(big)).alias("_ties"),
     )
+    pos_all, neg_all = F.col("_pos"), F.col("_neg")
     pairs2 = (F.lit(2) * (neg_all.cast(big) * pos_all.cast(big) - F.col("_below")) + F.col("_ties")).cast("double")
     ap = F.when(pos_all > 0, round_half_up(F.col("_ap_sum") / pos_all, 4)).otherwise(F.lit(0.0))
     auc = F.when((pos_all > 0) & (neg_all > 0),

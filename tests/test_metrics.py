@@ -194,3 +194,9 @@ def test_cutoff_runs_split_into_consecutive_steps():
     assert [(r.start, r.count) for r in runs] == [(days[0], 2), (days[3], 1), (days[5], 1)]
     assert all(r.step_days == 7 for r in runs)
     assert cutoff_runs(grid, []) == []
+
+
+def test_curves_of_an_empty_population(spark):
+    df = spark.createDataFrame([], SCHEMA)
+    got = M.score_curves(df, "score").first()
+    assert (got["average_precision"], got["roc_auc"]) == (0.0, 0.5)
