@@ -208,3 +208,29 @@ def precision_by_group(pop: DataFrame, group_col: str, score_cols: Sequence[str]
             F.when(F.col("top_size") > 0, F.coalesce(pick, F.lit(0)) / F.col("top_size")).otherwise(F.lit(0.0))) \
             .drop(*[f"_h{k}" for k in k_values])
     return out.withColumn("k", F.col("k").cast("int"))
+
+
+def top_k_agreement(a: DataFrame, score_a: str, b: DataFrame, score_b: str, k_values: Sequence[int],
+                    key: Sequence[str] = KEY) -> DataFrame:
+    """How far two rankings agree on their top K: rows (k, overlap, jaccard).
+
+    Each side is cut to its top max(K) first (TakeOrderedAndProject), so the join
+    and the unpartitioned rank windows see at most max(K) rows per side.
+    """
+    max_k = max(k_values)
+    tops = []
+    for df, score, tag in ((a, score_a, "a"), (b, score_b, "b")):
+        order = rank_order(score, key)
+        top = df.select(score, *key).orderBy(*order).limit(max_k)
+        tops.append(top.withColumn(f"_r{tag}", F.row_number().over(Window.orderBy(*order))).select(*key, f"_r{tag}"))
+    joined = tops[0].join(tops[1], list(key), "full_outer")
+    per_k = joined.agg(*[
+        F.struct(F.lit(k).alias("k"),
+                 F.count(F.when((F.col("_ra") <= k) & (F.col("_rb") <= k), 1)).alias("overlap"),
+                 F.count(F.when(F.coalesce(F.col("_ra") <= k, F.lit(False))
+                                | F.coalesce(F.col("_rb") <= k, F.lit(False)), 1)).alias("union"))
+        .alias(f"k{k}") for k in k_values])
+    out = per_k.select(F.inline(F.array(*[F.col(f"k{k}") for k in k_values])))
+    return out.select(F.col("k").cast("int").alias("k"), "overlap",
+                      F.when(F.col("union") > 0, F.col("overlap") / F.col("union")).otherwise(F.lit(0.0))
+                      .alias("jaccard"))

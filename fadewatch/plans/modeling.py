@@ -142,6 +142,32 @@ def ranker_precision_by_client_job(spark: SparkSession, root: str, params: RunPa
     return frames[0].unionByName(frames[1])
 
 
+def queue_stability_by_seed_job(spark: SparkSession, root: str, params: RunParams = DEFAULT,
+                                seeds: tuple[int, ...] = (7, 1234, 2024)) -> DataFrame:
+    """Top-K agreement of the forest refitted with other seeds against the run's seed.
+
+    Every fit uses the same chronological train rows and scores the same test rows,
+    so the only difference is the forest's randomness: low overlap at small K means
+    the head of the model queue is partly seed noise.
+    """
+    leakage_gate(spark, root)
+    reg = Regimes(spark, root, params)
+    test = reg.test("chronological").checkpoint(eager=True)
+    reference = params.split.seed
+    base = fitted(reg, "rf").score(test, "_ref").select(*KEY, "_ref").checkpoint(eager=True)
+    frames = []
+    for seed in seeds:
+        other = fit_model(reg.train("chronological"), FEATURE_NAMES, "rf", seed).score(test, "_alt") \
+            .select(*KEY, "_alt")
+        agree = M.top_k_agreement(base, "_ref", other, "_alt", params.rank.k_values)
+        frames.append(agree.select(F.lit(seed).alias("seed"), F.lit(reference).alias("reference_seed"),
+                                   "k", "overlap", "jaccard"))
+    out = frames[0]
+    for extra in frames[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
 def ranker_top_k_overlap_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
     leakage_gate(spark, root)
     reg = Regimes(spark, root, params)

@@ -200,3 +200,23 @@ def test_curves_of_an_empty_population(spark):
     df = spark.createDataFrame([], SCHEMA)
     got = M.score_curves(df, "score").first()
     assert (got["average_precision"], got["roc_auc"]) == (0.0, 0.5)
+
+
+def test_top_k_agreement_matches_python(spark):
+    rows = built_population(31, n=400)
+    rows2 = [r + (None if r[3] is None else round(1.0 - r[3] if i % 3 == 0 else r[3], 2),)
+             for i, r in enumerate(rows)]
+    df = spark.createDataFrame(rows2, SCHEMA + ", alt double").repartition(3)
+    ks = [5, 40, 1000]
+    got = {r["k"]: r for r in M.top_k_agreement(df, "score", df, "alt", ks).collect()}
+
+    def top(idx, k):
+        ranked = sorted(rows2, key=lambda x: (x[idx] is None, -(x[idx] or 0.0), x[0], x[1], x[2]))
+        return {(x[0], x[1], x[2]) for x in ranked[:k]}
+
+    for k in ks:
+        a, b = top(3, k), top(5, k)
+        assert got[k]["overlap"] == len(a & b)
+        assert got[k]["jaccard"] == pytest.approx(len(a & b) / len(a | b))
+    same = M.top_k_agreement(df, "score", df, "score", ks).collect()
+    assert all(r["jaccard"] == 1.0 for r in same)
