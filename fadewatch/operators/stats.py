@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ordering import running_totals
@@ -54,3 +54,45 @@ def unpivot(df: DataFrame, columns: Sequence[str], name_col: str = "metric", val
     return df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias(value_col)) for c in columns
     ])).alias("_kv")).select(f"_kv.{name_col}", f"_kv.{value_col}")
+
+
+def stability_index(reference: DataFrame, current: DataFrame, features: Sequence[str], bins: int = 10,
+                    eps: float = 1e-4) -> DataFrame:
+    """Population stability index of each feature from ``reference`` rows to ``current`` rows.
+
+    Bin edges are the exact reference quantiles at 1/bins .. (bins-1)/bins (repeated
+    edges merged); a value falls in the bin counting the edges strictly below it, and
+    missing values form a bin of their own. With shares p (reference) and q
+    (current), each floored at ``eps``, PSI = sum over bins of (q - p)·ln(q / p).
+    The edges, at most bins - 1 per feature, are the only values read on the driver.
+    """
+    probs = [i / bins for i in range(1, bins)]
+    edge_rows = exact_quantiles(unpivot(reference, features, "feature", "value"), "feature", "value", probs).collect()
+    edges: dict[str, list[float]] = {}
+    for r in edge_rows:
+        edges.setdefault(r["feature"], []).append(float(r["value"]))
+
+    def bin_of(f: str) -> Column:
+        c = F.col(f"`{f}`").cast("double")
+        idx: Column = F.lit(0)
+        for e in sorted(set(edges.get(f, []))):
+            idx = idx + (c > F.lit(e)).cast("int")
+        return F.when(c.isNull(), F.lit(-1)).otherwise(idx)
+
+    def binned(df: DataFrame, side: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), bin_of(f).alias("bin")) for f in features])
+        return df.select(F.explode(pairs).alias("e")).select("e.feature", "e.bin", F.lit(side).alias("side"))
+
+    counts = binned(reference, "ref").unionByName(binned(current, "cur")).groupBy("feature", "bin").agg(
+        F.count(F.when(F.col("side") == "ref", 1)).alias("ref_rows"),
+        F.count(F.when(F.col("side") == "cur", 1)).alias("cur_rows"))
+    totals = Window.partitionBy("feature")
+    p = F.greatest(F.col("ref_rows") / F.sum("ref_rows").over(totals), F.lit(eps))
+    q = F.greatest(F.col("cur_rows") / F.sum("cur_rows").over(totals), F.lit(eps))
+    # At most bins + 1 rows per feature remain, so the per-feature window is small.
+    shares = counts.select("feature", "ref_rows", "cur_rows", ((q - p) * F.log(q / p)).alias("_term"))
+    out = shares.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("bins"), F.sum("ref_rows").alias("reference_rows"),
+        F.sum("cur_rows").alias("current_rows"), F.sum("_term").alias("psi"))
+    level = F.when(F.col("psi") < 0.1, "stable").when(F.col("psi") < 0.25, "moderate").otherwise("shift")
+    return out.withColumn("level", level)

@@ -14,7 +14,7 @@ from ..operators import metrics as M
 from ..operators import splits as S
 from ..operators.features import FEATURE_NAMES
 from ..operators.rankers import heuristic_score
-from ..operators.stats import exact_quantiles, unpivot
+from ..operators.stats import exact_quantiles, stability_index, unpivot
 from ..params import DEFAULT, RunParams
 from .snapshots import eligible_population, labelled_features
 
@@ -195,6 +195,18 @@ def feature_drift_by_cutoff_job(spark: SparkSession, root: str, params: RunParam
     )
 
 
+def feature_stability_index_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Population stability index of each model feature from the train rows to the test rows.
+
+    The chronological split trains on earlier cutoffs and tests on later ones, so a
+    feature whose distribution moved between them (level 'moderate' or 'shift') is
+    drift the fitted model has not seen.
+    """
+    split = chronological(spark, root, params)
+    return stability_index(split.where(F.col("split") == "train"), split.where(F.col("split") == "test"),
+                           FEATURE_NAMES)
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------------
 
 def _eligible_sql() -> str:

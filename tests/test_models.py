@@ -1,4 +1,4 @@
-"""Exact quantiles against numpy, and the classifiers on held-out built rows.
+"""Exact quantiles and the stability index against numpy, and the classifiers on held-out built rows.
 
 The built rows carry one informative feature (``signal``), one weak feature and one
 noise feature, with some values missing; a fitted model must rank held-out rows
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fadewatch.operators import metrics as M
 from fadewatch.operators.models import ModelError, fit_model, training_medians
-from fadewatch.operators.stats import exact_quantiles
+from fadewatch.operators.stats import exact_quantiles, stability_index
 
 FEATURES = ("signal", "weak", "noise")
 SCHEMA = "client_id string, content_id string, cutoff_date date, signal double, weak double, noise double, " \
@@ -82,3 +82,27 @@ def test_single_class_training_rows_fail(spark):
     rows = [r[:-1] + (0,) for r in built_rows(2, 50)]
     with pytest.raises(ModelError):
         fit_model(spark.createDataFrame(rows, SCHEMA), FEATURES, kind="rf")
+
+
+def test_stability_index_matches_numpy(spark):
+    rng = random.Random(5)
+    ref = [(rng.gauss(0, 1), None if rng.random() < 0.05 else float(rng.randrange(3))) for _ in range(800)]
+    cur = [(rng.gauss(0.8, 1), None if rng.random() < 0.2 else float(rng.randrange(3))) for _ in range(500)]
+    schema = "a double, b double"
+    got = {r["feature"]: r for r in stability_index(spark.createDataFrame(ref, schema),
+                                                    spark.createDataFrame(cur, schema), ["a", "b"]).collect()}
+    for i, f in enumerate(("a", "b")):
+        rv = [r[i] for r in ref]
+        cv = [r[i] for r in cur]
+        edges = sorted(set(np.quantile([v for v in rv if v is not None], [j / 10 for j in range(1, 10)])))
+
+        def shares(vals):
+            bins = [-1 if v is None else sum(v > e for e in edges) for v in vals]
+            return {b: bins.count(b) / len(vals) for b in set(bins)}
+
+        p, q = shares(rv), shares(cv)
+        psi = sum((max(q.get(b, 0), 1e-4) - max(p.get(b, 0), 1e-4))
+                  * np.log(max(q.get(b, 0), 1e-4) / max(p.get(b, 0), 1e-4)) for b in set(p) | set(q))
+        assert got[f]["psi"] == pytest.approx(psi, rel=1e-9)
+        assert (got[f]["reference_rows"], got[f]["current_rows"]) == (len(ref), len(cur))
+    assert got["a"]["level"] == "shift"
