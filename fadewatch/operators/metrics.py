@@ -54,17 +54,18 @@ def top_k_hits(pop: DataFrame, score_col: str, k_values: Sequence[int], label_co
 def precision_recall_at_k(pop: DataFrame, score_col: str, k_values: Sequence[int], label_col: str = LABEL,
                           key: Sequence[str] = KEY) -> DataFrame:
     """Rows (k, precision_at_k, recall_at_k, base_rate, n, positives)."""
-    stats = population_stats(pop, label_col)
-    n = stats.select("n").scalar()
-    positives = stats.select("positives").scalar()
-    hits = top_k_hits(pop, score_col, k_values, label_col, key)
+    # One aggregate row for the population, joined to one row per k: both sides are
+    # bounded by the number of k values, and the population is read once for it.
+    stats = population_stats(pop, label_col).select("n", "positives")
+    hits = top_k_hits(pop, score_col, k_values, label_col, key).crossJoin(F.broadcast(stats))
+    n, positives = F.col("n"), F.col("positives")
     precision = F.when((F.col("k") > 0) & (F.col("top_size") > 0), F.col("top_hits") / F.col("top_size")) \
         .otherwise(F.lit(0.0))
     recall = F.when(positives > 0, F.col("top_hits") / positives).otherwise(F.lit(0.0))
     base = F.when(n > 0, positives / n).otherwise(F.lit(0.0))
     return hits.select(F.col("k").cast("int").alias("k"), precision.alias("precision_at_k"),
                        recall.alias("recall_at_k"), base.alias("base_rate"),
-                       n.alias("n"), positives.alias("positives"), "top_hits", "top_size")
+                       "n", "positives", "top_hits", "top_size")
 
 
 def score_curves(pop: DataFrame, score_col: str, label_col: str = LABEL) -> DataFrame:
