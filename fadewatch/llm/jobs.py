@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadewatch.llm import language_model
 from fadewatch.llm.leaks import contained_items
 from fadewatch.llm.merkle import edited_fingerprints
 from fadewatch.llm.mixture import mix_sources
+from fadewatch.llm.near_copies import near_copies
 from fadewatch.llm.quality import fit_quality, score_quality
 from fadewatch.llm.repeats import cut_repeats
 from fadewatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -53,6 +55,19 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return contained_items(_table(spark, root, "documents", "doc_id", "text"), _table(spark, root, "benchmark", "*"))
 
 
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a language model of the documents outside fold 2 of 7."""
+    docs, held_out = _table(spark, root, "documents", "doc_id", "text"), _fold(7) == 2
+    folder = language_model.train(docs.where(~held_out | F.col("doc_id").isNull()))
+    scored = language_model.score_texts(docs, folder)
+    return scored.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near copies of every document."""
+    return near_copies(_table(spark, root, "documents", "doc_id", "text"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words lie in passages of 50 words that an earlier document holds, and what stays."""
     docs = _table(spark, root, "documents", "doc_id", "text")

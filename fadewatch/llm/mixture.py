@@ -55,7 +55,10 @@ def slot_schedule(targets: DataFrame, slots: int) -> DataFrame:
     share = F.col("target") / F.sum("target").over(Window.partitionBy())
     ends = targets.where("target > 0").withColumn("upper", F.sum(share).over(upto)).withColumn("lower", F.col("upper") - share)
     last = F.when(F.lead("source_no").over(upto).isNull(), 2.0).otherwise(F.col("upper"))
-    cell = lambda at: F.least(F.floor(at * slots), F.lit(slots - 1))
+
+    def cell(at: Column) -> Column:
+        return F.least(F.floor(at * slots), F.lit(slots - 1))
+
     ends = ends.withColumn("lower", F.coalesce(F.lag("upper").over(upto), F.lit(0.0))).withColumn("upper", last)
     cells = ends.withColumn("cell", F.explode(F.sequence(cell(F.col("lower")), cell(F.least("upper", F.lit(1.0))))))
     point = (F.col("id") + 0.5) * GOLDEN_RATIO % 1.0
@@ -83,7 +86,10 @@ def _in_order(docs: DataFrame, seed: int) -> DataFrame:
 
 def _words_taken(first: Column, last: Column) -> Column:
     """Words of a document's reading from first to last (exclusive) that lie in block number slot_rank."""
-    edge = lambda k: F.ceil(k * F.col("to_take") / F.col("n_slots"))
+
+    def edge(k: Column) -> Column:
+        return F.ceil(k * F.col("to_take") / F.col("n_slots"))
+
     words = F.least(last, edge(F.col("slot_rank") + 1)) - F.greatest(first, edge(F.col("slot_rank")))
     return F.when(F.col("slot_rank").isNotNull(), words)
 
@@ -109,7 +115,10 @@ def mix_sources(
     reading = F.explode_outer(F.sequence(F.lit(0), F.lit(max_repeats - 1)))
     first = F.col("start") + F.col("reading") * F.col("source_size")
     last = F.least(first + F.col("size"), F.col("to_take"))
-    block = lambda word: F.floor(word * F.col("n_slots") / F.col("to_take"))
+
+    def block(word: Column) -> Column:
+        return F.floor(word * F.col("n_slots") / F.col("to_take"))
+
     blocks = F.when(F.col("last") > F.col("first"), F.sequence(block(F.col("first")), block(F.col("last") - 1)))
     pieces = (
         placed.withColumn("reading", reading)
