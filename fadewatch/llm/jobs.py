@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadewatch.llm import language_model
+from fadewatch.llm import language_model, web_archives
 from fadewatch.llm.leaks import contained_items
 from fadewatch.llm.merkle import edited_fingerprints
 from fadewatch.llm.mixture import mix_sources
 from fadewatch.llm.near_copies import near_copies
+from fadewatch.llm.pieces import load_vocabulary, token_counts
 from fadewatch.llm.quality import fit_quality, score_quality
 from fadewatch.llm.repeats import cut_repeats
 from fadewatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -24,11 +25,27 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and list the records that are read back from them."""
+    pages = _table(spark, root, "pages", "page_id", "url", "html")
+    packages = web_archives.write_packages(pages, web_archives.new_folder(pages))
+    return web_archives.read_packages(packages, payloads=False)
+
+
+def piece_counts(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Number of tokens of every document."""
+    return token_counts(_table(spark, root, "documents", "doc_id", "text"), load_vocabulary(vocabulary_path))
+
+
+def quality_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Quality labels to learn from: those outside fold 0 of 5."""
+    return _table(spark, root, "labels", "doc_id", F.col("quality").alias("label")).where(_fold(5) != 0)
+
+
 def quality_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Quality of every document, learned from the labels outside fold 0 of 5."""
     docs, held_out = _table(spark, root, "documents", "doc_id", "text"), _fold(5) == 0
-    labels = _table(spark, root, "labels", "doc_id", F.col("quality").alias("label")).where(~held_out)
-    scored = score_quality(docs, fit_quality(docs, labels))
+    scored = score_quality(docs, fit_quality(docs, quality_labels(spark, root)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 

@@ -23,18 +23,11 @@ _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 class Words:
     """The words of consecutive texts: text i owns words first[i] up to first[i + 1]."""
 
-    data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
 
-    def bytes_of(self, text: int) -> list[bytes]:
-        """The words of one text as they stand in it."""
-        own = slice(self.first[text], self.first[text + 1])
-        raw = self.data.tobytes() if len(self.first) == 2 else self.data
-        return [bytes(raw[a:b]) for a, b in zip(self.start[own], self.end[own], strict=True)]
-
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits, one to one."""
@@ -92,7 +85,12 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, lett
     ends[cuts - 1] = inside[cuts - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     hashes = mix(_span_hashes(codes[data], start, end, _BYTE_BASE))
-    return Words(data, start, end, hashes, np.searchsorted(start, offsets))
+    return Words(start, end, hashes, np.searchsorted(start, offsets))
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes."""
+    return mix(_span_hashes(_byte_tables(False, False)[1][data], start, end, _BYTE_BASE))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
