@@ -111,15 +111,19 @@ class _Counter:
 
 
 def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each part without its space, and the text of each part."""
-    spaces = np.flatnonzero(data == 32)
-    begins = offsets[:-1][np.diff(offsets) > 0]
-    begins = begins[data[begins] != 32]  # a text that starts with a space starts no part before it
-    start = np.sort(np.append(spaces + 1, begins))
-    text = np.searchsorted(offsets, start - 1 * np.isin(start - 1, spaces), "right") - 1
-    stops = np.append(spaces, offsets[1:])
-    stops.sort()
-    return start, stops[np.searchsorted(stops, start)], text
+    """Start and end of each part without its space, and the text of each part.
+
+    A space starts a part and ends the one before it; a text that does not start with a space starts
+    a part too.
+    """
+    spaces, filled = np.flatnonzero(data == 32), np.flatnonzero(np.diff(offsets) > 0)
+    begins = offsets[filled]
+    bare = data[begins] != 32
+    start = np.append(spaces + 1, begins[bare])
+    text = np.append(np.searchsorted(offsets, spaces, "right") - 1, filled[bare])
+    order = np.lexsort((start, text))
+    end = np.sort(np.append(np.setdiff1d(spaces, begins, assume_unique=True), offsets[filled + 1]))
+    return start[order], end, text[order]
 
 
 def token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
