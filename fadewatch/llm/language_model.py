@@ -34,7 +34,7 @@ from fadewatch.llm.tables import map_batches
 from fadewatch.llm.words import mix, split_words, text_slices
 from fadewatch.session import work_path
 
-RANGE_BYTES, BLOCK_PAIRS = 32 << 20, 4_000_000
+RANGE_BYTES, BLOCK_PAIRS = 16 << 20, 2_000_000
 END = np.uint64(1)
 FIELDS = ("count", "before", "once", "twice", "often")  # occurrences; distinct words before; words after, by count
 
