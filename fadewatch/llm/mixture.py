@@ -110,7 +110,7 @@ def mix_sources(
     counts = schedule.groupBy("source_no").agg(F.count("*").alias("n_slots"))
     plan = targets.join(counts, "source_no", "left").withColumns({
         "n_slots": F.coalesce("n_slots", F.lit(1)), "to_take": F.round("target").cast("long"),
-    }).withColumnRenamed("source", "of_source")
+    }).withColumnRenamed("source", "of_source")
     placed = _in_order(sized.join(plan, F.col("source").eqNullSafe(F.col("of_source"))), seed)
     reading = F.explode_outer(F.sequence(F.lit(0), F.lit(max_repeats - 1)))
     first = F.col("start") + F.col("reading") * F.col("source_size")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadewatch.llm.graph import components
-from fadewatch.llm.tables import map_batches, stored
+from fadewatch.llm.tables import join_groups, map_batches, stored
 from fadewatch.llm.words import mix, split_words, text_of_windows, text_slices, window_hashes
 
 SHINGLE, THRESHOLD, SKETCHES, DEPTH = 5, 0.8, 16, 3
@@ -136,7 +136,7 @@ def _candidates(nodes: DataFrame, count: int, depth: int) -> DataFrame:
     ]
     keys = nodes.where("sketches is not null").select("node", F.explode(F.array(*runs)).alias("group")).select("node", "group.key")
     groups = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    return keys.join(groups, "key").where("node > b").select(F.col("node").alias("a"), "b").distinct()
+    return join_groups(keys, groups, "key").where("node > b").select(F.col("node").alias("a"), "b").distinct()
 
 
 def near_copy_links(docs: DataFrame, members: DataFrame, size: int, threshold: float, count: int, depth: int) -> DataFrame:
@@ -163,7 +163,7 @@ def near_copies(
     keyed = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("copy"))
     schema = "doc_id long, copy string, sketches array<long>"
     sketched = stored(map_batches(keyed, _sketch_rows(size, sketches), schema), "sketches")
-    smallest = sketched.groupBy("copy").agg(F.min("doc_id").alias("node"))
+    smallest = stored(sketched.groupBy("copy").agg(F.min("doc_id").alias("node")), "texts")
     members = stored(sketched.join(smallest, "copy"), "members")
     links = stored(near_copy_links(docs, members, size, threshold, sketches, depth), "verified")
     ends = links.select(F.col("a").alias("node")).unionAll(links.select(F.col("b").alias("node")))

@@ -57,7 +57,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
 
     table = sample.mapInPandas(rows, schema).toPandas()  # numbers only, at most 2 * per_class rows
     table = table.assign(key=table["stats"].map(tuple)).sort_values(["key", "label"])
-    x = np.array(table["stats"].tolist(), float).reshape(len(table), -1)
+    x = np.array(table["stats"].tolist(), float).reshape(len(table), len(statistics(b"")))
     return fit_trees(x, table["label"].to_numpy())
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadewatch.llm.tables import map_batches, stored
+from fadewatch.llm.tables import join_groups, map_batches, stored
 from fadewatch.llm.words import Words, split_words, text_of_windows, text_slices, window_hashes
 
 WIDTH, GRAM = 50, 10
@@ -98,13 +98,13 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> D
     gram = min(gram, width)
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     anchors = stored(map_batches(texts, _anchor_rows(width, gram), "anchor long, doc_id long"), "anchors")
-    shared = anchors.join(_in_several(anchors, "anchor").select("anchor"), "anchor", "left_semi")
+    shared = join_groups(anchors, _in_several(anchors, "anchor"), "anchor")
     shared = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     with_anchors = docs.join(shared.withColumnRenamed("doc_id", "of_doc"), F.col("doc_id") == F.col("of_doc"), "left")
     windows = map_batches(
         with_anchors.select("doc_id", "text", "anchors"), _window_rows(width, gram), "window long, doc_id long"
     )
-    later = windows.join(_in_several(windows, "window"), "window").where("doc_id > first_doc")
+    later = join_groups(windows, _in_several(windows, "window"), "window").where("doc_id > first_doc")
     return later.groupBy("doc_id").agg(F.collect_set("window").alias("repeats"))
 
 
@@ -135,7 +135,7 @@ def _cut(width: int):
             [batch["row"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
              pa.array(digests, pa.string())],
             ["row", "text", *RESULTS],
-        )
+        )
 
     return change
 

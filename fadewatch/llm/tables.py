@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fadewatch.session import work_path
 
@@ -26,3 +27,13 @@ def map_batches(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch
                 yield out
 
     return df.mapInArrow(run, schema)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Inner join of rows with groups, an aggregate of them by the whole number key.
+
+    The join is on the key's complement. Joined on the key itself, the aggregate would keep its
+    partitions and Spark could not split a key that many rows share.
+    """
+    groups = groups.withColumn("complement", F.bitwise_not(key)).drop(key)
+    return rows.join(groups, F.bitwise_not(F.col(key)) == F.col("complement")).drop("complement")

@@ -50,7 +50,7 @@ def _compressors(ordinary: bytes, toxic: bytes) -> tuple[zstd.ZstdCompressor, zs
         settings = zstd.ZstdCompressionParameters(
             strategy=zstd.STRATEGY_GREEDY, min_match=6, window_log=16, hash_log=14, chain_log=14, search_log=4,
             write_content_size=False, write_checksum=False, write_dict_id=False,
-        )
+        )
         known = zstd.ZstdCompressionDict(content.rjust(8), dict_type=zstd.DICT_TYPE_RAWCONTENT)
         known.precompute_compress(compression_params=settings)
         made.append(zstd.ZstdCompressor(dict_data=known, compression_params=settings))

@@ -90,7 +90,7 @@ def write_packages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, pa
     """Write a record for each row of pages (page_id, url, html) to folder; returns package and records."""
     payload = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", F.sha1(payload).alias("digest")).where(F.octet_length(payload) >= min_revisit_bytes)
-    first = keyed.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
+    first = stored(keyed.groupBy("digest").agg(F.min("page_id").alias("refers_to")), "first-pages")
     revisits = keyed.join(first, "digest").where("page_id > refers_to").select(F.col("page_id").alias("of_page"), "refers_to", "digest")
     rows = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("own"))
     rows = rows.join(revisits.distinct(), (F.col("page_id") == F.col("of_page")) & (F.col("own") == F.col("digest")), "left")
