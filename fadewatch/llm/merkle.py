@@ -78,19 +78,24 @@ def edited_fingerprints(docs: DataFrame, share: int = 4) -> DataFrame:
     several rows, the smallest text counts. A row without a doc_id has no next document: its edit is
     the text without its end, and near_next is null.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    links = next_ids(texts).select(F.col("doc_id").alias("of_doc"), "next_id", F.floor(F.col("max_chars") / share).alias("need"))
+    links = next_ids(docs).select(
+        F.col("doc_id").cast("string").alias("of_key"),
+        F.col("next_id").cast("string").alias("next_key"),
+        F.floor(F.col("max_chars") / share).cast("int").alias("need"),
+    )
+    # both joins read the same two columns, so the texts are shuffled once
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     following = (
-        texts.join(links, F.col("doc_id") == F.col("next_id"))
-        .select("of_doc", F.expr("left(text, cast(need as int))").alias("begins"), pieces(F.col("text")).alias("next_pieces"))
-        .groupBy("of_doc")
+        texts.join(links, F.col("key") == F.col("next_key"))
+        .select("of_key", F.left("text", "need").alias("begins"), pieces(F.col("text")).alias("next_pieces"))
+        .groupBy("of_key")
         .agg(F.min(F.struct("begins", "next_pieces")).alias("next"))
     )
     n, cut = F.length("text"), F.floor(F.length("text") / share).cast("int")
     edited = F.concat(F.left("text", n - cut), F.coalesce(F.left("next.begins", cut), F.lit("")))
     return (
-        texts.join(following, F.col("doc_id") == F.col("of_doc"), "left")
-        .select("doc_id", "text", edited.alias("edited"), "next.next_pieces")
+        texts.join(following, F.col("key") == F.col("of_key"), "left")
+        .select(F.when(F.col("key") != "", F.col("key").cast("long")).alias("doc_id"), "text", edited.alias("edited"), "next.next_pieces")
         .withColumns({"own": pieces(F.col("text")), "changed": pieces(F.col("edited"))})
         .select(
             "doc_id",
