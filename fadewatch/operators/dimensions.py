@@ -88,18 +88,17 @@ def page_query_summary(current: DataFrame) -> DataFrame:
 
 
 def top_queries_per_page(current: DataFrame, n: int = 5) -> DataFrame:
-    """The n strongest named queries of each page (repeats of a query merged first).
+    """The n strongest named queries of each page (repeats of a query merged first, also across clients).
 
     The per-page ranking window holds at most one page's queries (hundreds), and the
     rank filter lets Spark keep only n rows per page before the final window.
     """
-    merged = current.where(F.col("query_hash_id").isNotNull()).groupBy(
-        "client_hash_id", "content_hash_id", "query_hash_id").agg(
+    merged = current.where(F.col("query_hash_id").isNotNull()).groupBy("content_hash_id", "query_hash_id").agg(
+        F.min("client_hash_id").alias("client_hash_id"),
         F.sum(F.coalesce(F.col("impressions_90d"), F.lit(0))).cast("long").alias("impressions_90d"),
         F.sum(F.coalesce(F.col("clicks_90d"), F.lit(0))).cast("long").alias("clicks_90d"))
     w = Window.partitionBy("content_hash_id").orderBy(
-        F.col("impressions_90d").desc(), F.col("clicks_90d").desc(), F.col("query_hash_id").asc(),
-        F.col("client_hash_id").asc())
+        F.col("impressions_90d").desc(), F.col("clicks_90d").desc(), F.col("query_hash_id").asc())
     ranked = merged.withColumn("query_rank", F.row_number().over(w).cast("int")).where(F.col("query_rank") <= n)
     return ranked.select("client_hash_id", "content_hash_id", "query_rank", "query_hash_id", "impressions_90d",
                          "clicks_90d")

@@ -80,10 +80,11 @@ def audit_feature_set(spark, names: Sequence[str], registry: DataFrame) -> DataF
     cand = spark.createDataFrame([(x,) for x in names], "feature_name string")
     reg = registry.select(F.lower(F.trim("feature_name")).alias("_n"), "status", "is_future_dependent",
                           "is_target_dependent")
-    # The first registry row per normalised name decides (names may collide after trimming).
-    reg = reg.groupBy("_n").agg(F.first("status").alias("status"),
-                                F.first("is_future_dependent").alias("is_future_dependent"),
-                                F.first("is_target_dependent").alias("is_target_dependent"),
+    # Names may collide after trimming; the strictest of their rows decides.
+    strictness = F.when(F.upper(F.trim("status")) == "BLOCKED", 3).when(F.upper(F.trim("status")) == "SAFE", 1).otherwise(2)
+    reg = reg.groupBy("_n").agg(F.max_by("status", strictness).alias("status"),
+                                F.max("is_future_dependent").alias("is_future_dependent"),
+                                F.max("is_target_dependent").alias("is_target_dependent"),
                                 F.lit(True).alias("_registered"))
     joined = cand.join(reg, F.lower(F.trim(cand["feature_name"])) == reg["_n"], "left")
     audited = audit_names(joined.withColumn(

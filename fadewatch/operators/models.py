@@ -114,8 +114,10 @@ def fit_model(train: DataFrame, features: Sequence[str], kind: str = "rf", seed:
         prepared = prepared.withColumn(WEIGHT, w)
     # Partitions sized to the data (about 200k rows each): iterative learners run one
     # job per tree level or boosting round, so empty or tiny tasks only add overhead.
-    parts = max(1, min(-(-n // 200_000), train.sparkSession.sparkContext.defaultParallelism * 8))
-    prepared = prepared.repartition(parts)
+    # Rows are placed and ordered by value, because samplers draw per partition: the model
+    # is then the same on any cluster.
+    parts = max(1, -(-n // 200_000))
+    prepared = prepared.repartition(parts, *features).sortWithinPartitions(*features, LABEL)
     stages = [VectorAssembler(inputCols=list(features), outputCol="_features")]
     features_col = "_features"
     if kind == "lr":

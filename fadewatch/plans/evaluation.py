@@ -68,8 +68,12 @@ def client_grouped_split_job(spark: SparkSession, root: str, params: RunParams =
     return client_grouped(spark, root, params).select(*KEY, "split")
 
 
-def client_overlap_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
-    return S.client_overlap(client_grouped(spark, root, params))
+def client_overlap_job(spark: SparkSession, root: str, params: RunParams = DEFAULT, strict: bool = False) -> DataFrame:
+    """Clients on both sides of the client-grouped split; a strict run fails on any."""
+    overlap = S.client_overlap(client_grouped(spark, root, params))
+    if strict:
+        S.assert_no_overlap(overlap)
+    return overlap
 
 
 def grouped_kfold_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:

@@ -100,6 +100,7 @@ class DailyFactTable:
         self.current_path = f"{self.path}/current"
         self.progress_path = f"{self.path}/progress"
         self.stage_root = f"{self.path}/staging"
+        self.staged_path = f"{self.path}/staged"
 
     def last_applied(self) -> dt.date | None:
         if not _path_exists(self.spark, self.progress_path):
@@ -126,10 +127,24 @@ class DailyFactTable:
         # Materialise before overwriting the partitions it was read from.
         stage = f"{self.stage_root}/{batch_last_day.isoformat()}"
         merged.write.mode("overwrite").parquet(stage)
-        _dynamic_overwrite(self.spark.read.parquet(stage), self.current_path, self.PART,
-                           ("client_hash_id", "content_hash_id"))
-        self.spark.createDataFrame([(batch_last_day,)], "batch_day date") \
-            .write.mode("append").parquet(self.progress_path)
+        self._note(batch_last_day, self.staged_path)
+        self._publish(batch_last_day)
+
+    def _note(self, day: dt.date, path: str) -> None:
+        self.spark.createDataFrame([(day,)], "batch_day date").write.mode("append").parquet(path)
+
+    def _publish(self, day: dt.date) -> None:
+        """Replace the partitions of a staged merge and record its last batch."""
+        staged = self.spark.read.schema(read_schema_with_part(self.PART)).parquet(f"{self.stage_root}/{day.isoformat()}")
+        _dynamic_overwrite(staged, self.current_path, self.PART, ("client_hash_id", "content_hash_id"))
+        self._note(day, self.progress_path)
+
+    def recover(self) -> None:
+        """Publish a merge again that was staged as a whole but stopped while partitions were replaced."""
+        if _path_exists(self.spark, self.staged_path):
+            day, done = self.spark.read.parquet(self.staged_path).agg(F.max("batch_day")).first()[0], self.last_applied()
+            if day is not None and (done is None or day > done):
+                self._publish(day)
 
 
 def read_schema_with_part(part: str) -> T.StructType:
@@ -145,6 +160,7 @@ def upsert_batches(raw: DataFrame, table: DailyFactTable, batches_per_merge: int
     ``batches_per_merge`` groups consecutive pending batches into one merge (all
     pending ones by default); ``stop_after`` ends after that many merges.
     """
+    table.recover()
     days = sorted(r[0] for r in raw.select(load_day().alias("d")).distinct().collect())
     done = table.last_applied()
     pending = [d for d in days if done is None or d > done]
@@ -221,7 +237,7 @@ def incremental_snapshot_refresh_job(spark: SparkSession, root: str, out_dir: st
     fact = read_daily_fact(spark, root)
     w = default_watermark(fact)
     store = SnapshotStore(spark, out_dir or work_path(spark, "incremental_snapshot_refresh"), params)
-    if not _path_exists(spark, store.table_path):
+    if not _path_exists(spark, f"{store.table_path}/_SUCCESS"):  # absent too after a build that was stopped
         store.build(fact.where(F.col("loaded_at") < F.lit(w)))
     store.refresh(fact, w)
     return store.table()

@@ -95,8 +95,11 @@ def approx_distinct_pages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def identifier_candidates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Client, content and date columns of the fact, page and query tables, found by the keys they hold."""
     tables = {n: read_table(spark, root, n) for n in (DAILY_FACT, DIM_CONTENT, QUERY_90D)}
-    return Q.identifier_candidates(spark, tables)
+    keys = {"client_id": read_table(spark, root, DIM_CLIENT).select("client_hash_id"),
+            "content_id": read_table(spark, root, DIM_CONTENT).select("content_hash_id")}
+    return Q.identifier_candidates(spark, tables, keys)
 
 
 def identifier_diagnostics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +107,7 @@ def identifier_diagnostics_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def performance_fields_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.performance_fields(spark, read_daily_fact(spark, root).schema)
+    return Q.performance_fields(spark, read_table(spark, root, DAILY_FACT).schema)
 
 
 def canonical_roles_job(spark: SparkSession, root: str) -> DataFrame:
@@ -147,9 +150,13 @@ def top_queries_per_page_job(spark: SparkSession, root: str) -> DataFrame:
     return D.top_queries_per_page(D.query_current_window(read_table(spark, root, QUERY_90D)))
 
 
-def referential_integrity_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.referential_integrity(read_daily_fact(spark, root), read_table(spark, root, QUERY_90D),
-                                   read_table(spark, root, DIM_CONTENT), read_table(spark, root, DIM_CLIENT))
+def referential_integrity_job(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Ids that are missing from their dimension or filed under another client; a strict run fails on any."""
+    report = D.referential_integrity(read_daily_fact(spark, root), read_table(spark, root, QUERY_90D),
+                                     read_table(spark, root, DIM_CONTENT), read_table(spark, root, DIM_CLIENT))
+    if strict:
+        assert_referential_integrity(report)
+    return report
 
 
 class IntegrityError(ValueError):
@@ -264,11 +271,11 @@ FROM ({QUERY_CURRENT_WINDOW_SQL}) GROUP BY 1, 2
 TOP_QUERIES_PER_PAGE_SQL = f"""
 SELECT client_hash_id, content_hash_id, query_rank, query_hash_id, impressions_90d, clicks_90d FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY content_hash_id
-                                      ORDER BY impressions_90d DESC, clicks_90d DESC, query_hash_id, client_hash_id)
+                                      ORDER BY impressions_90d DESC, clicks_90d DESC, query_hash_id)
                    AS INTEGER) AS query_rank
-    FROM (SELECT client_hash_id, content_hash_id, query_hash_id,
+    FROM (SELECT min(client_hash_id) AS client_hash_id, content_hash_id, query_hash_id,
                  sum(coalesce(impressions_90d, 0)) AS impressions_90d, sum(coalesce(clicks_90d, 0)) AS clicks_90d
-          FROM ({QUERY_CURRENT_WINDOW_SQL}) WHERE query_hash_id IS NOT NULL GROUP BY 1, 2, 3))
+          FROM ({QUERY_CURRENT_WINDOW_SQL}) WHERE query_hash_id IS NOT NULL GROUP BY 2, 3))
 WHERE query_rank <= 5
 """
 

@@ -228,7 +228,8 @@ def permutation_importance_job(spark: SparkSession, root: str, params: RunParams
         .select(*KEY, *FEATURE_NAMES, "is_declining_label").checkpoint(eager=True)
     n = val.count()
     seed = params.split.seed
-    base_ap = M.score_curves(model.score(val, "_score"), "_score").first()["average_precision"]
+    unchanged = model.score(val, "_score").withColumn("g", F.lit(0))
+    base_ap = M.grouped_average_precision(unchanged, "g", "_score").first()["average_precision"]
     variants = list(itertools.product(range(len(FEATURE_NAMES)), range(1, repeats + 1)))
     arr = F.array(*[F.struct(F.lit(g).alias("g"), F.lit(FEATURE_NAMES[fi]).alias("feature"), F.lit(r).alias("rep"))
                     for g, (fi, r) in enumerate(variants)])

@@ -66,12 +66,13 @@ def enriched_priority_queue_job(spark: SparkSession, root: str, params: RunParam
     acc = read_table(spark, root, DIM_CLIENT).join(clients, "client_hash_id", "left_semi") \
         .groupBy("client_hash_id").agg(F.first("is_active").alias("is_active"))
     current_q = D.query_current_window(read_table(spark, root, QUERY_90D).join(pages, "content_hash_id", "left_semi"))
-    qs = D.page_query_summary(current_q).groupBy("content_hash_id").agg(
-        F.sum("distinct_queries").alias("distinct_queries"), F.first("click_change").alias("click_change"))
+    qs = D.page_query_summary(current_q).select(
+        F.col("client_hash_id").alias("source_client_id"), F.col("content_hash_id").alias("source_content_id"),
+        "distinct_queries", "click_change")
     out = queue.join(dim.drop("client_hash_id").withColumnRenamed("content_hash_id", "source_content_id"),
                      "source_content_id", "left") \
         .join(acc.withColumnRenamed("client_hash_id", "source_client_id"), "source_client_id", "left") \
-        .join(qs.withColumnRenamed("content_hash_id", "source_content_id"), "source_content_id", "left")
+        .join(qs, ["source_client_id", "source_content_id"], "left")
     out = out.select(*queue.columns, "content_type_norm", "word_count", "content_created_date", "is_deleted",
                      "is_active", F.col("distinct_queries").cast("long").alias("distinct_queries"), "click_change")
     out = out.checkpoint(eager=True)
@@ -81,8 +82,10 @@ def enriched_priority_queue_job(spark: SparkSession, root: str, params: RunParam
     return spark.read.parquet(path)
 
 
-def write_priority_queue(spark: SparkSession, root: str, out_path: str, params: RunParams = DEFAULT) -> DataFrame:
-    """Write the rule-ranked queue after the output privacy gate."""
+def write_priority_queue(spark: SparkSession, root: str, out_path: str | None = None,
+                         params: RunParams = DEFAULT) -> DataFrame:
+    """Write the rule-ranked queue after the output privacy gate, by default to a new folder, and read it back."""
+    out_path = out_path or work_path(spark, "priority_queue")
     queue = priority_queue_job(spark, root, params).checkpoint(eager=True)
     assert_public_safe(output_privacy_gate(queue, PRIVATE_QUEUE_COLUMNS), "priority queue")
     queue.write.mode("overwrite").parquet(out_path)

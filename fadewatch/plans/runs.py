@@ -113,12 +113,12 @@ def warehouse_inspection_report(spark: SparkSession, root: str) -> DataFrame:
     """One nested row: source probes, identifiers, grain, column profiles, performance fields."""
     tables = I.warehouse(spark, root)
     sources = I.source_inventory(spark, root)
-    ids = Q.identifier_candidates(spark, {n: read_table(spark, root, n) for n in (DAILY_FACT, DIM_CONTENT, QUERY_90D)})
+    ids = I.identifier_candidates_job(spark, root)
     fact = read_daily_fact(spark, root)
     grain = Q.grain_check(fact)
     id_diag = Q.identifier_diagnostics(fact)
     profile = Q.schema_profile(tables).drop("ordinal")
-    perf = Q.performance_fields(spark, fact.schema)
+    perf = I.performance_fields_job(spark, root)
     grain_struct = grain.select(F.struct(*grain.columns)).scalar()
     return spark.range(1).select(
         F.current_timestamp().alias("inspected_at"),
