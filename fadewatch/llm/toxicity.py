@@ -2,9 +2,10 @@
 
 Two zstandard dictionaries are trained on a bounded sample of labelled texts (``per_class`` of each
 label). The ordinary one comes from passages of ordinary texts. The toxic one comes from the words that
-mark toxic texts: those in at least ``min_share`` of them and ``min_lift`` times rarer elsewhere. Toxic
-texts are mostly ordinary words, so both compressors also get the ordinary dictionary; the two lengths
-of a window then differ only by what is toxic in it.
+mark toxic texts: those that follow at least ``min_uses`` different words there and ``min_lift`` times
+fewer elsewhere. Different words before it are counted, not texts, because copies of one toxic text would
+otherwise make all its words look toxic. Toxic texts are mostly ordinary words, so both compressors also
+get the ordinary dictionary; the two lengths of a window then differ only by what is toxic in it.
 
 Every text is cut into overlapping windows. Its score comes from the largest gain, and from how many
 windows gain at all, by weights that are calibrated on the same sample. Case and white space do not
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 
 from fadewatch.llm.labelled import labelled_sample, with_scores
 
-PER_CLASS, MIN_SHARE, MIN_LIFT = 5_000, 0.02, 30
+PER_CLASS, MIN_USES, MIN_LIFT = 5_000, 4, 60
 WINDOW, STEP, PASSAGE = 64, 48, 256
 DICTIONARY_BYTES, PASSAGES = 16_384, 20_000
 GAINS = (1, 2, 3, 4, 6)
+LEAD = bytes(range(160, 192))  # known to both compressors; zstandard stores a block that saves under three bytes as it is
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,12 @@ class Toxicity:
 @cache
 def _compressors(ordinary: bytes, toxic: bytes) -> tuple[zstd.ZstdCompressor, zstd.ZstdCompressor]:
     made = []
-    for content in (ordinary, toxic + ordinary):
+    for content in (ordinary + LEAD, ordinary + toxic + LEAD):
         settings = zstd.ZstdCompressionParameters(
             strategy=zstd.STRATEGY_GREEDY, min_match=6, window_log=16, hash_log=14, chain_log=14, search_log=4,
             write_content_size=False, write_checksum=False, write_dict_id=False,
         )
-        known = zstd.ZstdCompressionDict(content.rjust(8), dict_type=zstd.DICT_TYPE_RAWCONTENT)
+        known = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
         known.precompute_compress(compression_params=settings)
         made.append(zstd.ZstdCompressor(dict_data=known, compression_params=settings))
     return made[0], made[1]
@@ -65,7 +67,7 @@ def gains(ordinary: bytes, toxic: bytes, text: bytes) -> list[float]:
     """Largest number of bytes that the toxic dictionary saves in a window, and how many windows save how much."""
     plain, (with_ordinary, with_toxic) = _plain(text), _compressors(ordinary, toxic)
     windows = [plain[at : at + WINDOW] for at in range(0, max(1, len(plain) - WINDOW + STEP), STEP)]
-    saved = np.array([len(with_ordinary.compress(w)) - len(with_toxic.compress(w)) for w in windows])
+    saved = np.array([len(with_ordinary.compress(LEAD + w)) - len(with_toxic.compress(LEAD + w)) for w in windows])
     counts = [(saved >= g).sum() for g in GAINS]
     return [float(saved.max().clip(0, 16)), *np.log1p(counts), *(np.array(counts) / len(windows))]
 
@@ -81,14 +83,16 @@ def _calibrate(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int =
     return tuple(w.tolist())
 
 
-def _marking_words(sample: DataFrame, min_share: float, min_lift: float) -> bytes:
-    """Words that mark toxic texts, the most frequent last, in at most DICTIONARY_BYTES."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
+def _marking_words(sample: DataFrame, min_uses: int, min_lift: float) -> bytes:
+    """Words that mark toxic texts, the most used last, in at most DICTIONARY_BYTES."""
+    words = F.filter(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    before = F.concat(F.array(F.lit("")), F.col("words"))
+    uses = sample.select("label", words.alias("words")).where("size(words) > 0")
+    uses = uses.select("label", F.explode(F.arrays_zip("words", before.alias("before"))).alias("use")).distinct()
+    counts = uses.groupBy(F.col("use.words").alias("word")).agg(F.sum("label").alias("toxic"), F.count("*").alias("every"))
     totals = sample.agg(F.sum("label").alias("toxic_texts"), F.count("*").alias("texts"))
-    seen = sample.select("label", F.explode(words).alias("word")).where("word != ''")
-    counts = seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("every"))
-    share, elsewhere = F.expr("toxic / toxic_texts"), F.expr("(every - toxic + 1) / (texts - toxic_texts + 1)")
-    marking = counts.join(F.broadcast(totals)).where((share >= min_share) & (F.col("toxic") > 1) & (share > min_lift * elsewhere))
+    lift = F.expr("(toxic / toxic_texts) / ((every - toxic + 1) / (texts - toxic_texts + 1))")
+    marking = counts.where(F.col("toxic") >= min_uses).join(F.broadcast(totals)).where(lift > min_lift)
     rows = marking.orderBy(F.desc("toxic"), "word").limit(DICTIONARY_BYTES // 2).collect()
     joined = b" ".join(r.word.encode() for r in reversed(rows) if len(r.word) <= WINDOW)
     return b" " + joined[-DICTIONARY_BYTES:] + b" " if joined else b""
@@ -111,11 +115,11 @@ def _ordinary_dictionary(sample: DataFrame) -> bytes:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, min_share: float = MIN_SHARE, min_lift: float = MIN_LIFT
+    docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, min_uses: int = MIN_USES, min_lift: float = MIN_LIFT
 ) -> Toxicity:
     """Learn from labels (doc_id, label); label 1 marks toxic texts. Without toxic texts every score is low."""
     sample = labelled_sample(docs, labels, per_class)
-    ordinary, toxic = _ordinary_dictionary(sample), _marking_words(sample, min_share, min_lift)
+    ordinary, toxic = _ordinary_dictionary(sample), _marking_words(sample, min_uses, min_lift)
 
     def rows(batches):
         for pdf in batches:

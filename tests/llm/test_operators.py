@@ -228,6 +228,18 @@ def test_classifiers_on_held_out_texts(spark, docs, nothing):
         assert score(nothing, fit(nothing, labels)).count() == 0
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
+    # invented texts: toxic ones hold an invented insult; one of them has many copies with an ending of their own
+    rows = [(i, words(i * 60, 60).replace(" ", " grumblefink " if i % 3 == 0 else " ", 3)) for i in range(300)]
+    rows += [(1000 + i, words(90_000, 60) + f" grumblefink copy{i}") for i in range(60)]
+    rows += [(2000, words(90_000, 60))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = texts.select("doc_id", F.col("text").contains("grumblefink").cast("int").alias("label"))
+    model = fit_toxicity(texts, labels.where("doc_id < 2000"))
+    assert model.toxic.split() == [b"grumblefink"]
+    assert score_toxicity(texts, model).where("doc_id = 2000").first().score < 0.5
+
+
 @pytest.mark.parametrize("job", [jobs.archived_pages, jobs.quality_scores, jobs.toxicity_scores, jobs.document_fingerprints, jobs.benchmark_leaks,
                                  jobs.language_scores, jobs.repeated_passages, jobs.near_duplicates, jobs.source_mixture, jobs.piece_counts])
 def test_jobs_run_on_odd_tables(spark, odd_dir, job):
