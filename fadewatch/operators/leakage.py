@@ -74,9 +74,13 @@ def leakage_audit(registry: DataFrame) -> DataFrame:
     return audit_names(registry)
 
 
-def audit_feature_set(spark, names: Sequence[str], registry: DataFrame) -> DataFrame:
-    """Audit the given feature names; unregistered names are judged by name rules only
-    and are CAUTION otherwise (a correlation screen decides them)."""
+def audit_feature_set(spark, names: Sequence[str], registry: DataFrame, rows: DataFrame | None = None,
+                      label_col: str | None = None) -> DataFrame:
+    """Audit the given feature names; names that neither a rule nor the registry settles are CAUTION.
+
+    With ``rows`` and their label column, those names are also screened by their values: a feature that
+    all but equals the label is BLOCKED.
+    """
     cand = spark.createDataFrame([(x,) for x in names], "feature_name string")
     reg = registry.select(F.lower(F.trim("feature_name")).alias("_n"), "status", "is_future_dependent",
                           "is_target_dependent")
@@ -89,7 +93,18 @@ def audit_feature_set(spark, names: Sequence[str], registry: DataFrame) -> DataF
     joined = cand.join(reg, F.lower(F.trim(cand["feature_name"])) == reg["_n"], "left")
     audited = audit_names(joined.withColumn(
         "status", F.when(F.col("_registered"), F.col("status")).otherwise(F.lit("CAUTION"))))
-    return audited
+    if rows is None:
+        return audited
+    unsettled = [r[0] for r in audited.where("status = 'CAUTION'").select("feature_name").collect()]
+    unsettled = [n for n in unsettled if n in rows.columns]
+    if not unsettled:
+        return audited
+    near_label = feature_label_correlation(rows, unsettled, label_col).where("blocked").select("feature")
+    joined = audited.join(near_label, F.col("feature_name") == F.col("feature"), "left")
+    blocked = F.col("feature").isNotNull()
+    return joined.select(*[
+        F.when(blocked, F.lit({"status": "BLOCKED", "rule": "correlation"}[c])).otherwise(F.col(c)).alias(c)
+        if c in ("status", "rule") else F.col(c) for c in audited.columns])
 
 
 def assert_no_leakage(audit: DataFrame) -> None:

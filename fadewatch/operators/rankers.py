@@ -12,8 +12,25 @@ from pyspark.sql import functions as F
 
 from ..params import RankParams
 
-TRAFFIC_SIGNAL = "log_clicks_lookback"
-DECAY_SIGNAL = "position_momentum_ratio"
+# Columns that can carry each signal, best first, with the value of a missing entry.
+TRAFFIC_SIGNALS = (
+    ("log_clicks_lookback", lambda c: c, 0.0),
+    ("clicks", lambda c: F.log1p(F.greatest(c, F.lit(0.0))), 0.0),
+)
+DECAY_SIGNALS = (
+    ("position_momentum_ratio", lambda c: c, 1.0),
+    ("avg_position_lookback", lambda c: c / 100, 0.5),
+    ("position", lambda c: c / 100, 0.5),
+)
+NO_TRAFFIC, NO_DECAY = 0.0, 0.5
+
+
+def _signal(df: DataFrame, choices, absent: float) -> Column:
+    """The first signal whose column ``df`` has; the constant ``absent`` when it has none."""
+    for name, scale, missing in choices:
+        if name in df.columns:
+            return F.coalesce(scale(F.col(name).cast("double")), F.lit(missing))
+    return F.lit(absent)
 
 
 def _normalised(c: Column, peak: Column) -> Column:
@@ -21,10 +38,10 @@ def _normalised(c: Column, peak: Column) -> Column:
 
 
 def heuristic_score(df: DataFrame, p: RankParams | None = None, name: str = "heuristic_score") -> DataFrame:
-    """Append the rule score; ``df`` must carry the two signal columns."""
+    """Append the rule score, from the best traffic and decay columns that ``df`` has."""
     p = p or RankParams()
-    t = F.coalesce(F.col(TRAFFIC_SIGNAL), F.lit(0.0))
-    d = F.coalesce(F.col(DECAY_SIGNAL), F.lit(1.0))
+    t = _signal(df, TRAFFIC_SIGNALS, NO_TRAFFIC)
+    d = _signal(df, DECAY_SIGNALS, NO_DECAY)
     peaks = df.select(F.max(t).alias("t"), F.max(d).alias("d"))
     max_t = peaks.select("t").scalar()
     max_d = peaks.select("d").scalar()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import metrics as M
 from ..operators.features import FEATURE_NAMES
 from ..operators.leakage import assert_no_leakage, audit_feature_set
-from ..operators.models import FittedModel, fit_model
+from ..operators.models import LABEL, FittedModel, fit_model
 from ..operators.ordering import with_position
 from ..operators.privacy import assert_public_safe, output_privacy_gate
 from ..operators.queue import build_queue
@@ -25,17 +25,19 @@ from .evaluation import population
 KEY = ("client_id", "content_id", "cutoff_date")
 
 
-def leakage_gate(spark: SparkSession, root: str, features=FEATURE_NAMES) -> None:
-    """Fail before any fit when a model feature is blocked by the audit."""
-    assert_no_leakage(audit_feature_set(spark, features, read_table(spark, root, FEATURE_REGISTRY)))
+def leakage_gate(spark: SparkSession, root: str, rows: DataFrame, features=FEATURE_NAMES) -> None:
+    """Fail before any fit when a model feature is blocked by its name, the registry or its values in rows."""
+    registry = read_table(spark, root, FEATURE_REGISTRY)
+    assert_no_leakage(audit_feature_set(spark, features, registry, rows, LABEL))
 
 
 class Regimes:
-    """Train and test sides of both evaluation regimes over one materialised population."""
+    """Train and test sides of both evaluation regimes over one materialised population that passed the gate."""
 
     def __init__(self, spark: SparkSession, root: str, params: RunParams = DEFAULT):
         self.spark, self.root, self.params = spark, root, params
         self.pop = population(spark, root, params)
+        leakage_gate(spark, root, self.pop)
         self.chrono = chronological_split(self.pop, params.split).checkpoint(eager=True)
         self.grouped = client_grouped_split(self.pop, params.split)
 
@@ -55,10 +57,13 @@ def fitted(reg: Regimes, kind: str, evaluation: str = "chronological") -> Fitted
     return fit_model(reg.train(evaluation), FEATURE_NAMES, kind, reg.params.split.seed)
 
 
-def scores_for(reg: Regimes, kind: str, out_col: str) -> DataFrame:
+def scores_for(reg: Regimes, kind: str, out_col: str, save_to: str | None = None) -> DataFrame:
+    """Test-row probabilities in both regimes; save_to keeps the chronological model."""
     frames = []
     for evaluation in ("chronological", "client_grouped"):
         model = fitted(reg, kind, evaluation)
+        if save_to and evaluation == "chronological":
+            model.save(save_to)
         scored = model.score(reg.test(evaluation), out_col)
         frames.append(scored.select(*KEY, F.lit(evaluation).alias("evaluation"), out_col))
     return frames[0].unionByName(frames[1])
@@ -66,11 +71,8 @@ def scores_for(reg: Regimes, kind: str, out_col: str) -> DataFrame:
 
 def model_scores_job(kind: str, out_col: str, save_model: bool = False):
     def job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
-        leakage_gate(spark, root)
         reg = Regimes(spark, root, params)
-        if save_model:
-            fitted(reg, kind).save(work_path(spark, f"models/{kind}"))
-        return scores_for(reg, kind, out_col)
+        return scores_for(reg, kind, out_col, work_path(spark, f"models/{kind}") if save_model else None)
 
     job.__name__ = f"model_scores_{kind}_job"
     job.__doc__ = f"Test-row probabilities of the {kind} model in both regimes."
@@ -90,7 +92,6 @@ def _both_scores(reg: Regimes, evaluation: str) -> DataFrame:
 
 
 def evaluation_two_regimes_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     frames = []
     for evaluation in ("chronological", "client_grouped"):
@@ -117,7 +118,6 @@ def score_calibration_by_decile_job(spark: SparkSession, root: str, params: RunP
     A well calibrated queue has mean_score close to observed_rate in every decile;
     the gap tells readers how far to trust the probability scale itself.
     """
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     scored = fitted(reg, "rf").score(reg.test("chronological"), "rf_score")
     return M.calibration_by_decile(scored.select(*KEY, "rf_score", "is_declining_label"), "rf_score")
@@ -129,7 +129,6 @@ def ranker_precision_by_client_job(spark: SparkSession, root: str, params: RunPa
     Shows whether one client's pages dominate either queue: a client with high
     precision under one ranker and low under the other is where they disagree.
     """
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     frames = []
     for evaluation in ("chronological", "client_grouped"):
@@ -150,7 +149,6 @@ def queue_stability_by_seed_job(spark: SparkSession, root: str, params: RunParam
     so the only difference is the forest's randomness: low overlap at small K means
     the head of the model queue is partly seed noise.
     """
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     test = reg.test("chronological").checkpoint(eager=True)
     reference = params.split.seed
@@ -169,7 +167,6 @@ def queue_stability_by_seed_job(spark: SparkSession, root: str, params: RunParam
 
 
 def ranker_top_k_overlap_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     frames = []
     max_k = max(params.rank.k_values)
@@ -201,7 +198,6 @@ def ranker_top_k_overlap_job(spark: SparkSession, root: str, params: RunParams =
 
 
 def tree_importance_job(spark: SparkSession, root: str, params: RunParams = DEFAULT, kind: str = "rf") -> DataFrame:
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     imp = fitted(reg, kind).importances()
     schema = "feature string, importance double, rank int"
@@ -221,7 +217,6 @@ def permutation_importance_job(spark: SparkSession, root: str, params: RunParams
     equi-join on (variant, position). Positions come from distributed running
     totals, so no variant is ever gathered into one task.
     """
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     model = fitted(reg, "rf")
     val = reg.validation().where(F.col("is_declining_label").isNotNull()) \
@@ -261,8 +256,8 @@ def permutation_importance_job(spark: SparkSession, root: str, params: RunParams
 
 
 def grouped_kfold_evaluation_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
-    leakage_gate(spark, root)
     pop = population(spark, root, params)
+    leakage_gate(spark, root, pop)
     folds = grouped_kfold(pop, params.split).checkpoint(eager=True)
     rows = []
     for f in range(params.split.n_folds):
@@ -286,8 +281,8 @@ def rolling_backtest_job(spark: SparkSession, root: str, params: RunParams = DEF
     """Walk forward: for each cutoff T, fit the forest on all labelled snapshots of earlier
     cutoffs whose future window has closed by T, score T's eligible snapshots, and
     report precision at 50 of forest and rule ranker, and the forest's AP."""
-    leakage_gate(spark, root)
     pop = population(spark, root, params)
+    leakage_gate(spark, root, pop)
     horizon = params.windows.horizon_days
     cutoffs = sorted(r[0] for r in pop.select("cutoff_date").distinct().collect())
     rows = []
@@ -313,7 +308,6 @@ def rolling_backtest_job(spark: SparkSession, root: str, params: RunParams = DEF
 def model_priority_queue_job(spark: SparkSession, root: str, params: RunParams = DEFAULT,
                              out_path: str | None = None) -> DataFrame:
     """Top chronological test snapshots by forest probability, gated and written."""
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     scored = fitted(reg, "rf").score(reg.test("chronological"), "rf_score")
     queue = build_queue(

@@ -15,7 +15,7 @@ from ..params import DEFAULT, RunParams
 from ..session import work_path
 from ..sources.warehouse import DAILY_FACT, DIM_CONTENT, QUERY_90D, read_daily_fact, read_table
 from . import inspection as I
-from .modeling import Regimes, fitted, leakage_gate
+from .modeling import Regimes, fitted
 from .reports import write_priority_queue
 from .snapshots import labels_job
 
@@ -70,7 +70,6 @@ def refresh_ranking_run(spark: SparkSession, root: str, params: RunParams = DEFA
     """Snapshots → labels → leakage gate → two splits → rule and forest scores → evaluation →
     importances → gated queue and manifest. Returns one row per written artifact."""
     out = out_dir or work_path(spark, "refresh_ranking_run")
-    leakage_gate(spark, root)
     reg = Regimes(spark, root, params)
     assert_no_overlap(client_overlap(reg.grouped))
     written = []
