@@ -149,3 +149,20 @@ def feature_label_correlation(pop: DataFrame, features: Sequence[str], label_col
         rows.append(F.struct(F.lit(f).alias("feature"), r.alias("pearson_r")))
     out = sums.select(F.inline(F.array(*rows)))
     return out.withColumn("blocked", F.coalesce(F.abs(F.col("pearson_r")) > CORRELATION_LIMIT, F.lit(False)))
+
+
+def gate_matrix(matrix: DataFrame, features: Sequence[str], registry: DataFrame, label_col: str) -> DataFrame:
+    """Status, deciding rule and Pearson r with the label of every feature column of ``matrix``.
+
+    The first rule that applies decides: blocked terms, identifiers, the registry (strictest of the names that
+    are equal after trimming and lower-casing), correlation with the label. Other columns are CAUTION.
+    """
+    strictness = F.array_position(F.array(*map(F.lit, ("SAFE", "CAUTION", "BLOCKED"))), F.col("status"))
+    registered = leakage_audit(registry).groupBy("normalized_name").agg(F.max_by("status", strictness).alias("_registered"))
+    n = F.lower(F.trim("feature"))
+    audit = feature_label_correlation(matrix, features, label_col).join(registered, n == F.col("normalized_name"), "left")
+    rule = F.when(_contains_any(n, BLOCKED_TERMS), "blocked_term").when(_identifier(n, IDENTIFIER_TERMS), "identifier") \
+        .when(F.col("_registered").isNotNull(), "registry").when(F.col("blocked"), "correlation").otherwise("unregistered")
+    status = F.when(F.col("rule") == "registry", F.col("_registered")).when(F.col("rule") == "unregistered", "CAUTION") \
+        .otherwise("BLOCKED")
+    return audit.withColumn("rule", rule).select("feature", status.alias("status"), "rule", "pearson_r")

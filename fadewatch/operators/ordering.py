@@ -10,6 +10,7 @@ is one total row per partition.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,16 @@ def running_totals(
 
 
 def with_position(df: DataFrame, order: Sequence[Column], position_col: str = "_pos") -> DataFrame:
-    """Append the exact 0-based position of each row in ``order``."""
-    return running_totals(df, order, {}, position_col)
+    """Append the exact 0-based position of each row in ``order``, without leaving the JVM.
 
+    A row's id holds its partition above bit 33 and its place in the partition below; the rows of all
+    partitions before it are added.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    numbered = ordered.withColumn("_row", F.monotonically_increasing_id())
+    partition, place = F.shiftright("_row", 33).cast("int"), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = {r["p"]: r["count"] for r in numbered.groupBy(partition.alias("p")).count().collect()}
+    starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0))
+    start = F.element_at(F.array(*[F.lit(n).cast("long") for n in starts]), partition + 1)
+    return numbered.withColumn(position_col, start + place).drop("_row")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import round_half_up
 from ..params import RankParams
 
 # Columns that can carry each signal, best first, with the value of a missing entry.
@@ -47,3 +48,17 @@ def heuristic_score(df: DataFrame, p: RankParams | None = None, name: str = "heu
     max_d = peaks.select("d").scalar()
     score = F.lit(p.traffic_weight) * _normalised(t, max_t) + F.lit(p.decay_weight) * _normalised(d, max_d)
     return df.withColumn(name, score)
+
+
+def heuristic_score_by_cutoff(feats: DataFrame, p: RankParams | None = None) -> DataFrame:
+    """Append deterioration_risk_score: the rule score with the maxima of each cutoff, to 4 decimals.
+
+    The maxima are one row per cutoff, so that side is broadcast.
+    """
+    p = p or RankParams()
+    t = F.coalesce(F.col("log_clicks_lookback"), F.lit(0.0))
+    d = F.coalesce(F.col("position_momentum_ratio"), F.lit(1.0))
+    peaks = feats.groupBy("cutoff_date").agg(F.max(t).alias("_mt"), F.max(d).alias("_md"))
+    score = F.lit(p.traffic_weight) * _normalised(t, F.col("_mt")) + F.lit(p.decay_weight) * _normalised(d, F.col("_md"))
+    return feats.join(F.broadcast(peaks), "cutoff_date") \
+        .withColumn("deterioration_risk_score", round_half_up(score, 4)).drop("_mt", "_md")

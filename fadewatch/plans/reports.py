@@ -14,6 +14,7 @@ from ..operators.features import FEATURE_NAMES, with_features
 from ..operators.privacy import assert_public_safe, output_privacy_gate
 from ..operators.queue import ALLOWED_ACTIONS, action_for_rank, action_vocabulary_check, evidence_codes, \
     public_page_id
+from ..operators.rankers import heuristic_score_by_cutoff
 from ..operators.splits import chronological_split
 from ..operators.stats import exact_quantiles, unpivot
 from ..params import DEFAULT, RunParams
@@ -100,15 +101,8 @@ def queues_at_all_cutoffs(spark: SparkSession, root: str, params: RunParams = DE
     task keeps only n rows per cutoff before the shuffle.
     """
     feats = with_features(snapshots(spark, root, params), params.windows.lookback_days)
-    t = F.coalesce(F.col("log_clicks_lookback"), F.lit(0.0))
-    d = F.coalesce(F.col("position_momentum_ratio"), F.lit(1.0))
-    peaks = feats.groupBy("cutoff_date").agg(F.max(t).alias("_mt"), F.max(d).alias("_md"))
-    w, wd = params.rank.traffic_weight, params.rank.decay_weight
-    scored = feats.join(F.broadcast(peaks), "cutoff_date").withColumn(
-        "_score", F.lit(w) * F.when(F.col("_mt") > 0, t / F.col("_mt")).otherwise(t)
-        + F.lit(wd) * F.when(F.col("_md") > 0, d / F.col("_md")).otherwise(d))
-    risk = round_half_up(F.col("_score"), 4)
-    ranked = scored.withColumn("deterioration_risk_score", risk).withColumn(
+    scored = heuristic_score_by_cutoff(feats, params.rank)
+    ranked = scored.withColumn(
         "queue_priority_rank", F.row_number().over(Window.partitionBy("cutoff_date").orderBy(
             F.col("deterioration_risk_score").desc(), F.col("content_id").asc(), F.col("client_id").asc()))
         .cast("int")).where(F.col("queue_priority_rank") <= params.rank.queue_size)
