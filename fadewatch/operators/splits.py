@@ -98,6 +98,14 @@ def ordered_clients(pop: DataFrame, seed: int = 42, client_col: str = "client_id
     return with_position(clients, [salted.asc(), F.col(client_col).asc()], "_client_pos")
 
 
+BROADCAST_CLIENTS = 1_000_000  # about 50 MB of ids
+
+
+def _by_client(pop: DataFrame, clients: DataFrame, count: int, client_col: str) -> DataFrame:
+    """Join the client list; while it is small the population stays where it is, however large one client is."""
+    return pop.join(F.broadcast(clients) if count <= BROADCAST_CLIENTS else clients, client_col, "inner")
+
+
 def client_grouped_split(pop: DataFrame, p: SplitParams | None = None, client_col: str = "client_id") -> DataFrame:
     """Every row of the first ceil(ratio·c) clients in salted order is test, the rest train."""
     p = p or SplitParams()
@@ -107,7 +115,7 @@ def client_grouped_split(pop: DataFrame, p: SplitParams | None = None, client_co
         raise SplitError(f"client-grouped split needs at least two clients, found {c}")
     n_test = int(math.ceil(p.grouped_test_ratio * c))
     side = ranked.select(client_col, F.when(F.col("_client_pos") < n_test, "test").otherwise("train").alias("split"))
-    return pop.join(side, client_col, "inner")
+    return _by_client(pop, side, c, client_col)
 
 
 def grouped_kfold(pop: DataFrame, p: SplitParams | None = None, client_col: str = "client_id") -> DataFrame:
@@ -115,7 +123,7 @@ def grouped_kfold(pop: DataFrame, p: SplitParams | None = None, client_col: str
     p = p or SplitParams()
     ranked = ordered_clients(pop, p.seed, client_col)
     folds = ranked.select(client_col, F.pmod(F.col("_client_pos"), F.lit(p.n_folds)).cast("int").alias("fold"))
-    return pop.join(folds, client_col, "inner")
+    return _by_client(pop, folds, ranked.count(), client_col)
 
 
 def client_overlap(split_df: DataFrame, client_col: str = "client_id") -> DataFrame:

@@ -16,7 +16,7 @@ from ..operators.features import FEATURE_NAMES
 from ..operators.rankers import heuristic_score
 from ..operators.stats import exact_quantiles, stability_index, unpivot
 from ..params import DEFAULT, RunParams
-from .snapshots import eligible_population, labelled_features
+from .snapshots import LABELLED_FEATURES_SQL, eligible_population, labelled_features
 
 KEY = ("client_id", "content_id", "cutoff_date")
 REGIMES = ("chronological", "client_grouped")
@@ -253,3 +253,26 @@ GROUPED_KFOLD_SQL = f"""
 SELECT e.client_id, e.content_id, e.cutoff_date, CAST((o.r - 1) % 5 AS INTEGER) AS fold
 FROM ({_eligible_sql()}) e JOIN ({CLIENT_ORDER_SQL}) o USING (client_id)
 """
+
+TRAIN_ROWS_SQL = f"""
+SELECT l.* FROM ({LABELLED_FEATURES_SQL}) l JOIN ({CHRONOLOGICAL_SPLIT_SQL}) s USING (client_id, content_id, cutoff_date)
+WHERE split = 'train'"""
+
+CLASS_WEIGHTS_SQL = f"""
+SELECT is_declining_label AS label, count(*) AS rows, sum(count(*)) OVER () / (2.0 * count(*)) AS weight
+FROM ({TRAIN_ROWS_SQL}) GROUP BY 1
+"""
+
+POPULATION_FACTS_SQL = f"""
+SELECT evaluation, count(*) AS n, sum(is_declining_label) AS positives, round(avg(is_declining_label), 4) AS base_rate
+FROM (SELECT 'chronological' AS evaluation, * FROM ({CHRONOLOGICAL_SPLIT_SQL}) WHERE split = 'test'
+      UNION ALL BY NAME SELECT 'client_grouped' AS evaluation, * FROM ({CLIENT_GROUPED_SPLIT_SQL}) WHERE split = 'test')
+JOIN ({LABELLED_FEATURES_SQL}) USING (client_id, content_id, cutoff_date) GROUP BY 1
+"""
+
+FEATURE_CORRELATION_SQL = f"""
+WITH r AS (SELECT feature, CASE WHEN min(v) < max(v) THEN corr(v, is_declining_label) END AS pearson_r
+           FROM (UNPIVOT (SELECT * FROM ({LABELLED_FEATURES_SQL}) WHERE is_eligible) ON {", ".join(FEATURE_NAMES)}
+                 INTO NAME feature VALUE v) GROUP BY 1)
+SELECT *, coalesce(abs(pearson_r) > 0.95, false) AS blocked FROM r
+"""

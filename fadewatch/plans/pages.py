@@ -20,8 +20,9 @@ from ..operators.rankers import heuristic_score
 from ..operators.windows import SNAPSHOT_KEY, assign_cutoffs
 from ..params import DEFAULT, CutoffGrid, RunParams
 from ..sources.warehouse import DIM_CONTENT, QUERY_90D, read_daily_fact, read_table
-from .inspection import QUERY_CURRENT_WINDOW_SQL
-from .snapshots import CURRENT_VIEW_CTE, LABEL_EXPRESSIONS_SQL, LABELLED_FEATURES_SQL, WINDOW_SNAPSHOTS_SQL, snapshots
+from .inspection import PAGE_QUERY_SUMMARY_SQL, QUERY_CURRENT_WINDOW_SQL
+from .snapshots import CURRENT_VIEW_CTE, LABEL_EXPRESSIONS_SQL, LABELLED_FEATURES_SQL, PRIORITY_QUEUE_SQL, \
+    WINDOW_SNAPSHOTS_SQL, snapshots
 
 PAGE = ("client_hash_id", "content_hash_id")
 FACTS_START, FACTS_END = dt.date(2025, 1, 27), dt.date(2026, 6, 30)
@@ -324,3 +325,18 @@ SELECT *, click_change - peer_change AS excess_change,
             ELSE 'STABLE' END AS outcome
 FROM x
 """
+
+LABEL_RATE_BY_TYPE_SQL = f"""
+SELECT coalesce(replace(lower(trim(content_type)), '-', '_'), 'unknown') AS content_type, count(*) AS snapshots,
+       count(*) FILTER (WHERE is_eligible) AS eligible, count(*) FILTER (WHERE is_declining_label = 1) AS positives,
+       count(*) FILTER (WHERE is_declining_label = 0) AS negatives, round(positives / greatest(eligible, 1), 4) AS positive_rate
+FROM ({LABELLED_FEATURES_SQL}) l LEFT JOIN ({CURRENT_PAGES_SQL}) d ON d.content_hash_id = l.content_id GROUP BY 1
+"""
+
+ENRICHED_QUEUE_SQL = f"""
+SELECT q.*, replace(lower(trim(content_type)), '-', '_') AS content_type_norm, word_count, content_created_date, is_deleted,
+       is_active, distinct_queries, click_change
+FROM ({PRIORITY_QUEUE_SQL}) q LEFT JOIN ({CURRENT_PAGES_SQL}) d ON d.content_hash_id = source_content_id
+LEFT JOIN dim_client_accounts a ON a.client_hash_id = source_client_id
+LEFT JOIN ({PAGE_QUERY_SUMMARY_SQL}) s ON s.client_hash_id = source_client_id AND s.content_hash_id = source_content_id
+"""

@@ -21,7 +21,7 @@ from ..params import DEFAULT, RunParams
 from ..session import work_path
 from ..sources.warehouse import DIM_CLIENT, DIM_CONTENT, QUERY_90D, read_daily_fact, read_table
 from .evaluation import population
-from .snapshots import labels_job, priority_queue_job, reason_codes_job, snapshots
+from .snapshots import PRIORITY_QUEUE_SQL, REASON_CODES_SQL, labels_job, priority_queue_job, reason_codes_job, snapshots
 
 PRIVATE_QUEUE_COLUMNS = ("source_client_id", "source_content_id")
 
@@ -163,12 +163,13 @@ def label_rate_by_content_type_job(spark: SparkSession, root: str, params: RunPa
 
 
 def reason_code_counts_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
-    codes = reason_codes_job(spark, root, params)
-    per_cutoff = codes.groupBy("cutoff_date").agg(F.count(F.lit(1)).alias("_all"))
-    exploded = codes.select("cutoff_date", F.explode(F.split("evidence_codes", ";")).alias("code"))
-    counts = exploded.groupBy("cutoff_date", "code").agg(F.count(F.lit(1)).alias("snapshots"))
-    # One row per cutoff of the grid: a bounded broadcast side.
-    return counts.join(F.broadcast(per_cutoff), "cutoff_date").select(
+    """How often each evidence code fires per cutoff. An empty code counts all snapshots in the same pass."""
+    codes = F.concat(F.array(F.lit("")), F.split("evidence_codes", ";"))
+    counts = reason_codes_job(spark, root, params).select("cutoff_date", F.explode(codes).alias("code")) \
+        .groupBy("cutoff_date", "code").agg(F.count(F.lit(1)).alias("snapshots"))
+    # A cutoff has one row per code here.
+    total = F.max(F.when(F.col("code") == "", F.col("snapshots"))).over(Window.partitionBy("cutoff_date"))
+    return counts.withColumn("_all", total).where("code != ''").select(
         "cutoff_date", "code", "snapshots", (F.col("snapshots") / F.col("_all")).alias("share"))
 
 
@@ -282,3 +283,15 @@ SELECT client_id, count(*) AS snapshots, count(*) FILTER (WHERE is_eligible) AS
            AS positive_rate
 FROM ({_labels_sql()}) GROUP BY client_id
 """
+
+REASON_CODE_COUNTS_SQL = f"""
+WITH r AS ({REASON_CODES_SQL}), n AS (SELECT cutoff_date, count(*) AS n FROM r GROUP BY 1)
+SELECT cutoff_date, code, count(*) AS snapshots, count(*) / any_value(n) AS share
+FROM (SELECT cutoff_date, unnest(string_split(evidence_codes, ';')) AS code FROM r) JOIN n USING (cutoff_date) GROUP BY 1, 2
+"""
+
+ACTION_VOCABULARY_SQL = f"""
+SELECT recommended_action, count(*) AS rows,
+       recommended_action IN ('REVIEW', 'REFRESH_REVIEW', 'MONITOR', 'INVESTIGATE', 'RECOVERY_REVIEW') AS allowed
+FROM ({PRIORITY_QUEUE_SQL}) GROUP BY 1
+"""

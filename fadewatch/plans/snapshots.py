@@ -17,6 +17,7 @@ from ..operators.queue import build_queue, evidence_codes
 from ..operators.rankers import heuristic_score
 from ..operators.windows import SNAPSHOT_KEY, window_snapshots
 from ..params import DEFAULT, CutoffGrid, RunParams
+from ..session import ensure_checkpoint_dir
 from ..sources.warehouse import read_daily_fact
 
 
@@ -70,8 +71,11 @@ def reason_codes_job(spark: SparkSession, root: str, params: RunParams = DEFAULT
 
 def rule_queue_at(spark: SparkSession, root: str, cutoff: dt.date, params: RunParams = DEFAULT) -> DataFrame:
     """Refresh queue at one cutoff: all snapshots there, ranked by the rule score."""
+    ensure_checkpoint_dir(spark)
     snap = snapshots(spark, root, params, CutoffGrid.single(cutoff))
-    scored = heuristic_score(feat.with_features(snap, params.windows.lookback_days), params.rank)
+    # The maxima and the scores both read the features, so they are kept: one scan of the facts.
+    feats = feat.with_features(snap, params.windows.lookback_days).checkpoint(eager=True)
+    scored = heuristic_score(feats, params.rank)
     return build_queue(
         scored,
         "heuristic_score",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fadewatch.operators import metrics as M
 from fadewatch.operators.models import ModelError, fit_model, training_medians
 from fadewatch.operators.stats import exact_quantiles, stability_index
+from fadewatch.plans import evaluation, modeling
 
 FEATURES = ("signal", "weak", "noise")
 SCHEMA = "client_id string, content_id string, cutoff_date date, signal double, weak double, noise double, " \
@@ -106,3 +107,22 @@ def test_stability_index_matches_numpy(spark):
         assert got[f]["psi"] == pytest.approx(psi, rel=1e-9)
         assert (got[f]["reference_rows"], got[f]["current_rows"]) == (len(ref), len(cur))
     assert got["a"]["level"] == "shift"
+
+
+def test_comparison_of_both_regimes_agrees_with_the_rule_reports(spark, small_dir):
+    rows = {(r.evaluation, r.k): r for r in modeling.evaluation_two_regimes_job(spark, small_dir).collect()}
+    rule = evaluation.ranker_metrics_job(spark, small_dir).collect()
+    curves = {r.evaluation: r for r in evaluation.ranker_curves_job(spark, small_dir).collect()}
+    assert set(rows) == {(r.evaluation, r.k) for r in rule}
+    for r in rule:
+        both = rows[r.evaluation, r.k]
+        assert (both.baseline_precision, both.baseline_recall) == (r.precision_at_k, r.recall_at_k)
+        assert both.baseline_average_precision == curves[r.evaluation].average_precision
+        assert both.lift == pytest.approx(both.model_precision / both.baseline_precision, abs=0.0051)
+
+
+def test_shuffling_a_constant_feature_has_no_importance(spark, small_dir):
+    rows = {r.feature: r for r in modeling.permutation_importance_job(spark, small_dir, repeats=2).collect()}
+    assert len(rows) == 10 and sorted(r["rank"] for r in rows.values()) == list(range(1, 11))
+    # Every eligible page of these tables has a position.
+    assert rows["position_available"].importance_mean == pytest.approx(0, abs=1e-12)
