@@ -5,12 +5,16 @@ each of ``sketches`` hash functions the two labelled shingles with the smallest
 order in which they stand in the text. Equal sketches are likely between texts that agree in content
 and order, and unlikely between texts that only share a passage.
 
-Equal texts are one node. In every group of texts with an equal sketch, each is compared with the
-group's smallest node, not with all others, so a group of any size costs one comparison a member. To
-keep copies apart from texts that share just a common passage, groups are also formed by two and three
-consecutive sketches. Candidates are verified by banded alignment: similarity is the number of
-shingles in the longest common subsequence, divided by the number of shingles in either text. Verified
-links make classes by connected components.
+Equal texts are one node. In every group of texts with an equal sketch, each is first compared with the
+group's smallest node; groups of two and three consecutive sketches add pairs that share more than a
+common passage. Candidates are verified by banded alignment: similarity is the number of shingles in the
+longest common subsequence, divided by the number of shingles in either text. Verified links make classes
+by connected components.
+
+Members of a group may be similar to each other but not to that node. While a group spans several classes,
+another member is compared with those of the other classes, as long as that at least halves the pairs that
+are left. Then all pairs across classes are compared, except those whose shingle counts rule out the
+threshold. So two texts with an equal sketch and a similarity of at least the threshold share a class.
 
 At a similarity of 0.8 a pair misses all 16 sketches with a probability below 1e-6.
 
@@ -31,6 +35,7 @@ from fadewatch.llm.tables import join_groups, map_batches, stored
 from fadewatch.llm.words import mix, split_words, text_of_windows, text_slices, window_hashes
 
 SHINGLE, THRESHOLD, SKETCHES, DEPTH = 5, 0.8, 16, 3
+BINS, BLOCK, TASK_ROWS = 256, 512, 50_000
 
 
 def _labelled(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -127,30 +132,144 @@ def _verify(size: int, threshold: float):
     return change
 
 
-def _candidates(nodes: DataFrame, count: int, depth: int) -> DataFrame:
-    """Distinct pairs of a node with the smallest node of a group that it is in."""
+def _in_groups(nodes: DataFrame, count: int, depth: int) -> DataFrame:
+    """(key, node) for every group of up to depth consecutive sketches that a node is in."""
     runs = [
         F.struct(F.xxhash64(F.lit(k), *(F.col("sketches")[(k + d) % count] for d in range(run + 1))).alias("key"))
         for k in range(count)
         for run in range(depth)
     ]
-    keys = nodes.where("sketches is not null").select("node", F.explode(F.array(*runs)).alias("group")).select("node", "group.key")
-    groups = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    return join_groups(keys, groups, "key").where("node > b").select(F.col("node").alias("a"), "b").distinct()
+    return nodes.where("sketches is not null").select("node", F.explode(F.array(*runs)).alias("group")).select("group.key", "node")
 
 
-def near_copy_links(docs: DataFrame, members: DataFrame, size: int, threshold: float, count: int, depth: int) -> DataFrame:
-    """Verified links (a, b, similarity) between nodes; members has doc_id, copy, node and sketches."""
-    nodes = members.where("doc_id = node").dropDuplicates(["node"])
-    pairs = stored(_candidates(nodes, count, depth), "candidates")
-    ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = ends.join(nodes.select("node", "copy"), "node")
+def _with_smallest(keys: DataFrame) -> DataFrame:
+    """(key, node, b) for the other members of each group; b is its smallest node."""
+    groups = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").drop("last")
+    return join_groups(keys, groups, "key").where("node > b")
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, text) of the wanted nodes."""
+    wanted = wanted.distinct().join(nodes.select("node", "copy"), "node")
     texts = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("own"))
     texts = texts.join(wanted, (F.col("doc_id") == F.col("node")) & (F.col("own") == F.col("copy")))
-    texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    return texts.select("node", "text").dropDuplicates(["node"])
+
+
+def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Those of the pairs (a, b) that are similar, with their similarity."""
+    pairs = stored(pairs.distinct(), "candidates")
+    ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node")))
+    texts = stored(_texts_of(docs, nodes, ends), "candidate-texts")
     left = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = left.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return map_batches(both, _verify(size, threshold), "a long, b long, similarity double").where("similarity > 0")
+    similar = map_batches(both, _verify(size, threshold), "a long, b long, similarity double").where("similarity > 0")
+    return stored(similar, "verified")
+
+
+def _profile_rows(size: int):
+    """Per text its number of shingles, and how many fall into each of BINS bins, 255 at most."""
+
+    def change(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lengths, profiles = [], []
+        for _, data, offsets in text_slices(batch["text"]):
+            words = split_words(data, offsets, lower=True, letters_only=True)
+            for a, b in zip(words.first, words.first[1:]):
+                bins = np.bincount((mix(window_hashes(words.hashes[a:b], size)) % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+                lengths.append(int(bins.sum()))
+                profiles.append(np.minimum(bins, 255).astype(np.uint8).tobytes())
+        return pa.RecordBatch.from_arrays(
+            [batch["node"], pa.array(lengths, pa.int64()), pa.array(profiles, pa.binary())], ["node", "length", "profile"]
+        )
+
+    return change
+
+
+def _possible(first: np.ndarray, second: np.ndarray, lengths: np.ndarray, profiles: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs can reach the threshold: no more shingles are common than their bins have in common."""
+    found = np.zeros(len(first), bool)
+    above = lengths - profiles.sum(1, dtype=np.int64)  # shingles that full bins do not show
+    for at in range(0, len(first), 1 << 15):
+        a, b = first[at : at + (1 << 15)], second[at : at + (1 << 15)]
+        common = np.minimum(profiles[a], profiles[b]).sum(1, dtype=np.int64) + np.minimum(above[a], above[b])
+        found[at : at + (1 << 15)] = common >= (threshold - 1e-9) * (lengths[a] + lengths[b] - common)
+    return found
+
+
+def _pairs_across(threshold: float):
+    """Pairs of different classes in each block (key, i, j) that can reach the threshold."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        key, i, j, own, node, group, lengths = (
+            rows[c].to_numpy() for c in ("key", "i", "j", "own", "node", "class", "length")
+        )
+        profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint8).reshape(-1, BINS)
+        order = np.lexsort((j, i, key))
+        changes = np.any([np.diff(c[order]) != 0 for c in (key, i, j)], axis=0)
+        found = [np.empty((2, 0), np.int64)]
+        for at in np.split(order, np.flatnonzero(changes) + 1):
+            fits = np.minimum.outer(lengths[at], lengths[at]) >= (threshold - 1e-9) * np.maximum.outer(lengths[at], lengths[at])
+            fits &= (group[at][:, None] != group[at]) & (node[at][:, None] > node[at])
+            if i[at[0]] != j[at[0]]:
+                fits &= own[at][:, None] != own[at]
+            a, b = (at[side] for side in np.nonzero(fits))
+            kept = _possible(a, b, lengths, profiles, threshold)
+            found.append(np.stack([node[a[kept]], node[b[kept]]]))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _across_classes(docs: DataFrame, nodes: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
+    """All pairs (a, b) of one group and different classes that can be similar; members has key, node and class.
+
+    A large group is dealt to parts of about BLOCK members, and each block compares two of them.
+    """
+    profiles = map_batches(_texts_of(docs, nodes, members.select("node")), _profile_rows(size), "node long, length long, profile binary")
+    parts = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    dealt = join_groups(members, parts, "key").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = stored(dealt.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "class"), "blocks")
+    tasks = dealt.count() // TASK_ROWS + 1
+    placed = dealt.join(stored(profiles, "profiles"), "node").withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)))
+    return placed.groupBy("task").applyInArrow(_pairs_across(threshold), "a long, b long")
+
+
+def near_copy_links(
+    docs: DataFrame, members: DataFrame, size: int, threshold: float, count: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """Verified links (a, b, similarity) between nodes, and the class (node, component) of each linked node.
+
+    members has doc_id, copy, node and sketches.
+    """
+    nodes = members.where("doc_id = node").dropDuplicates(["node"])
+    links = _verified(docs, nodes, _with_smallest(_in_groups(nodes, count, depth)).select(F.col("node").alias("a"), "b"), size, threshold)
+    waiting = _with_smallest(_in_groups(nodes, count, 1)).select("key", "node")
+    before = None
+    while True:
+        classes = components(links)
+        placed = waiting.join(classes, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class"))
+        pivot = F.min_by(F.struct("node", "class"), F.xxhash64("node", "key")).alias("pivot")
+        groups = placed.groupBy("key").agg(pivot, F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        split = stored(join_groups(placed, groups.select("key", "pivot"), "key"), "split-groups")
+        shares = split.groupBy("key", "class").agg(F.count("*").cast("double").alias("n"))
+        sizes = shares.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        rows, across = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
+        if not rows:
+            return links, classes
+        if across <= 4 * rows or before and across > before / 2:
+            pairs = _across_classes(docs, nodes, split.select("key", "node", "class"), size, threshold)
+            last = _verified(docs, nodes, pairs, size, threshold)
+            if last.isEmpty():
+                return links, classes
+            links = links.unionAll(last)
+            return links, components(links)
+        before = across
+        others = split.where("class != pivot.class")
+        pairs = others.select(F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b"))
+        links = links.unionAll(_verified(docs, nodes, pairs, size, threshold))
+        waiting = split.where("node != pivot.node").select("key", "node")
 
 
 def near_copies(
@@ -165,9 +284,9 @@ def near_copies(
     sketched = stored(map_batches(keyed, _sketch_rows(size, sketches), schema), "sketches")
     smallest = stored(sketched.groupBy("copy").agg(F.min("doc_id").alias("node")), "texts")
     members = stored(sketched.join(smallest, "copy"), "members")
-    links = stored(near_copy_links(docs, members, size, threshold, sketches, depth), "verified")
+    links, classes = near_copy_links(docs, members, size, threshold, sketches, depth)
     ends = links.select(F.col("a").alias("node")).unionAll(links.select(F.col("b").alias("node")))
-    classes = components(links).join(ends.groupBy("node").agg(F.count("*").alias("n_links")), "node")
+    classes = classes.join(ends.groupBy("node").agg(F.count("*").alias("n_links")), "node")
     return (
         members.select("doc_id", "node")
         .join(classes, "node", "left")

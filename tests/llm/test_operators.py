@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fadewatch.llm import jobs, language_model, web_archives
+from fadewatch.llm import near_copies as near_copies_module
 from fadewatch.llm.graph import components
 from fadewatch.llm.leaks import contained_items
 from fadewatch.llm.merkle import edited_fingerprints
@@ -102,6 +103,20 @@ def test_near_copies_share_a_class(docs, nothing):
     assert near_copies(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_copies_module.BLOCK, 8])
+def test_near_copies_share_a_class_behind_smaller_edited_ones(spark, monkeypatch, block):
+    # invented texts: copies 1 to 20 have seven changed words each, too many to be near any other copy; the rest have one
+    monkeypatch.setattr(near_copies_module, "BLOCK", block)
+    rows = []
+    for i in range(1, 61):
+        text = words(0, 200).split()
+        for k in range(7 if i <= 20 else 1):
+            text[(i * 3 + k * 28) % 190 + 5] = f"changed{i}x{k}"
+        rows.append((i, " ".join(text)))
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: min(i, 21) for i in range(1, 61)}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
