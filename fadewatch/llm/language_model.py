@@ -1,14 +1,15 @@
-"""Interpolated modified Kneser-Ney bigram model, counted by Spark and memory-mapped by its workers.
+"""Interpolated modified Kneser-Ney model of word sequences, counted by Spark and memory-mapped by its workers.
 
-Tokens are the words of a text (A-Z in lower case) and one end of text, which is also the context of the
-first word. Tasks count their word pairs in sorted blocks, one per range of pair hashes; a second step
-merges each range, writes its sorted hashes and counts, and passes on what the pairs say about single
-words, which is merged the same way. A range holds about ``range_bytes`` of text however large the corpus
-is, and hashed pairs spread evenly, so frequent words make no large task.
+Tokens are the words of a text (A-Z in lower case) and one end of text, which also stands before the
+first word. Tasks count sequences of ``order`` tokens in sorted blocks, one per range of their hashes; a
+second step merges each range, writes its sorted hashes and counts, and passes on what they say about
+sequences one token shorter, which are merged the same way, down to single words. A range holds about
+``range_bytes`` of text however large the corpus is, and hashed sequences spread evenly, so frequent words
+make no large task.
 
 The files lie in a folder that the driver and all executors see under one path. Files are replaced
 as a whole, so a task that runs twice leaves them as they were. To score texts, workers map the files
-and look up each distinct pair of a slice once, in ascending order.
+and look up each distinct sequence of a slice once, in ascending order.
 
 Word hashes have 48 bits: an unknown word passes for a known one with probability V / 2**48.
 
@@ -34,26 +35,31 @@ from fadewatch.llm.tables import map_batches
 from fadewatch.llm.words import mix, split_words, text_slices
 from fadewatch.session import work_path
 
-RANGE_BYTES, BLOCK_PAIRS = 16 << 20, 2_000_000
+ORDER, RANGE_BYTES, BLOCK_TOKENS = 3, 16 << 20, 2_000_000
 END = np.uint64(1)
-FIELDS = ("count", "before", "once", "twice", "often")  # occurrences; distinct words before; words after, by count
+AFTER = ("total", "once", "twice", "often")  # what follows: sum of counts, and how many have a count of 1, 2 and more
+FIELDS = ("uses", "before", *AFTER)  # occurrences; distinct tokens before
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of consecutive texts, the token before each, and where each text starts."""
+def _tokens(data: np.ndarray, offsets: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of consecutive texts, the order - 1 tokens before each (a row each, nearest last), and where texts start."""
     words = split_words(data, offsets, lower=True)
     texts = len(offsets) - 1
     tokens = np.full(len(words.hashes) + texts, END)
     place = np.arange(len(words.hashes)) + np.repeat(np.arange(texts), np.diff(words.first))
     tokens[place] = np.maximum(words.hashes >> np.uint64(16), END + np.uint64(1))
-    before = np.roll(tokens, 1)
-    if texts:
-        before[0] = END
-    return tokens, before, words.first[:-1] + np.arange(texts)
+    first = words.first[:-1] + np.arange(texts)
+    within = np.arange(len(tokens)) - np.repeat(first, np.diff(np.append(first, len(tokens))))
+    before = [np.where(within >= back, np.roll(tokens, back), END) for back in range(order - 1, 0, -1)]
+    return tokens, np.array(before, np.uint64).reshape(order - 1, len(tokens)), first
 
 
-def _pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+def _hashes(sequences: np.ndarray) -> np.ndarray:
+    """Hash of each column."""
+    out = np.zeros(sequences.shape[1], np.uint64)
+    for row in sequences:
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + row)
+    return out
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -68,10 +74,6 @@ def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _join(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(p.as_py() for p in packed), "<u4")
-
-
 def _ranges(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """The non-empty ranges of sorted 64-bit hashes by their first bits."""
     if bits == 0:
@@ -83,35 +85,42 @@ def _ranges(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
             yield k, slice(a, b)
 
 
-def _count_pairs(bits: int):
-    def blocks(before: list[np.ndarray], tokens: list[np.ndarray]) -> pa.RecordBatch:
-        u, v = np.concatenate(before), np.concatenate(tokens)
-        hashes = _pair_hashes(u, v)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        counts = np.diff(np.append(first, len(hashes))).astype("<u4")
-        hashes, u, v, rows = hashes[first], u[order[first]], v[order[first]], []
-        for k, own in _ranges(hashes, bits):
-            by_word = np.argsort(u[own])  # equal words side by side take little room in the shuffle
-            rows.append((k, _pack(u[own][by_word]), _pack(v[own][by_word]), counts[own][by_word].tobytes()))
-        columns = zip(*rows, strict=True)
-        kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "u", "v", "n"])
+def _rows(sequences: np.ndarray, fields: list[np.ndarray], names: tuple[str, ...], bits: int) -> pa.Table:
+    """One row per range of hashes, with its sequences and their fields."""
+    order = np.argsort(hashes := _hashes(sequences))
+    rows = []
+    for k, own in _ranges(hashes[order], bits):
+        at = order[own]
+        at = at[np.lexsort(sequences[::-1, at])]  # equal words side by side take little room in the shuffle
+        rows.append((k, _pack(sequences[:, at].ravel()), *(f[at].astype("<u8").tobytes() for f in fields)))
+    columns = list(zip(*rows, strict=True)) or [()] * (2 + len(names))
+    kinds = [pa.int32()] + [pa.binary()] * (1 + len(names))
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "words", *names])
+
+
+def _schema(names: tuple[str, ...]) -> str:
+    return "part int, words binary, " + ", ".join(f"{name} binary" for name in names)
 
+
+def _count(order: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, tokens, held = [], [], 0
+        held, total = [], 0
+
+        def counted() -> list[pa.RecordBatch]:
+            sequences = np.concatenate(held, axis=1)
+            distinct, uses = _merge(sequences, [np.ones(sequences.shape[1], np.int64)])[1:]
+            return _rows(distinct, uses, ("uses",), bits).to_batches()
+
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
-                v, u, _ = _tokens(data, offsets)
-                before.append(u)
-                tokens.append(v)
-                held += len(v)
-                if held >= BLOCK_PAIRS:
-                    yield blocks(before, tokens)
-                    before, tokens, held = [], [], 0
-        if held:
-            yield blocks(before, tokens)
+                tokens, before, _ = _tokens(data, offsets, order)
+                held.append(np.vstack([before, tokens]))
+                total += len(tokens)
+                if total >= BLOCK_TOKENS:
+                    yield from counted()
+                    held, total = [], 0
+        if total:
+            yield from counted()
 
     return run
 
@@ -131,52 +140,36 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]
 
 
-def _merge(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in ascending order with the sums of their values."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], *(np.add.reduceat(v[order], first, dtype=np.int64) if len(first) else v for v in values)
+def _merge(sequences: np.ndarray, fields: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ascending hashes of the distinct sequences, the sequences, and the sums of their fields."""
+    order = np.argsort(hashes := _hashes(sequences))
+    hashes = hashes[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    sums = [np.add.reduceat(f[order], first, dtype=np.int64) if len(first) else f for f in fields]
+    return hashes[first], sequences[:, order[first]], sums
 
 
-def _merge_pairs(folder: str, bits: int):
-    def run(blocks: pa.Table) -> pa.Table:
-        u, v = _unpack(blocks["u"]), _unpack(blocks["v"])
-        hashes = _pair_hashes(u, v)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        counts = np.add.reduceat(_join(blocks["n"])[order], first, dtype=np.int64)
-        hashes, u, v = hashes[first], u[order[first]], v[order[first]]
-        kept = counts.astype(np.min_scalar_type(counts.max()))
-        _save(folder, f"pairs-{blocks['part'][0].as_py()}", hash=hashes, count=kept, ends=_counts_of_counts(counts))
-        none, one = np.zeros(len(u), np.int64), np.ones(len(u), np.int64)
-        words, *fields = _merge(
-            np.concatenate([v, u]),
-            np.concatenate([counts, none]),
-            np.concatenate([one, none]),
-            *(np.concatenate([none, after]) for after in (counts == 1, counts == 2, counts > 2)),
-        )
-        order = np.argsort(spread := mix(words))
-        rows = []
-        for k, own in _ranges(spread[order], bits):
-            at = order[own]
-            rows.append((k, _pack(words[at]), *(f[at].astype("<u8").tobytes() for f in fields)))
-        columns = list(zip(*rows, strict=True))
-        kinds = [pa.int32()] + [pa.binary()] * (1 + len(FIELDS))
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "word", *FIELDS])
-
-    return run
+def _merge_blocks(folder: str, length: int, order: int, bits: int):
+    """Save a range of the sequences of one length, and pass on what they say about shorter ones."""
+    names = ("uses",) if length == order else FIELDS
 
-
-def _merge_words(folder: str):
     def run(blocks: pa.Table) -> pa.Table:
-        fields = [np.frombuffer(b"".join(p.as_py() for p in blocks[f]), "<u8") for f in FIELDS]
-        spread, *fields = _merge(mix(_unpack(blocks["word"])), *fields)
-        part = blocks["part"][0].as_py()
-        packed = {f: v.astype(np.min_scalar_type(v.max())) for f, v in zip(FIELDS, fields, strict=True)}
-        _save(folder, f"words-{part}", hash=spread, ends=_counts_of_counts(fields[1]), **packed)
-        return pa.table({"tokens": [int(fields[0].sum())], "words": [len(spread)], "pairs": [int(fields[1].sum())]})
+        sequences = np.concatenate([_unpack(blocks["words"].slice(i, 1)).reshape(length, -1) for i in range(len(blocks))], axis=1)
+        fields = [np.frombuffer(b"".join(p.as_py() for p in blocks[f]), "<u8") for f in names]
+        hashes, sequences, fields = _merge(sequences, fields)
+        kept = dict(zip(names, fields, strict=True))
+        uses, counts = kept["uses"], kept["uses" if length == order else "before"]
+        packed = {f: v.astype(np.min_scalar_type(v.max())) for f, v in kept.items() if f != "uses" or length in (1, order)}
+        _save(folder, f"{length}-{blocks['part'][0].as_py()}", hash=hashes, ends=_counts_of_counts(counts), **packed)
+        if length == 1:
+            return pa.table({"tokens": [int(uses.sum())], "words": [len(hashes)], "pairs": [int(counts.sum())]})
+        seen = counts > 0  # others only stand before a first word
+        sequences, uses, counts = sequences[:, seen], uses[seen], counts[seen]
+        none, one = np.zeros(len(counts), np.int64), np.ones(len(counts), np.int64)
+        ends, starts = [uses, one, *[none] * 4], [none, none, counts, counts == 1, counts == 2, counts > 2]
+        both = [np.concatenate(pair).astype(np.int64) for pair in zip(ends, starts, strict=True)]
+        _, shorter, sums = _merge(np.concatenate([sequences[1:], sequences[:-1]], axis=1), both)
+        return _rows(shorter, sums, FIELDS, bits)
 
     return run
 
@@ -197,23 +190,28 @@ def _discounts(ends: np.ndarray) -> list[float]:
     return [0.0, *(min(max(d, 0.05 * k), 0.95 * k) for k, d in enumerate(raw, 1))]
 
 
-def train(docs: DataFrame, folder: str | None = None, range_bytes: int = RANGE_BYTES) -> str:
-    """Count docs.text and return the folder that holds the model; folder must be new and seen by all executors."""
+def train(docs: DataFrame, folder: str | None = None, range_bytes: int = RANGE_BYTES, order: int = ORDER) -> str:
+    """Count docs.text and return the folder that holds the model; folder must be new and seen by all executors.
+
+    A token's probability depends on the order - 1 tokens before it; order is at least 2.
+    """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     folder = folder or _shared_folder(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(max(0, size - 1) // range_bytes).bit_length()
-    pairs = docs.select("text").mapInArrow(_count_pairs(bits), "part int, u binary, v binary, n binary")
-    words = pairs.groupBy("part").applyInArrow(
-        _merge_pairs(folder, bits), "part int, word binary, " + ", ".join(f"{f} binary" for f in FIELDS)
-    )
-    merged = words.groupBy("part").applyInArrow(_merge_words(folder), "tokens long, words long, pairs long")
+    merged = docs.select("text").mapInArrow(_count(order, bits), _schema(("uses",)))
+    for length in range(order, 0, -1):
+        schema = _schema(FIELDS) if length > 1 else "tokens long, words long, pairs long"
+        merged = merged.groupBy("part").applyInArrow(_merge_blocks(folder, length, order, bits), schema)
     totals = merged.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "words", "pairs"))).first().asDict()
     os.makedirs(folder, exist_ok=True)
-    ends = {
-        kind: sum((np.load(f"{folder}/{f}") for f in os.listdir(folder) if f.startswith(kind) and f.endswith("-ends.npy")), np.zeros(4))
-        for kind in ("pairs", "words")
-    }
-    facts = totals | {"bits": bits} | {f"{kind}_discounts": _discounts(found) for kind, found in ends.items()}
+    files = os.listdir(folder)
+    ends = [
+        sum((np.load(f"{folder}/{f}") for f in files if f.startswith(f"{length}-") and f.endswith("-ends.npy")), np.zeros(4))
+        for length in range(1, order + 1)
+    ]
+    facts = totals | {"bits": bits, "order": order, "discounts": [_discounts(found) for found in ends]}
     with open(f"{folder}/model.json", "w") as file:
         json.dump(facts, file)
     return folder
@@ -232,11 +230,12 @@ class Model:
         with open(f"{folder}/model.json") as file:
             self.facts = json.load(file)
         self.folder, self.bits = folder, self.facts["bits"]
-        self.pair_cut, self.word_cut = (np.array(self.facts[f"{k}_discounts"]) for k in ("pairs", "words"))
+        self.order, self.cuts = self.facts["order"], np.array(self.facts["discounts"])
         self.word_mass = self._left_for_any_word()
 
-    def _find(self, kind: str, hashes: np.ndarray, fields: tuple[str, ...]) -> list[np.ndarray]:
-        """Values of ascending hashes, 0 where a hash is unknown."""
+    def _find(self, sequences: np.ndarray, fields: tuple[str, ...]) -> list[np.ndarray]:
+        """Fields of each column, 0 where a sequence is unknown."""
+        kind, (hashes, place) = len(sequences), np.unique(_hashes(sequences), return_inverse=True)
         out = [np.zeros(len(hashes)) for _ in fields]
         for k, own in _ranges(hashes, self.bits):
             known = _mapped(f"{self.folder}/{kind}-{k}-hash.npy")
@@ -246,24 +245,22 @@ class Model:
                 hit = known[at] == hashes[own]
                 for values, field in zip(out, fields, strict=True):
                     values[own][hit] = _mapped(f"{self.folder}/{kind}-{k}-{field}.npy")[at[hit]]
-        return out
+        return [values[place] for values in out]
 
     def log10(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token: its log10 probability after the token before it, and its count in the training texts."""
-        spread, place = np.unique(mix(np.concatenate([tokens, before])), return_inverse=True)
-        count, ahead, once, twice, often = self._find("words", spread, FIELDS)
-        words, pairs = self.facts["words"], max(1, self.facts["pairs"])
-        cut = self.word_cut[np.minimum(ahead, 3).astype(int)]
-        lower = (ahead - cut) / pairs + self.word_mass / (words + 1)
-        given = np.stack([once, twice, often], 1) @ self.pair_cut[1:]
-        token, context = place[: len(tokens)], place[len(tokens) :]
-        hashes, pair = np.unique(_pair_hashes(before, tokens), return_inverse=True)
-        (together,) = self._find("pairs", hashes, ("count",))
-        direct = (together - self.pair_cut[np.minimum(together, 3).astype(int)])[pair]
-        known = count[context] > 0
-        total = np.where(known, count[context], 1)
-        p = np.where(known, (direct + given[context] * lower[token]) / total, lower[token])
-        return np.log10(p), count[token]
+        """Per token: its log10 probability after the tokens before it (rows, nearest last), and its count in training."""
+        sequences = np.vstack([before, tokens])
+        uses, ahead = self._find(sequences[-1:], ("uses", "before"))
+        p = (ahead - self._cut(1, ahead)) / max(1, self.facts["pairs"]) + self.word_mass / (self.facts["words"] + 1)
+        for length in range(2, len(sequences) + 1):
+            total, *after = self._find(sequences[-length:-1], AFTER)
+            (count,) = self._find(sequences[-length:], ("uses" if length == self.order else "before",))
+            left = np.stack(after, 1) @ self.cuts[length - 1][1:]
+            p = np.where(total > 0, (count - self._cut(length, count) + left * p) / np.maximum(total, 1), p)
+        return np.log10(p), uses
+
+    def _cut(self, length: int, counts: np.ndarray) -> np.ndarray:
+        return self.cuts[length - 1][np.minimum(counts, 3).astype(int)]
 
     def _left_for_any_word(self) -> float:
         """Share of probability that the discounts of single words leave for any word."""
@@ -271,8 +268,8 @@ class Model:
             return 1.0
         taken = 0.0
         for k in range(1 << self.bits):
-            if (ahead := _mapped(f"{self.folder}/words-{k}-before.npy")) is not None:
-                taken += float(np.bincount(np.minimum(ahead, 3).astype(int), minlength=4) @ self.word_cut)
+            if (ahead := _mapped(f"{self.folder}/1-{k}-before.npy")) is not None:
+                taken += float(np.bincount(np.minimum(ahead, 3).astype(int), minlength=4) @ self.cuts[0])
         return taken / self.facts["pairs"]
 
 
@@ -292,7 +289,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
         model, rows = _model(folder), []
         facts = model.facts
         for _, data, offsets in text_slices(batch["text"]):
-            tokens, before, first = _tokens(data, offsets)
+            tokens, before, first = _tokens(data, offsets, model.order)
             score, count = model.log10(before, tokens)
             base = np.log10((count + 1) / (facts["tokens"] + facts["words"] + 1))
             lengths = np.diff(np.append(first, len(tokens)))

@@ -179,6 +179,26 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark, nothing)
     assert language_model.score_texts(train, language_model.train(nothing)).agg(F.sum("score")).first()[0] == 0
 
 
+def test_language_model_looks_back_two_words(spark):
+    # invented texts: only the word two places back tells how they go on
+    texts = [(i, f"{a} then {b}") for i, (a, b) in enumerate([("red", "stop"), ("green", "go")] * 20)]
+    train = spark.createDataFrame(texts, "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "red then stop"), (2, "red then go")], "doc_id long, text string")
+    gap = {}
+    for order in (None, 2, 4):
+        folder = language_model.train(train, **({"order": order} if order else {}))
+        score = {r.doc_id: r.score for r in language_model.score_texts(tests, folder).collect()}
+        gap[order] = score[1] - score[2]
+        model = language_model.Model(folder)
+        import numpy as np
+
+        tokens, before, _ = language_model._tokens(np.frombuffer(b"red then stop go green", np.uint8), np.array([0, 22]), model.order)
+        for context in before.T:
+            p = 10 ** model.log10(np.repeat(context[:, None], len(tokens) + 1, 1), np.append(tokens, np.uint64(777)))[0]
+            assert p.sum() == pytest.approx(1)
+    assert gap[None] > 1 and gap[4] > 1 and abs(gap[2]) < 0.01
+
+
 def test_web_archives_round_trip(spark):
     # made-up pages with equal, empty and missing payloads
     pages = [(3, "http://a.example/ü", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b.example", None), (5, "x", ""), (None, "y", "<p>é</p>"),
