@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadewatch.llm import language_model, web_archives
+from fadewatch.llm.alignment import align_tokenizers, load_files
 from fadewatch.llm.leaks import contained_items
 from fadewatch.llm.merkle import edited_fingerprints
+from fadewatch.llm.licenses import Rule, find_licenses, license_rules
 from fadewatch.llm.mixture import mix_sources
 from fadewatch.llm.near_copies import near_copies
 from fadewatch.llm.pieces import load_vocabulary, token_counts
 from fadewatch.llm.quality import fit_quality, score_quality
 from fadewatch.llm.repeats import cut_repeats
+from fadewatch.llm.tables import stored
 from fadewatch.llm.toxicity import fit_toxicity, score_toxicity
+from fadewatch.llm.whitening import fit_whitening, moments, whiten, whole_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
@@ -89,3 +94,64 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words lie in passages of 50 words that an earlier document holds, and what stays."""
     docs = _table(spark, root, "documents", "doc_id", "text")
     return cut_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common the pairs are that end together."""
+    return align_tokenizers(_table(spark, root, "documents", "doc_id", "text"), load_files(tokenizer_folder))
+
+
+def whitened_embeddings(spark: SparkSession, root: str, components: int = 8) -> DataFrame:
+    """The first whitened components of every embedding, a row each, with what they explain.
+
+    Entries are taken as whole steps of 1/1024. deviation is the exact squared distance from the mean, times
+    the squared number of vectors, and null where that exceeds a long. identity_error is measured on the result.
+    """
+    rows = whole_vectors(_table(spark, root, "embeddings", "vec_id", "embedding"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    rows = rows.select("vec_id", steps.alias("steps"))
+    model = fit_whitening(rows, "steps", components)
+    whitened = stored(whiten(rows, "steps", model), "whitened")
+    spread = moments(whitened, "whitened").covariance
+    error = float(abs(spread - np.eye(len(spread))).max(initial=0))
+    n, total = model.moments.rows, F.lit([int(s) for s in model.moments.total]).cast("array<long>")
+    off = F.zip_with("steps", total, lambda x, s: F.try_subtract(F.try_multiply(F.lit(n).cast("long"), x), s))
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("at")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names: all places of four plain phrases, and the labels of all signatures.
+
+    score is that of the surest match that counts, or of any plain phrase.
+    """
+    rules = license_rules()
+    plain = [Rule(label, phrase, 0.5) for phrase, label in PHRASES.items()]
+    found = find_licenses(_table(spark, root, "documents", "doc_id", "text"), rules + plain)
+    base = F.filter("matches", lambda m: m["rule"] >= len(rules))
+    sure = F.filter("matches", lambda m: (m["counts"] & m["label"].isNotNull()) | (m["rule"] >= len(rules)))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(matches)["label"])), ",")
+
+    return found.select("doc_id", "n_words", base.alias("base"), sure.alias("sure")).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.col("base")["word"]).alias("first_word"),
+        F.array_max(F.col("base")["word"]).alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("sure").alias("labels"),
+        F.coalesce(F.array_max(F.col("sure")["score"]), F.lit(0.0)).alias("score"),
+    )
