@@ -23,7 +23,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ from fadewatch.llm.tables import map_batches, stored
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_BLANK = re.compile(r"\s{500}")
 ROWS = 64  # texts that are aligned together
-HELD_KEYS = 4_000_000  # more than there are distinct pairs
+HELD_KEYS = 1_000_000  # linked pairs that a task holds before it looks for repeated ones
 
 
 @dataclass(frozen=True)
@@ -72,35 +72,36 @@ class Tokenizers:
     """Both tokenizers, with the bytes of every token by its id."""
 
     def __init__(self, files: Files):
-        letters = _byte_of_character()
+        self.files, letters = files, _byte_of_character()
         settings = json.loads(files.byte_bpe)
         special = {t["content"] for t in settings["added_tokens"]}
         ranks = {bytes(letters[c] for c in t): i for t, i in settings["model"]["vocab"].items() if t not in special}
-        self.exact = Tokenizer.from_str(files.byte_bpe.decode())
-        self.exact.encode_special_tokens = True
         self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
         pieces = [self.second.id_to_piece(i) for i in range(len(self.second))]
-        self.bytes = (
-            [b""] * (max(ranks.values()) + 1),
-            [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
-        )
-        for token, i in ranks.items():
-            self.bytes[0][i] = token
-        self.lengths = tuple(np.array([len(t) for t in side]) for side in self.bytes)
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of both sides; none if either side does not spell the text."""
-        spelled = " " + text
+        self.pieces = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        first = np.zeros(max(ranks.values()) + 1, np.int64)
+        first[list(ranks.values())] = [len(token) for token in ranks]
+        self.lengths = (first, np.array([len(p) for p in self.pieces]))
+        self.kinds = tuple(np.min_scalar_type(len(side)).newbyteorder("<") for side in self.lengths)
+
+    @cached_property
+    def exact(self) -> Tokenizer:
+        """The first tokenizer's own library: slower, but it takes texts of blanks of any length."""
+        found = Tokenizer.from_str(self.files.byte_bpe.decode())
+        found.encode_special_tokens = True
+        return found
+
+    def encode(self, text: str) -> tuple[bytes, bytes]:
+        """Packed ids of both sides; none if the second side does not spell the text, which the first always does."""
+        spelled, second = " " + text, self.second.encode(text)
+        if not text or b"".join([self.pieces[i] for i in second]) != spelled.encode():
+            return b"", b""
         if LONG_BLANK.search(text):  # the fast encoder's pattern overflows on them
             first = self.exact.encode(spelled, add_special_tokens=False).ids
         else:
             first = self.fast.encode_ordinary(spelled)
-        second = self.second.encode(text)
-        raw = spelled.encode()
-        if text and all(b"".join([names[i] for i in ids]) == raw for names, ids in zip(self.bytes, (first, second), strict=True)):
-            return first, second
-        return [], []
+        return np.array(first, self.kinds[0]).tobytes(), np.array(second, self.kinds[1]).tobytes()
 
 
 @cache
@@ -109,16 +110,17 @@ def _tokenizers(files: Files) -> Tokenizers:
 
 
 def encode_texts(docs: DataFrame, files: Files) -> DataFrame:
-    """Per row of docs: doc_id, and first_ids and second_ids as four bytes for each token of docs.text."""
+    """Per row of docs: doc_id, and the packed token ids of docs.text by both tokenizers."""
 
-    def change(batch: pa.RecordBatch) -> pa.RecordBatch:
-        both, sides = _tokenizers(files), ([], [])
-        for text in batch["text"]:
-            for side, ids in zip(sides, both.encode(text.as_py() or ""), strict=True):
-                side.append(np.array(ids, "<u4").tobytes())
-        return pa.record_batch([batch["doc_id"], *(pa.array(s, pa.binary()) for s in sides)], ["doc_id", "first_ids", "second_ids"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = _tokenizers(files)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                sides = zip(*[both.encode(text.as_py() or "") for text in part["text"]], strict=True)
+                yield pa.record_batch([part["doc_id"], *(pa.array(s, pa.binary()) for s in sides)], ["doc_id", "first_ids", "second_ids"])
 
-    return map_batches(docs.select("doc_id", "text"), change, "doc_id long, first_ids binary, second_ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, first_ids binary, second_ids binary")
 
 
 @dataclass
@@ -135,18 +137,19 @@ class Aligned:
         return first << np.uint64(32) | second
 
 
-def _align(batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+def _align(batch: pa.RecordBatch, both: Tokenizers) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     """Align a few texts at a time; both sides of a text spell the same bytes, so offsets run on across texts."""
     for at in range(0, batch.num_rows, ROWS):
         part = batch.slice(at, ROWS)
         raw = [[v.as_buffer() for v in part[side]] for side in ("first_ids", "second_ids")]
-        ids = [np.frombuffer(b"".join(texts), "<u4") for texts in raw]
-        stops = [np.cumsum(known[i]) for known, i in zip(lengths, ids, strict=True)]
+        ids = [np.frombuffer(b"".join(texts), kind) for kind, texts in zip(both.kinds, raw, strict=True)]
+        stops = [np.cumsum(known[i]) for known, i in zip(both.lengths, ids, strict=True)]
         total = int(stops[0][-1]) if len(stops[0]) else 0
         marks = np.zeros((2, total + 1), bool)
         for mark, stop in zip(marks, stops, strict=True):
             mark[stop] = True
-        yield part, Aligned(ids, [marks[1 - k][stops[k]] for k in (0, 1)], [np.array([len(b) // 4 for b in texts]) for texts in raw])
+        sizes = [np.array([len(b) // kind.itemsize for b in texts]) for kind, texts in zip(both.kinds, raw, strict=True)]
+        yield part, Aligned(ids, [marks[1 - k][stops[k]] for k in (0, 1)], sizes)
 
 
 @dataclass
@@ -174,7 +177,7 @@ def count_pairs(encoded: DataFrame, files: Files) -> PairCounts:
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.uint64)]
         for batch in batches:
-            for _, aligned in _align(batch, _tokenizers(files).lengths):
+            for _, aligned in _align(batch, _tokenizers(files)):
                 held.append(aligned.keys())
                 if sum(map(len, held)) > HELD_KEYS:
                     held = [np.unique(np.concatenate(held))]
@@ -186,7 +189,7 @@ def count_pairs(encoded: DataFrame, files: Files) -> PairCounts:
     keys[numbered.numbers(pairs)] = pairs
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(np.bincount(numbered.numbers(a.keys()), minlength=len(keys)) for _, a in _align(batch, _tokenizers(files).lengths))
+        return sum(np.bincount(numbered.numbers(a.keys()), minlength=len(keys)) for _, a in _align(batch, _tokenizers(files)))
 
     counts = sum_over_tasks(sides, len(keys), count).astype(np.int64)
     second = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -223,7 +226,7 @@ def score_alignment(encoded: DataFrame, files: Files, pairs: PairCounts) -> Data
 
     def change(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
-        for part, a in _align(batch, _tokenizers(files).lengths):
+        for part, a in _align(batch, _tokenizers(files)):
             counts, best = pairs.look_up(a.keys())
             stop = [np.cumsum(size) for size in a.sizes]
             start = [s - size for s, size in zip(stop, a.sizes, strict=True)]
