@@ -199,17 +199,24 @@ class SnapshotStore:
         self.watermark_path = f"{self.path}/watermark"
         self.stage_root = f"{self.path}/staging"
 
-    def build(self, fact: DataFrame) -> None:
-        snaps = window_snapshots(fact, self.params.grid, self.params.windows)
+    def build(self, fact: DataFrame, watermark: dt.datetime) -> None:
+        """Store the snapshots of the rows loaded before ``watermark``."""
+        snaps = window_snapshots(fact.where(F.col("loaded_at") < F.lit(watermark)), self.params.grid, self.params.windows)
         snaps.write.mode("overwrite").partitionBy("cutoff_date").parquet(self.table_path)
+        self._record(watermark)
+
+    def _record(self, watermark: dt.datetime) -> None:
+        self.spark.createDataFrame([(watermark,)], "watermark timestamp").write.mode("append").parquet(self.watermark_path)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path).select(*SNAPSHOT_COLUMNS)
 
     def recorded_watermark(self) -> dt.datetime | None:
-        if not _path_exists(self.spark, self.watermark_path):
+        """The watermark of the last build or refresh that ended: rows loaded before it are in the table."""
+        if not _path_exists(self.spark, f"{self.watermark_path}/_SUCCESS"):
             return None
-        return self.spark.read.parquet(self.watermark_path).agg(F.max("watermark")).first()[0]
+        micros = self.spark.read.parquet(self.watermark_path).agg(F.unix_micros(F.max("watermark"))).first()[0]
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
     def affected_cutoffs(self, new_rows: DataFrame) -> list[dt.date]:
         days = new_rows.select("report_date").distinct()
@@ -226,20 +233,24 @@ class SnapshotStore:
             snaps.write.mode("overwrite").parquet(stage)
             _dynamic_overwrite(self.spark.read.parquet(stage), self.table_path, "cutoff_date",
                                ("client_id", "content_id"))
-        self.spark.createDataFrame([(watermark,)], "watermark timestamp") \
-            .write.mode("append").parquet(self.watermark_path)
+        self._record(watermark)
         return cutoffs
 
 
 def incremental_snapshot_refresh_job(spark: SparkSession, root: str, out_dir: str | None = None,
                                      params: RunParams = DEFAULT) -> DataFrame:
-    """Build snapshots from rows loaded before the watermark, then fold in the rest."""
+    """Build snapshots from rows loaded before the watermark, then fold in the rest.
+
+    A later run on the same ``out_dir`` starts from the recorded watermark, however long ago that was, or from
+    seven days before the newest row if that is earlier.
+    """
     fact = read_daily_fact(spark, root)
-    w = default_watermark(fact)
+    watermark = default_watermark(fact)
     store = SnapshotStore(spark, out_dir or work_path(spark, "incremental_snapshot_refresh"), params)
-    if not _path_exists(spark, f"{store.table_path}/_SUCCESS"):  # absent too after a build that was stopped
-        store.build(fact.where(F.col("loaded_at") < F.lit(w)))
-    store.refresh(fact, w)
+    recorded = store.recorded_watermark()
+    if recorded is None:  # also after a build that was stopped
+        store.build(fact, watermark)
+    store.refresh(fact, min(watermark, recorded or watermark))
     return store.table()
 
 
