@@ -74,44 +74,11 @@ def leakage_audit(registry: DataFrame) -> DataFrame:
     return audit_names(registry)
 
 
-def audit_feature_set(spark, names: Sequence[str], registry: DataFrame, rows: DataFrame | None = None,
-                      label_col: str | None = None) -> DataFrame:
-    """Audit the given feature names; names that neither a rule nor the registry settles are CAUTION.
-
-    With ``rows`` and their label column, those names are also screened by their values: a feature that
-    all but equals the label is BLOCKED.
-    """
-    cand = spark.createDataFrame([(x,) for x in names], "feature_name string")
-    reg = registry.select(F.lower(F.trim("feature_name")).alias("_n"), "status", "is_future_dependent",
-                          "is_target_dependent")
-    # Names may collide after trimming; the strictest of their rows decides.
-    strictness = F.when(F.upper(F.trim("status")) == "BLOCKED", 3).when(F.upper(F.trim("status")) == "SAFE", 1).otherwise(2)
-    reg = reg.groupBy("_n").agg(F.max_by("status", strictness).alias("status"),
-                                F.max("is_future_dependent").alias("is_future_dependent"),
-                                F.max("is_target_dependent").alias("is_target_dependent"),
-                                F.lit(True).alias("_registered"))
-    joined = cand.join(reg, F.lower(F.trim(cand["feature_name"])) == reg["_n"], "left")
-    audited = audit_names(joined.withColumn(
-        "status", F.when(F.col("_registered"), F.col("status")).otherwise(F.lit("CAUTION"))))
-    if rows is None:
-        return audited
-    unsettled = [r[0] for r in audited.where("status = 'CAUTION'").select("feature_name").collect()]
-    unsettled = [n for n in unsettled if n in rows.columns]
-    if not unsettled:
-        return audited
-    near_label = feature_label_correlation(rows, unsettled, label_col).where("blocked").select("feature")
-    joined = audited.join(near_label, F.col("feature_name") == F.col("feature"), "left")
-    blocked = F.col("feature").isNotNull()
-    return joined.select(*[
-        F.when(blocked, F.lit({"status": "BLOCKED", "rule": "correlation"}[c])).otherwise(F.col(c)).alias(c)
-        if c in ("status", "rule") else F.col(c) for c in audited.columns])
-
-
-def assert_no_leakage(audit: DataFrame) -> None:
-    """Raise naming every blocked feature and its rule (audits are small)."""
-    blocked = audit.where(F.col("status") == "BLOCKED").select("feature_name", "rule").collect()
+def assert_no_leakage(gate: DataFrame) -> None:
+    """Raise naming every feature that ``gate_matrix`` blocks, with its rule (one row per feature)."""
+    blocked = gate.where(F.col("status") == "BLOCKED").select("feature", "rule").collect()
     if blocked:
-        detail = ", ".join(f"{r['feature_name']} ({r['rule']})" for r in blocked)
+        detail = ", ".join(f"{r['feature']} ({r['rule']})" for r in blocked)
         raise LeakageError(f"blocked features in the model input: {detail}")
 
 
@@ -155,8 +122,11 @@ def gate_matrix(matrix: DataFrame, features: Sequence[str], registry: DataFrame,
     """Status, deciding rule and Pearson r with the label of every feature column of ``matrix``.
 
     The first rule that applies decides: blocked terms, identifiers, the registry (strictest of the names that
-    are equal after trimming and lower-casing), correlation with the label. Other columns are CAUTION.
+    are equal after trimming and lower-casing), correlation with the label. Other columns are CAUTION. A feature
+    that ``matrix`` lacks is judged by its name alone.
     """
+    absent = [x for x in features if x not in matrix.columns]
+    matrix = matrix.withColumns({x: F.lit(None).cast("double") for x in absent})
     strictness = F.array_position(F.array(*map(F.lit, ("SAFE", "CAUTION", "BLOCKED"))), F.col("status"))
     registered = leakage_audit(registry).groupBy("normalized_name").agg(F.max_by("status", strictness).alias("_registered"))
     n = F.lower(F.trim("feature"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics as M
 from ..operators.features import FEATURE_NAMES
-from ..operators.leakage import assert_no_leakage, audit_feature_set
+from ..operators.leakage import assert_no_leakage, gate_matrix
 from ..operators.models import LABEL, FittedModel, fit_model
 from ..operators.ordering import with_position
 from ..operators.privacy import assert_public_safe, output_privacy_gate
@@ -27,8 +27,7 @@ KEY = ("client_id", "content_id", "cutoff_date")
 
 def leakage_gate(spark: SparkSession, root: str, rows: DataFrame, features=FEATURE_NAMES) -> None:
     """Fail before any fit when a model feature is blocked by its name, the registry or its values in rows."""
-    registry = read_table(spark, root, FEATURE_REGISTRY)
-    assert_no_leakage(audit_feature_set(spark, features, registry, rows, LABEL))
+    assert_no_leakage(gate_matrix(rows, features, read_table(spark, root, FEATURE_REGISTRY), LABEL))
 
 
 class Regimes:

@@ -145,5 +145,5 @@ def feature_matrix(spark: SparkSession, root: str, params: RunParams = DEFAULT)
 
 def fit_on_matrix(matrix: DataFrame, features, registry: DataFrame, kind: str = "rf", seed: int = 42) -> FittedModel:
     """Fit on the given columns; stops and names every blocked column with its rule."""
-    assert_no_leakage(gate_matrix(matrix, features, registry, LABEL).withColumnRenamed("feature", "feature_name"))
+    assert_no_leakage(gate_matrix(matrix, features, registry, LABEL))
     return fit_model(matrix, features, kind, seed)

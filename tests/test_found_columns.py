@@ -6,7 +6,7 @@ import pytest
 
 from fadewatch.operators import dimensions as D
 from fadewatch.operators import quality as Q
-from fadewatch.operators.leakage import audit_feature_set
+from fadewatch.operators.leakage import gate_matrix
 from fadewatch.operators.privacy import output_privacy_gate
 from fadewatch.operators.splits import SplitError, assert_no_overlap, client_overlap
 from fadewatch.plans import ingest as ig
@@ -41,7 +41,8 @@ def test_strictest_of_colliding_registry_names_decides(spark):
         [("Page_Depth", "SAFE", False, False), (" page_depth ", "BLOCKED", False, False)],
         "feature_name string, status string, is_future_dependent boolean, is_target_dependent boolean")
     for order in (registry, registry.orderBy("status")):
-        assert audit_feature_set(spark, ["page_depth"], order.coalesce(1)).first()["status"] == "BLOCKED"
+        rows = spark.createDataFrame([(1, 0), (2, 1)], "page_depth int, declined int")
+        assert gate_matrix(rows, ["page_depth"], order.coalesce(1), "declined").first()["status"] == "BLOCKED"
 
 
 def test_gate_names_the_first_violation(spark):

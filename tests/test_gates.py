@@ -6,26 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from fadewatch.functions.text_rules import privacy_findings
-from fadewatch.operators.leakage import LeakageError, assert_no_leakage, audit_feature_set
+from fadewatch.operators.leakage import LeakageError, assert_no_leakage, gate_matrix
 from fadewatch.operators.rankers import heuristic_score
 from fadewatch.params import RankParams
 
 REGISTRY = "feature_name string, status string, is_future_dependent boolean, is_target_dependent boolean"
 
 
-def test_an_unregistered_copy_of_the_label_is_blocked(spark):
-    registry = spark.createDataFrame([("known", "SAFE", False, False)], REGISTRY)
+def test_a_copy_of_the_label_is_blocked_unless_the_registry_knows_it(spark):
+    registry = spark.createDataFrame([("known", "SAFE", False, False), ("watched", "CAUTION", False, False)], REGISTRY)
+    copy = (F.col("id") % 3 == 0).cast("double")
     rows = spark.range(200).select(
-        (F.col("id") % 3 == 0).cast("int").alias("declined"), (F.col("id") % 7).cast("double").alias("fresh"),
-        F.when(F.col("id") != 5, (F.col("id") % 3 == 0).cast("double") * 4 + 1).alias("leaky"),
-        (F.col("id") % 3 == 0).cast("double").alias("known"))
-    names = ["known", "fresh", "leaky", "absent"]
-    audit = {r.feature_name: (r.status, r.rule) for r in audit_feature_set(spark, names, registry, rows, "declined").collect()}
-    assert audit == {"known": ("SAFE", "registry"), "fresh": ("CAUTION", "registry"),
-                     "leaky": ("BLOCKED", "correlation"), "absent": ("CAUTION", "registry")}
-    with pytest.raises(LeakageError, match=r"leaky \(correlation\)"):
-        assert_no_leakage(audit_feature_set(spark, names, registry, rows, "declined"))
-    assert_no_leakage(audit_feature_set(spark, names, registry))
+        copy.alias("declined"), (F.col("id") % 7).cast("double").alias("fresh"), F.when(F.col("id") != 5, copy * 4 + 1).alias("leaky"),
+        copy.alias("known"), copy.alias("watched"))
+    names = ["known", "watched", "fresh", "leaky", "absent"]
+    gate = gate_matrix(rows, names, registry, "declined")
+    assert {r.feature: (r.status, r.rule) for r in gate.collect()} == {
+        "known": ("SAFE", "registry"), "watched": ("CAUTION", "registry"), "fresh": ("CAUTION", "unregistered"),
+        "leaky": ("BLOCKED", "correlation"), "absent": ("CAUTION", "unregistered")}
+    with pytest.raises(LeakageError, match=r"input: leaky \(correlation\)$"):
+        assert_no_leakage(gate)
+    assert_no_leakage(gate_matrix(rows, ["known", "watched", "fresh"], registry, "declined"))
 
 
 @pytest.mark.parametrize(("columns", "rows", "parts"), [

@@ -126,3 +126,24 @@ def test_shuffling_a_constant_feature_has_no_importance(spark, small_dir):
     assert len(rows) == 10 and sorted(r["rank"] for r in rows.values()) == list(range(1, 11))
     # Every eligible page of these tables has a position.
     assert rows["position_available"].importance_mean == pytest.approx(0, abs=1e-12)
+
+
+def test_boosting_learns_from_missing_values(spark):
+    """Made-up rows: a missing value of ``gap`` marks positives; its three known values, the median among them, say nothing."""
+    rng, rows = random.Random(8), []
+    for i in range(3000):
+        label = int(rng.random() < 0.4)
+        gap = None if rng.random() < (0.7 if label else 0.1) else rng.choice((-1.0, 0.0, 1.0))
+        rows.append((f"c{i % 7}", f"p{i}", dt.date(2025, 3, 1), None if i % 50 == 0 else rng.gauss(0, 1), gap, rng.gauss(0, 1), label))
+    frame = spark.createDataFrame(rows, SCHEMA).withColumn("at", F.col("content_id").substr(2, 9).cast("int"))
+    train, test = frame.where("at < 2000"), frame.where("at >= 2000")
+    auc = {}
+    for missing in ("median", "learn"):
+        model = fit_model(train, FEATURES, kind="gbt", missing=missing)
+        scored = model.score(test, "s")
+        assert scored.columns == [*test.columns, "s"] and scored.where("s between 0 and 1").count() == 1000
+        auc[missing] = M.score_curves(scored, "s").first()["roc_auc"]
+        assert [name for name, _ in model.importances()] == list(FEATURES)
+    assert auc["learn"] > 0.75 and auc["learn"] > auc["median"] + 0.02
+    with pytest.raises(ModelError):
+        fit_model(train, FEATURES, kind="lr", missing="learn")
