@@ -9,10 +9,13 @@ finite and never null.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_count, clip, finite_or_null
+from .windows import SNAPSHOT_COLUMNS
 
 FEATURE_NAMES = (
     "log_clicks_lookback",
@@ -69,21 +72,35 @@ def active_day_ratio(active_days: Column, lookback_days: int = 28) -> Column:
                               F.lit(0.0)), F.lit(1.0))
 
 
-def feature_columns(lookback_days: int = 28) -> list[Column]:
-    """The ten features as expressions over window snapshot columns."""
-    pos = F.col("position")
+def analytics_available(columns: Sequence[str]) -> Column:
+    """Whether the page has analytics: by its flag, else by any page views; true if neither column is there."""
+    if "ga4_data_available" in columns:
+        return F.coalesce(F.col("ga4_data_available"), F.lit(False))
+    return F.col("ga4_pageviews").isNotNull() if "ga4_pageviews" in columns else F.lit(True)
+
+
+def feature_columns(lookback_days: int = 28, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> list[Column]:
+    """The ten features as expressions over rows that have the given columns of window snapshots.
+
+    A feature whose source columns are not there takes its neutral value.
+    """
+    def having(sources: Sequence[str], feature: Callable[..., Column], neutral: float) -> Column:
+        return feature(*map(F.col, sources)) if set(sources) <= set(columns) else F.lit(neutral)
+
+    place = next((c for c in ("position", "gsc_avg_position") if c in columns), None)
+    pos = F.col(place) if place else F.lit(None).cast("double")
+    mean = "daily_impressions_mean" if "daily_impressions_mean" in columns else "impressions"
     exprs = {
         "log_clicks_lookback": log_count(F.col("clicks")),
         "log_impressions_lookback": log_count(F.col("impressions")),
         "observed_ctr": observed_ctr(F.col("clicks"), F.col("impressions")),
         "position_available": pos.isNotNull().cast("double"),
         "avg_position_lookback": clip(pos, 1.0, 100.0),
-        "traffic_velocity_ratio": traffic_velocity(F.col("recent_clicks"), F.col("baseline_clicks")),
-        "position_momentum_ratio": position_momentum(F.col("recent_position"), F.col("baseline_position")),
-        "impression_volatility": impression_volatility(F.col("daily_impressions_std"),
-                                                       F.col("daily_impressions_mean")),
-        "active_day_ratio": active_day_ratio(F.col("active_days"), lookback_days),
-        "ga4_available_indicator": F.coalesce(F.col("ga4_data_available"), F.lit(False)).cast("double"),
+        "traffic_velocity_ratio": having(("recent_clicks", "baseline_clicks"), traffic_velocity, 1.0),
+        "position_momentum_ratio": having(("recent_position", "baseline_position"), position_momentum, 1.0),
+        "impression_volatility": having(("daily_impressions_std", mean), impression_volatility, 0.1),
+        "active_day_ratio": having(("active_days",), lambda days: active_day_ratio(days, lookback_days), 1.0),
+        "ga4_available_indicator": analytics_available(columns).cast("double"),
     }
     out = []
     for name in FEATURE_NAMES:
@@ -97,9 +114,9 @@ def feature_columns(lookback_days: int = 28) -> list[Column]:
 def feature_table(snapshots: DataFrame, keys=("client_id", "content_id", "cutoff_date"),
                   lookback_days: int = 28) -> DataFrame:
     """Snapshot key plus the ten features; future and label columns are never carried."""
-    return snapshots.select(*keys, *feature_columns(lookback_days))
+    return snapshots.select(*keys, *feature_columns(lookback_days, snapshots.columns))
 
 
 def with_features(snapshots: DataFrame, lookback_days: int = 28) -> DataFrame:
     """Snapshot rows with the ten features appended (for joint use with labels)."""
-    return snapshots.select("*", *feature_columns(lookback_days))
+    return snapshots.select("*", *feature_columns(lookback_days, snapshots.columns))

@@ -14,7 +14,7 @@ was grown to that depth.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,9 +72,16 @@ class Forest:
             node = np.where(feature < 0, node, below)
         return node
 
-    def score(self, df: DataFrame, out_col: str, max_depth: int | None = None) -> DataFrame:
-        """Append the mean share of class 1 over all trees, cut off at ``max_depth``."""
-        steps = self.split_on.shape[1].bit_length() - 2 if max_depth is None else max_depth
+    def cut_at(self, max_depth: int) -> Forest:
+        """The forest as if it had been grown to that depth only."""
+        nodes = 2 << max_depth
+        split_on = self.split_on[:, :nodes].copy()
+        split_on[:, nodes // 2 :] = -1
+        return replace(self, split_on=split_on, split_at=self.split_at[:, :nodes], share=self.share[:, :nodes])
+
+    def score(self, df: DataFrame, out_col: str) -> DataFrame:
+        """Append the mean share of class 1 over all trees."""
+        steps = self.split_on.shape[1].bit_length() - 2
         schema = df.drop(out_col).schema.add(out_col, DoubleType())
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

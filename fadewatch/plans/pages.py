@@ -125,8 +125,19 @@ def query_table_page_ranking(spark: SparkSession, root: str, params: RunParams =
     return with_position(scored, order, "_at").withColumn("priority_rank", (F.col("_at") + 1).cast("int")).drop("_at")
 
 
+def query_trends(spark: SparkSession, root: str, window_end: dt.date = dt.date(2026, 6, 28)) -> DataFrame:
+    """Per page with queries in that window: whether their clicks of the last 30 days went up, down or stayed flat."""
+    before, after = (F.sum(F.coalesce(c, F.lit(0))) for c in ("clicks_prev30", "clicks_last30"))
+    trends = read_table(spark, root, QUERY_90D).where(F.col("window_end") == F.lit(window_end)).groupBy(
+        F.col("client_hash_id").alias("client_id"), F.col("content_hash_id").alias("content_id")).agg(
+        relative_change(before, after).alias("_change"))
+    direction = F.when(F.col("_change") <= -CHANGE, "down").when(F.col("_change") >= CHANGE, "up") \
+        .when(F.col("_change").isNotNull(), "flat")
+    return trends.select("client_id", "content_id", direction.alias("trend_direction"))
+
+
 def trend_label_agreement(spark: SparkSession, root: str, params: RunParams = DEFAULT,
-                          cutoff: dt.date = dt.date(2026, 5, 29), window_end: dt.date = dt.date(2026, 6, 28)) -> DataFrame:
+                          cutoff: dt.date = dt.date(2026, 5, 29)) -> DataFrame:
     """Whether the trend of a page's search queries calls it declining as the label from daily facts does.
 
     The query window covers the label's future days, so the trend may only stand in for a label.
@@ -134,14 +145,8 @@ def trend_label_agreement(spark: SparkSession, root: str, params: RunParams = DE
     snap = snapshots(spark, root, params, CutoffGrid.single(cutoff)).where(
         lab.traffic_ok(params.labels) & lab.history_ok(params.labels))
     labelled = snap.select("client_id", "content_id", *lab.label_columns(params.labels)[1:])
-    before, after = (F.sum(F.coalesce(c, F.lit(0))) for c in ("clicks_prev30", "clicks_last30"))
-    trends = read_table(spark, root, QUERY_90D).where(F.col("window_end") == F.lit(window_end)).groupBy(
-        F.col("client_hash_id").alias("client_id"), F.col("content_hash_id").alias("content_id")).agg(
-        relative_change(before, after).alias("_change"))
-    direction = F.when(F.col("_change") <= -CHANGE, "down").when(F.col("_change") >= CHANGE, "up") \
-        .when(F.col("_change").isNotNull(), "flat")
-    out = labelled.join(trends, ["client_id", "content_id"], "left").withColumn("trend_direction", direction)
-    fallback = F.coalesce(F.col("trend_direction") == "down", F.lit(False)).cast("int")
+    out = labelled.join(query_trends(spark, root), ["client_id", "content_id"], "left")
+    fallback = lab.click_drop(params.labels, ["trend_direction"]).cast("int")
     return out.select("client_id", "content_id", "trend_direction", fallback.alias("fallback_label"),
                       "is_declining_label", (fallback == F.col("is_declining_label")).alias("agrees"))
 

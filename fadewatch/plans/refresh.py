@@ -101,7 +101,7 @@ def current_page_scoring_run(spark: SparkSession, root: str, params: RunParams =
         .withColumn("recommended_action", F.when(rank <= params.rank.queue_size, action_for_rank(rank)))
 
 
-def _quality(scored: DataFrame, k: int = 50) -> tuple[float, float]:
+def ranking_quality(scored: DataFrame, k: int = 50) -> tuple[float, float]:
     """Average precision and precision at k of column _score, unrounded."""
     curve = M.grouped_average_precision(scored.withColumn("_g", F.lit(0)), "_g", "_score").first()
     top = M.precision_recall_at_k(scored, "_score", [k]).first()
@@ -124,11 +124,11 @@ def model_selection_run(spark: SparkSession, root: str, params: RunParams = DEFA
         return models[ranker].score(rows, "_score").checkpoint(eager=True)
 
     size = M.population_stats(reg.validation()).first()
-    validation = {r: _quality(scored(r, reg.validation())) for r in RANKERS}
+    validation = {r: ranking_quality(scored(r, reg.validation())) for r in RANKERS}
     winner = max(RANKERS, key=lambda r: validation[r][0])
     if winner in models:
         models[winner].save(out_path or work_path(spark, "selected_model"))
-    test = _quality(scored(winner, reg.test("chronological")))
+    test = ranking_quality(scored(winner, reg.test("chronological")))
     rows = [(r, int(size["n"]), int(size["positives"]), *validation[r], r == winner, *(test if r == winner else (None, None)))
             for r in RANKERS]
     return spark.createDataFrame(rows, "ranker string, n bigint, positives bigint, validation_average_precision double, "
@@ -143,7 +143,8 @@ def feature_matrix(spark: SparkSession, root: str, params: RunParams = DEFAULT)
     return eligible.drop("is_eligible").join(candidate_feature_table(spark, root, params), list(SNAPSHOT_KEY), "left")
 
 
-def fit_on_matrix(matrix: DataFrame, features, registry: DataFrame, kind: str = "rf", seed: int = 42) -> FittedModel:
+def fit_on_matrix(matrix: DataFrame, features, registry: DataFrame, kind: str = "rf", seed: int = 42,
+                  missing: str = "median") -> FittedModel:
     """Fit on the given columns; stops and names every blocked column with its rule."""
     assert_no_leakage(gate_matrix(matrix, features, registry, LABEL))
-    return fit_model(matrix, features, kind, seed)
+    return fit_model(matrix, features, kind, seed, missing=missing)

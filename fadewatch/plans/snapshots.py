@@ -60,8 +60,24 @@ def exclusion_breakdown_job(spark: SparkSession, root: str, params: RunParams =
 
 
 def heuristic_scores_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
-    scored = heuristic_score(eligible_population(spark, root, params), params.rank)
-    return scored.select(*SNAPSHOT_KEY, "heuristic_score")
+    ensure_checkpoint_dir(spark)
+    # The maxima and the scores both read the features, so they are kept: one scan of the facts.
+    rows = eligible_population(spark, root, params).select(*SNAPSHOT_KEY, "log_clicks_lookback", "position_momentum_ratio")
+    return heuristic_score(rows.checkpoint(eager=True), params.rank).select(*SNAPSHOT_KEY, "heuristic_score")
+
+
+def score_export(export: DataFrame, key=("client_id", "content_id"), params: RunParams = DEFAULT) -> DataFrame:
+    """Label and score a page table that may lack columns of the snapshots: its key, labels, features and rule score.
+
+    Only clicks and impressions must be there. The score is null where a page is not eligible; its maxima are
+    those of the table's eligible pages.
+    """
+    ensure_checkpoint_dir(export.sparkSession)
+    names = export.columns
+    rows = export.select(*key, *lab.label_columns(params.labels, names), *feat.feature_columns(params.windows.lookback_days, names))
+    rows = rows.checkpoint(eager=True)
+    scored = heuristic_score(rows.where("is_eligible"), params.rank)
+    return scored.unionByName(rows.where("not is_eligible"), allowMissingColumns=True)
 
 
 def reason_codes_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:

@@ -28,8 +28,9 @@ def test_forest_is_equal_under_any_partitioning_and_nested_by_depth(spark, rows,
     scored = one.score(test, "s")
     assert M.score_curves(scored, "s").first()["roc_auc"] > 0.85
     assert scored.columns == [*test.columns, "s"] and scored.where("s between 0 and 1").count() == 800
-    low = fit_forest(rows, FEATURES, KEY, trees=12, max_depth=2).score(test, "s")
-    assert sorted(low.collect(), key=str) == sorted(one.score(test, "s", max_depth=2).collect(), key=str)
+    low, cut = fit_forest(rows, FEATURES, KEY, trees=12, max_depth=2), one.cut_at(2)
+    assert np.array_equal(low.split_on, cut.split_on) and np.array_equal(low.share, cut.share, equal_nan=True)
+    assert sorted(low.score(test, "s").collect(), key=str) == sorted(cut.score(test, "s").collect(), key=str)
     one.save(rows, str(tmp_path / "forest"))
     saved = spark.read.parquet(str(tmp_path / "forest"))
     assert saved.where("node = 1").count() == 12 and saved.where("feature is not null").count() == int((one.split_on >= 0).sum())
