@@ -110,15 +110,19 @@ def window_snapshots(
     grid: CutoffGrid | None = None,
     spec: WindowSpec | None = None,
     current_view: bool = True,
+    by_page: bool = False,
 ) -> DataFrame:
     """One row per page and cutoff with at least one daily row in [T - lookback, T + horizon].
 
     ``fact`` is the raw daily fact (or any frame with its columns); with ``current_view``
-    the latest-arrived row per client × page × day is used.
+    the latest-arrived row per client × page × day is used. ``by_page`` says that ``fact`` is stored
+    by page already, as by ``sources.by_page``: then no daily row is shuffled.
     """
     grid = grid or CutoffGrid()
     spec = spec or WindowSpec()
-    daily = prune_fact_for_grid(fact, grid, spec).repartition("client_hash_id", "content_hash_id")
+    daily = prune_fact_for_grid(fact, grid, spec)
+    if not by_page:
+        daily = daily.repartition("client_hash_id", "content_hash_id")
     if current_view:
         daily = latest_by_key(daily, ("client_hash_id", "content_hash_id", "report_date"), "loaded_at",
                               list(_DAILY_INPUT))

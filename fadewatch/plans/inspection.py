@@ -20,34 +20,42 @@ def warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in WAREHOUSE_TABLES}
 
 
+INVENTORY_SCHEMA = ("source string, status string, error_text string, column_count int, row_count long, date_column string, "
+                    "date_min date, date_max date")
+
+
+def _footer_session(spark: SparkSession) -> SparkSession:
+    """A session of its own that answers counts, minima and maxima from the statistics in Parquet footers."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
+def source_totals(df: DataFrame) -> DataFrame:
+    """One row: number of rows, and the first and last value of the first date column."""
+    date_col = Q.first_date_column(df)
+    ends = [F.min(date_col), F.max(date_col)] if date_col else [F.lit(None), F.lit(None)]
+    totals = df.agg(F.count(F.lit(1)).alias("row_count"), *(end.alias(name) for end, name in zip(ends, ("first", "last"))))
+    return totals.select("row_count", F.col("first").cast("date").alias("date_min"), F.col("last").cast("date").alias("date_max"))
+
+
 def source_inventory(spark: SparkSession, root: str, names=WAREHOUSE_TABLES) -> DataFrame:
-    """Probe each source: readable or not, columns, rows and the date range of its first date column."""
-    frames = []
+    """Probe each source: readable or not, columns, rows and the date range of its first date column.
+
+    Rows and dates come from the files' footers, so no data page is read; only a range of timestamps, which
+    footers lack, reads that one column.
+    """
+    rows, session = [], _footer_session(spark)
     for name in names:
         try:
-            df = read_table(spark, root, name)
-            date_col = Q.first_date_column(df)
-            aggs = [F.count(F.lit(1)).alias("row_count")]
-            if date_col:
-                aggs += [F.min(F.col(date_col)).cast("date").alias("date_min"),
-                         F.max(F.col(date_col)).cast("date").alias("date_max")]
-            else:
-                aggs += [F.lit(None).cast("date").alias("date_min"), F.lit(None).cast("date").alias("date_max")]
-            frames.append(df.agg(*aggs).select(
-                F.lit(name).alias("source"), F.lit("REACHABLE").alias("status"),
-                F.lit(None).cast("string").alias("error_text"), F.lit(len(df.columns)).alias("column_count"),
-                "row_count", F.lit(date_col).cast("string").alias("date_column"), "date_min", "date_max"))
+            df = read_table(session, root, name)
+            totals = source_totals(df).first()
+            rows.append((name, "REACHABLE", None, len(df.columns), totals["row_count"], Q.first_date_column(df),
+                         totals["date_min"], totals["date_max"]))
         except PySparkException as exc:
-            frames.append(spark.createDataFrame(
-                [(name, "UNREACHABLE", type(exc).__name__ + ": " + str(exc).splitlines()[0][:500])],
-                "source string, status string, error_text string").select(
-                "source", "status", "error_text", F.lit(None).cast("int").alias("column_count"),
-                F.lit(None).cast("long").alias("row_count"), F.lit(None).cast("string").alias("date_column"),
-                F.lit(None).cast("date").alias("date_min"), F.lit(None).cast("date").alias("date_max")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+            rows.append((name, "UNREACHABLE", f"{type(exc).__name__}: {exc}", None, None, None, None, None))
+    return spark.createDataFrame(rows, INVENTORY_SCHEMA)
 
 
 def grain_check_job(spark: SparkSession, root: str) -> DataFrame:
