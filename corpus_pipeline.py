@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fadewatch.llm.jobs import quality_labels
 from fadewatch.llm.leaks import contained_items
 from fadewatch.llm.mixture import mix_sources
-from fadewatch.llm.near_copies import near_copies
+from fadewatch.llm.near_copies import NO_ID, near_copies
 from fadewatch.llm.quality import fit_quality, score_quality
 from fadewatch.llm.repeats import RESULTS, cut_repeats
 from fadewatch.llm.tables import stored
@@ -28,9 +28,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near copies; documents without an id stay."""
-    copies = near_copies(docs).where("is_copy and doc_id is not null").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near copies, and of rows that repeat both id and text."""
+    kept = near_copies(docs).where("not is_copy").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("kept_id"), F.col("text_key").alias("kept_text"))
+    keys = {"kept_id": F.coalesce("doc_id", F.lit(NO_ID)), "kept_text": F.xxhash64(F.coalesce("text", F.lit("")))}
+    rows = docs.withColumns(keys).join(kept.distinct(), list(keys), "left_semi")
+    return rows.dropDuplicates(list(keys)).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

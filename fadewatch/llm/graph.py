@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadewatch.llm.tables import stored
+from fadewatch.llm.tables import join_groups, stored
 
 
 def _towards_minimum(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Link every neighbour of a node, and the node, to the smallest of them."""
     least = neighbours.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-    moved = neighbours.join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+    moved = join_groups(neighbours, least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     return moved.unionAll(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).where("a > b").distinct()
 
 
@@ -27,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
         both = both.unionAll(edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
         least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-        large = both.where("other > node").join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+        large = join_groups(both.where("other > node"), least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
         large = stored(large.where("a > b").distinct(), "large-star")
         small = stored(_towards_minimum(large, large.select(F.col("a").alias("node"), F.col("b").alias("other"))), "small-star")
         # a star is left when no node is both linked and linked to, and none has two links

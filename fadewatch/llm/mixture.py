@@ -2,9 +2,10 @@
 
 The mix is a sequence of slots. Slot i looks up the golden-ratio point frac((i + 1/2) * phi) in the
 cumulative target shares, which spreads each source evenly over the sequence without randomness.
-The slots of a source are ranked; its documents, in hashed order and repeated as often as the target
-asks, are cut into as many blocks of equal numbers of words; the k-th slot reads the k-th block.
-The number of slots is fixed, so blocks grow with the corpus and the schedule does not.
+Every slot carries the same number of words, so what a source gives is its number of slots times that.
+The slots of a source are ranked; its documents, in hashed order and repeated as often as its slots
+ask, are cut into as many blocks; the k-th slot reads the k-th block. The number of slots is fixed, so
+blocks grow with the corpus and the schedule does not.
 
 Positions of documents inside a source are running sums in two steps (over hash buckets, then inside
 a bucket), so a source that holds most rows is still spread over all tasks.
@@ -13,7 +14,7 @@ Targets: each source gets its weight's share of all words, at most ``max_repeats
 size; what is cut off goes to the other sources by weight.
 
 Defined cases: a null text has size 0; documents of size 0 are never taken; a null source is a
-source of its own, sorted last; a source too small for a slot is read after the last one; equal rows
+source of its own, sorted last; a source too small for a slot gives its target after the last one; equal rows
 are separate documents.
 """
 
@@ -108,8 +109,10 @@ def mix_sources(
     targets = stored(targets, "targets")
     schedule = stored(slot_schedule(targets, slots), "schedule")
     counts = schedule.groupBy("source_no").agg(F.count("*").alias("n_slots"))
+    words_in_slot = F.sum("target").over(Window.partitionBy()) / slots
+    given = F.least(F.round(F.col("n_slots") * words_in_slot), F.col("source_size") * max_repeats)
     plan = targets.join(counts, "source_no", "left").withColumns({
-        "n_slots": F.coalesce("n_slots", F.lit(1)), "to_take": F.round("target").cast("long"),
+        "n_slots": F.coalesce("n_slots", F.lit(1)), "to_take": F.coalesce(given, F.round("target")).cast("long"),
     }).withColumnRenamed("source", "of_source")
     placed = _in_order(sized.join(plan, F.col("source").eqNullSafe(F.col("of_source"))), seed)
     reading = F.explode_outer(F.sequence(F.lit(0), F.lit(max_repeats - 1)))

@@ -18,9 +18,10 @@ threshold. So two texts with an equal sketch and a similarity of at least the th
 
 At a similarity of 0.8 a pair misses all 16 sketches with a probability below 1e-6.
 
-Words are compared in lower case (A-Z) and without ASCII punctuation. Defined cases: null and empty
-texts are copies of each other; texts under five words have no near copies, only equal ones; a row
-without a doc_id belongs to the class of its text but never represents it.
+Words are compared in lower case (A-Z) and without ASCII punctuation. Texts are told apart by 64-bit
+hashes, not by doc_id. Defined cases: null and empty texts are copies of each other; texts under five words
+have no near copies, only equal ones; different texts with one doc_id are judged apart; a row without a
+doc_id represents its class only if no other row can, and class_id is then null.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from fadewatch.llm.tables import join_groups, map_batches, stored
 from fadewatch.llm.words import mix, split_words, text_of_windows, text_slices, window_hashes
 
 SHINGLE, THRESHOLD, SKETCHES, DEPTH = 5, 0.8, 16, 3
-BINS, BLOCK, TASK_ROWS = 256, 512, 50_000
+BINS, BLOCK, TASK_ROWS = 256, 512, 5_000
+NO_ID = -(2**63)  # stands for a missing doc_id in joins
 
 
 def _labelled(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -80,7 +82,7 @@ def _sketch_rows(size: int, count: int):
                 for t, sketch in zip(text[first], _sketches(_labelled(hashes, text), first, count), strict=True):
                     found[row + t] = sketch.view(np.int64)
         sketches = pa.array(found, pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["copy"], sketches], ["doc_id", "copy", "sketches"])
+        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["node"], sketches], ["doc_id", "node", "sketches"])
 
     return change
 
@@ -148,12 +150,16 @@ def _with_smallest(keys: DataFrame) -> DataFrame:
     return join_groups(keys, groups, "key").where("node > b")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the text's number, node."""
+    return docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
+
+
 def _texts_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, text) of the wanted nodes."""
-    wanted = wanted.distinct().join(nodes.select("node", "copy"), "node")
-    texts = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("own"))
-    texts = texts.join(wanted, (F.col("doc_id") == F.col("node")) & (F.col("own") == F.col("copy")))
-    return texts.select("node", "text").dropDuplicates(["node"])
+    """(node, text) of the wanted nodes, read from the row with the smallest doc_id that has the text."""
+    rows = nodes.join(wanted.distinct(), "node").select("node", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"))
+    texts = _keyed(docs).select("node", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
+    return texts.join(rows, ["node", "id"]).select("node", "text").dropDuplicates(["node"])
 
 
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -241,9 +247,9 @@ def near_copy_links(
 ) -> tuple[DataFrame, DataFrame]:
     """Verified links (a, b, similarity) between nodes, and the class (node, component) of each linked node.
 
-    members has doc_id, copy, node and sketches.
+    members has node, sketches, doc_id and first_id, the smallest doc_id of the node.
     """
-    nodes = members.where("doc_id = node").dropDuplicates(["node"])
+    nodes = members.where("doc_id <=> first_id").dropDuplicates(["node"])
     links = _verified(docs, nodes, _with_smallest(_in_groups(nodes, count, depth)).select(F.col("node").alias("a"), "b"), size, threshold)
     waiting = _with_smallest(_in_groups(nodes, count, 1)).select("key", "node")
     before = None
@@ -275,25 +281,32 @@ def near_copy_links(
 def near_copies(
     docs: DataFrame, threshold: float = THRESHOLD, size: int = SHINGLE, sketches: int = SKETCHES, depth: int = DEPTH
 ) -> DataFrame:
-    """Per document: doc_id, class_id (the smallest doc_id of its class), n_links and is_copy.
+    """Per row: doc_id, text_key, class_id (the smallest doc_id of its class), n_links and is_copy.
 
-    n_links counts verified links to other texts. is_copy is false for one document of each class.
+    text_key is the text's hash. n_links counts verified links to other texts. is_copy is false for one
+    doc_id and text of each class; rows that repeat both are alike.
     """
-    keyed = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("copy"))
-    schema = "doc_id long, copy string, sketches array<long>"
-    sketched = stored(map_batches(keyed, _sketch_rows(size, sketches), schema), "sketches")
-    smallest = stored(sketched.groupBy("copy").agg(F.min("doc_id").alias("node")), "texts")
-    members = stored(sketched.join(smallest, "copy"), "members")
+    schema = "doc_id long, node long, sketches array<long>"
+    sketched = stored(map_batches(_keyed(docs), _sketch_rows(size, sketches), schema), "sketches")
+    smallest = sketched.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    members = stored(join_groups(sketched, smallest, "node"), "members")
     links, classes = near_copy_links(docs, members, size, threshold, sketches, depth)
     ends = links.select(F.col("a").alias("node")).unionAll(links.select(F.col("b").alias("node")))
     classes = classes.join(ends.groupBy("node").agg(F.count("*").alias("n_links")), "node")
+    # the class of a text is named by its first document: by id, those without one last
+    order = F.struct(F.col("first_id").isNull().alias("without"), F.col("first_id").alias("id"), F.col("node").alias("text"))
+    own = stored(classes.join(smallest, "node").withColumn("first", order), "classes")
+    first = own.groupBy("component").agg(F.min("first").alias("class_first"))
+    named = join_groups(own, first, "component").select("node", "n_links", "class_first")
+    found = F.coalesce("class_first", order)
     return (
-        members.select("doc_id", "node")
-        .join(classes, "node", "left")
+        members.select("doc_id", "node", "first_id")
+        .join(named, "node", "left")
         .select(
             "doc_id",
-            F.coalesce("component", "node").alias("class_id"),
+            F.col("node").alias("text_key"),
+            found["id"].alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            (~F.col("doc_id").eqNullSafe(F.coalesce("component", "node"))).alias("is_copy"),
+            (~(F.col("doc_id").eqNullSafe(found["id"]) & (F.col("node") == found["text"]))).alias("is_copy"),
         )
     )

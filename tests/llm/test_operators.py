@@ -103,6 +103,17 @@ def test_near_copies_share_a_class(docs, nothing):
     assert near_copies(nothing).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none_keep_their_links(spark):
+    # built rows: two texts under id 5, each with a near copy; texts without an id; a repeated row
+    a, b, c = words(0, 150), words(1000, 150), words(2000, 150)
+    rows = [(5, a), (5, b), (7, a + " more"), (8, b + " more"), (None, c), (None, c + " more"), (9, words(3000, 90)), (9, words(3000, 90))]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.text_key for r in found}) == 7
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in found) == [
+        (0, 0, 1), (0, 0, 1), (5, 5, 1), (5, 5, 1), (7, 5, 1), (8, 5, 1), (9, 9, 0), (9, 9, 0)]
+    assert sorted(r.doc_id or 0 for r in found if not r.is_copy) == [0, 5, 5, 9, 9]
+
+
 @pytest.mark.parametrize("block", [near_copies_module.BLOCK, 8])
 def test_near_copies_share_a_class_behind_smaller_edited_ones(spark, monkeypatch, block):
     # invented texts: copies 1 to 20 have seven changed words each, too many to be near any other copy; the rest have one
@@ -150,8 +161,19 @@ def test_mixture_meets_its_targets(docs, nothing):
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     level = max(targets[s] / weights[s] for s in sizes if targets[s] < 3 * sizes[s] - 1e-6)
     assert targets == {s: pytest.approx(min(3 * sizes[s], weights[s] * level)) for s in sizes}
-    for s in sizes:
-        assert sum(r.taken for r in rows if r.source == s) == pytest.approx(targets[s], abs=1)
+    for slots, mixed in ((1000, rows), (7, mix_sources(docs, slots=7).collect())):
+        counts = Counter()  # slots by source, from the golden-ratio points
+        for i in range(slots):
+            point, upper = (i + 0.5) * 0.6180339887498949 % 1, 0.0
+            for s in sorted(targets, key=lambda s: (s is None, s)):
+                upper += targets[s] / sum(targets.values())
+                if point < upper:
+                    break
+            counts[s] += 1
+        for s in sizes:
+            given = min(counts[s] * sum(targets.values()) / slots, 3 * sizes[s]) if counts[s] else targets[s]
+            taken = sum(r.taken for r in mixed if r.source == s)
+            assert taken == pytest.approx(given, abs=1) and taken == pytest.approx(targets[s], abs=3 * sum(targets.values()) / slots)
     assert all(0 <= r.taken <= 3 * r.size for r in rows)
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(3), slots=1000).collect()))
     assert mix_sources(nothing).count() == 0
