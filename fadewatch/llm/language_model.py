@@ -1,20 +1,21 @@
 """Interpolated modified Kneser-Ney model of word sequences, counted by Spark and memory-mapped by its workers.
 
 Tokens are the words of a text (A-Z in lower case) and one end of text, which also stands before the
-first word. Tasks count sequences of ``order`` tokens in sorted blocks, one per range of their hashes; a
-second step merges each range, writes its sorted hashes and counts, and passes on what they say about
-sequences one token shorter, which are merged the same way, down to single words. A range holds about
+first word. Single words are counted first and numbered so that frequent ones get small numbers. Tasks
+then count sequences of ``order`` word numbers in sorted blocks, one per range of their hashes; a second
+step merges each range, writes its sorted hashes and counts, and passes on what they say about sequences
+one token shorter, which are merged the same way, down to single words. A range holds about
 ``range_bytes`` of text however large the corpus is, and hashed sequences spread evenly, so frequent words
-make no large task.
+make no large task. Word numbers and counts are mostly small, so blocks take a few bytes a sequence.
 
 The files lie in a folder that the driver and all executors see under one path. Files are replaced
 as a whole, so a task that runs twice leaves them as they were. To score texts, workers map the files
 and look up each distinct sequence of a slice once, in ascending order.
 
-Word hashes have 48 bits: an unknown word passes for a known one with probability V / 2**48.
+Words and sequences are told apart by 64-bit hashes.
 
-Defined cases: a null text counts as empty and consists of its end; without any training text every
-probability is 1.
+Defined cases: a null text counts as empty and consists of its end; a row without a doc_id is scored like any
+other; without any training text every probability is 1.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,43 +37,52 @@ from fadewatch.llm.tables import map_batches
 from fadewatch.llm.words import mix, split_words, text_slices
 from fadewatch.session import work_path
 
-ORDER, RANGE_BYTES, BLOCK_TOKENS = 3, 16 << 20, 2_000_000
-END = np.uint64(1)
+ORDER, RANGE_BYTES, BLOCK_TOKENS = 3, 16 << 20, 1_000_000
+END, UNKNOWN = np.uint64(1), np.iinfo(np.uint64).max
 AFTER = ("total", "once", "twice", "often")  # what follows: sum of counts, and how many have a count of 1, 2 and more
-FIELDS = ("uses", "before", *AFTER)  # occurrences; distinct tokens before
+FIELDS = ("before", *AFTER)  # before: distinct tokens that stand before a sequence
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of consecutive texts, the order - 1 tokens before each (a row each, nearest last), and where texts start."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of consecutive texts, as hashes, and where texts start."""
     words = split_words(data, offsets, lower=True)
     texts = len(offsets) - 1
     tokens = np.full(len(words.hashes) + texts, END)
     place = np.arange(len(words.hashes)) + np.repeat(np.arange(texts), np.diff(words.first))
-    tokens[place] = np.maximum(words.hashes >> np.uint64(16), END + np.uint64(1))
-    first = words.first[:-1] + np.arange(texts)
+    tokens[place] = np.maximum(words.hashes, END + np.uint64(1))
+    return tokens, words.first[:-1] + np.arange(texts)
+
+
+def _sequences(tokens: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
+    """A column for each token: the order - 1 tokens before it and itself. Texts end with the same token."""
     within = np.arange(len(tokens)) - np.repeat(first, np.diff(np.append(first, len(tokens))))
-    before = [np.where(within >= back, np.roll(tokens, back), END) for back in range(order - 1, 0, -1)]
-    return tokens, np.array(before, np.uint64).reshape(order - 1, len(tokens)), first
+    return np.stack([np.where(within >= back, np.roll(tokens, back), tokens[-1]) for back in range(order - 1, -1, -1)])
 
 
 def _hashes(sequences: np.ndarray) -> np.ndarray:
     """Hash of each column."""
     out = np.zeros(sequences.shape[1], np.uint64)
     for row in sequences:
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + row)
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + row.astype(np.uint64))
     return out
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same numbers in as few bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Six bytes of each number."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """Numbers, compressed with the first bytes of all of them together, then the second ones."""
+    narrow = _narrow(values)
+    places = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstd.ZstdCompressor(level=1).compress(places.tobytes())
 
 
-def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    raw = np.frombuffer(b"".join(p.as_py() for p in packed), np.uint8).reshape(-1, 6)
-    out = np.zeros((len(raw), 8), np.uint8)
-    out[:, :6] = raw
-    return out.view("<u8").ravel()
+def _unpack(packed: bytes) -> np.ndarray:
+    width = packed[0]
+    places = np.frombuffer(zstd.ZstdDecompressor().decompress(packed[1:]), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(places.T).view(f"<u{width}").ravel()
 
 
 def _ranges(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
@@ -85,36 +96,65 @@ def _ranges(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
             yield k, slice(a, b)
 
 
-def _rows(sequences: np.ndarray, fields: list[np.ndarray], names: tuple[str, ...], bits: int) -> pa.Table:
-    """One row per range of hashes, with its sequences and their fields."""
-    order = np.argsort(hashes := _hashes(sequences))
+def _merge(hashes: np.ndarray, columns: np.ndarray, fields: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ascending distinct hashes, their columns, and the sums of their fields."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    sums = [np.add.reduceat(f[order], first, dtype=np.int64) if len(first) else f for f in fields]
+    return hashes[first], columns[:, order[first]], sums
+
+
+def _rows(hashes: np.ndarray, columns: np.ndarray, fields: dict[str, np.ndarray], names: tuple[str, ...], bits: int) -> pa.Table:
+    """One row per range of ascending hashes, with its columns and fields; fields that are not given are null."""
     rows = []
-    for k, own in _ranges(hashes[order], bits):
-        at = order[own]
-        at = at[np.lexsort(sequences[::-1, at])]  # equal words side by side take little room in the shuffle
-        rows.append((k, _pack(sequences[:, at].ravel()), *(f[at].astype("<u8").tobytes() for f in fields)))
-    columns = list(zip(*rows, strict=True)) or [()] * (2 + len(names))
+    for k, own in _ranges(hashes, bits):
+        part = columns[:, own]
+        if len(part) > 1:  # equal words side by side take little room
+            order = np.argsort((part[0].astype(np.uint64) << np.uint64(32)) ^ part[1])
+        else:
+            order = np.argsort(part[0])
+        packed = (_pack(fields[f][own][order]) if f in fields else None for f in names)
+        rows.append((k, _pack(part[:, order].ravel()), *packed))
+    values = list(zip(*rows, strict=True)) or [()] * (2 + len(names))
     kinds = [pa.int32()] + [pa.binary()] * (1 + len(names))
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "words", *names])
+    return pa.table([pa.array(c, k) for c, k in zip(values, kinds, strict=True)], ["part", "words", *names])
 
 
 def _schema(names: tuple[str, ...]) -> str:
     return "part int, words binary, " + ", ".join(f"{name} binary" for name in names)
 
 
-def _count(order: int, bits: int):
+def _read(blocks: pa.Table, length: int, names: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Columns and fields of all rows of a range."""
+    columns = [_unpack(words.as_py()).reshape(length, -1) for words in blocks["words"]]
+    fields = [
+        np.concatenate([_unpack(f.as_py()) if f.is_valid else np.zeros(c.shape[1], np.uint8) for f, c in zip(blocks[name], columns, strict=True)])
+        for name in names
+    ]
+    return np.concatenate(columns, axis=1), fields
+
+
+def _count(bits: int, order: int, folder: str | None = None):
+    """Count sequences of word numbers from the folder, or single words by their hashes if none is given."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
 
         def counted() -> list[pa.RecordBatch]:
-            sequences = np.concatenate(held, axis=1)
-            distinct, uses = _merge(sequences, [np.ones(sequences.shape[1], np.int64)])[1:]
-            return _rows(distinct, uses, ("uses",), bits).to_batches()
+            columns = np.concatenate(held, axis=1)
+            hashes = _hashes(columns) if folder else columns[0]
+            hashes, columns, (uses,) = _merge(hashes, columns, [np.ones(len(hashes), np.uint8)])
+            return _rows(hashes, columns, {"uses": uses}, ("uses",), bits).to_batches()
 
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
-                tokens, before, _ = _tokens(data, offsets, order)
-                held.append(np.vstack([before, tokens]))
+                tokens, first = _tokens(data, offsets)
+                if folder:
+                    (numbers,) = _look_up(f"{folder}/word", bits, tokens, ("number",), UNKNOWN)
+                    held.append(_narrow(_sequences(numbers, first, order)))
+                else:
+                    held.append(tokens[None])
                 total += len(tokens)
                 if total >= BLOCK_TOKENS:
                     yield from counted()
@@ -135,18 +175,19 @@ def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
         os.replace(made, f"{folder}/{name}-{field}.npy")
 
 
-def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    """How many counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]
+def _number_words(folder: str, bits: int):
+    """Save a range of the words with their counts and numbers, the most frequent first."""
 
+    def run(blocks: pa.Table) -> pa.Table:
+        part = blocks["part"][0].as_py()
+        columns, (uses,) = _read(blocks, 1, ("uses",))
+        hashes, _, (uses,) = _merge(columns[0], columns, [uses])
+        numbers = np.empty(len(hashes), np.uint64)
+        numbers[np.argsort(-uses, kind="stable")] = np.arange(len(hashes), dtype=np.uint64) << np.uint64(bits) | np.uint64(part)
+        _save(folder, f"word-{part}", hash=hashes, uses=_narrow(uses), number=_narrow(numbers))
+        return pa.table({"tokens": [int(uses.sum())], "words": [len(hashes)]})
 
-def _merge(sequences: np.ndarray, fields: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Ascending hashes of the distinct sequences, the sequences, and the sums of their fields."""
-    order = np.argsort(hashes := _hashes(sequences))
-    hashes = hashes[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
-    sums = [np.add.reduceat(f[order], first, dtype=np.int64) if len(first) else f for f in fields]
-    return hashes[first], sequences[:, order[first]], sums
+    return run
 
 
 def _merge_blocks(folder: str, length: int, order: int, bits: int):
@@ -154,26 +195,41 @@ def _merge_blocks(folder: str, length: int, order: int, bits: int):
     names = ("uses",) if length == order else FIELDS
 
     def run(blocks: pa.Table) -> pa.Table:
-        sequences = np.concatenate([_unpack(blocks["words"].slice(i, 1)).reshape(length, -1) for i in range(len(blocks))], axis=1)
-        fields = [np.frombuffer(b"".join(p.as_py() for p in blocks[f]), "<u8") for f in names]
-        hashes, sequences, fields = _merge(sequences, fields)
-        kept = dict(zip(names, fields, strict=True))
-        uses, counts = kept["uses"], kept["uses" if length == order else "before"]
-        packed = {f: v.astype(np.min_scalar_type(v.max())) for f, v in kept.items() if f != "uses" or length in (1, order)}
-        _save(folder, f"{length}-{blocks['part'][0].as_py()}", hash=hashes, ends=_counts_of_counts(counts), **packed)
+        columns, fields = _read(blocks, length, names)
+        hashes, columns, fields = _merge(_hashes(columns), columns, fields)
+        kept, counts = dict(zip(names, fields, strict=True)), fields[0]
+        ends = np.bincount(np.minimum(counts, 5), minlength=6)[1:]  # how many counts are 1, 2, 3, 4 and more
+        _save(folder, f"{length}-{blocks['part'][0].as_py()}", hash=hashes, ends=ends, **{f: _narrow(v) for f, v in kept.items()})
         if length == 1:
-            return pa.table({"tokens": [int(uses.sum())], "words": [len(hashes)], "pairs": [int(counts.sum())]})
+            return pa.table({"pairs": [int(counts.sum())]})
         seen = counts > 0  # others only stand before a first word
-        sequences, uses, counts = sequences[:, seen], uses[seen], counts[seen]
-        none, one = np.zeros(len(counts), np.int64), np.ones(len(counts), np.int64)
-        ends, starts = [uses, one, *[none] * 4], [none, none, counts, counts == 1, counts == 2, counts > 2]
-        both = [np.concatenate(pair).astype(np.int64) for pair in zip(ends, starts, strict=True)]
-        _, shorter, sums = _merge(np.concatenate([sequences[1:], sequences[:-1]], axis=1), both)
-        return _rows(shorter, sums, FIELDS, bits)
+        columns, counts = columns[:, seen], counts[seen]
+        after = [counts, *(part.astype(np.uint8) for part in (counts == 1, counts == 2, counts > 2))]
+        found = []
+        for shorter, given, sums in ((columns[1:], ("before",), [np.ones(len(counts), np.uint8)]), (columns[:-1], AFTER, after)):
+            own, shorter, sums = _merge(_hashes(shorter), shorter, sums)
+            found.append(_rows(own, shorter, dict(zip(given, sums, strict=True)), FIELDS, bits))
+        return pa.concat_tables(found)
 
     return run
 
 
+def _counts_of_counts(df: DataFrame, folder: str, order: int, bits: int) -> list[list[int]]:
+    """Per length, how many sequences have a count of 1, 2, 3, 4 and more; ranges are read by tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in batch["id"].to_pylist():
+                for length in range(1, order + 1):
+                    if os.path.exists(path := f"{folder}/{length}-{k}-ends.npy"):
+                        yield pa.RecordBatch.from_pydict({"length": [length], "ends": [np.load(path)]})
+
+    ends = df.sparkSession.range(1 << bits).mapInArrow(run, "length long, ends array<long>")
+    sums = ends.groupBy("length").agg(F.array(*(F.sum(F.col("ends")[k]) for k in range(5))).alias("ends"))
+    found = {r.length: r.ends for r in sums.collect()}
+    return [found.get(length, [0] * 5) for length in range(1, order + 1)]
+
+
 def _shared_folder(df: DataFrame) -> str:
     """A new folder for the model under the shared work folder, as a path that processes can open."""
     url = urlparse(work_path(df.sparkSession, "language-model"))
@@ -182,9 +238,9 @@ def _shared_folder(df: DataFrame) -> str:
     return url.path
 
 
-def _discounts(ends: np.ndarray) -> list[float]:
+def _discounts(ends: list[int]) -> list[float]:
     """Modified Kneser-Ney discounts for counts of 0, 1, 2 and more, kept between 0 and the count."""
-    n1, n2, n3, n4 = (float(n) for n in ends)
+    n1, n2, n3, n4, _ = (float(n) for n in ends)
     y = n1 / (n1 + 2 * n2) if n1 else 0.0
     raw = [k - (k + 1) * y * after / at if at else k * 0.5 for k, at, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
     return [0.0, *(min(max(d, 0.05 * k), 0.95 * k) for k, d in enumerate(raw, 1))]
@@ -200,18 +256,22 @@ def train(docs: DataFrame, folder: str | None = None, range_bytes: int = RANGE_B
     folder = folder or _shared_folder(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(max(0, size - 1) // range_bytes).bit_length()
-    merged = docs.select("text").mapInArrow(_count(order, bits), _schema(("uses",)))
+    os.makedirs(folder, exist_ok=True)
+
+    def total(df: DataFrame, *names: str) -> dict[str, int]:
+        return df.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names)).first().asDict()
+
+    words = docs.select("text").mapInArrow(_count(bits, 1), _schema(("uses",)))
+    facts = total(words.groupBy("part").applyInArrow(_number_words(folder, bits), "tokens long, words long"), "tokens", "words")
+    merged = docs.select("text").mapInArrow(_count(bits, order, folder), _schema(("uses",)))
     for length in range(order, 0, -1):
-        schema = _schema(FIELDS) if length > 1 else "tokens long, words long, pairs long"
+        schema = _schema(FIELDS) if length > 1 else "pairs long"
         merged = merged.groupBy("part").applyInArrow(_merge_blocks(folder, length, order, bits), schema)
-    totals = merged.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "words", "pairs"))).first().asDict()
-    os.makedirs(folder, exist_ok=True)
-    files = os.listdir(folder)
-    ends = [
-        sum((np.load(f"{folder}/{f}") for f in files if f.startswith(f"{length}-") and f.endswith("-ends.npy")), np.zeros(4))
-        for length in range(1, order + 1)
-    ]
-    facts = totals | {"bits": bits, "order": order, "discounts": [_discounts(found) for found in ends]}
+    facts |= total(merged, "pairs") | {"bits": bits, "order": order}
+    ends = _counts_of_counts(docs, folder, order, bits)
+    facts["discounts"] = [_discounts(found) for found in ends]
+    n1, n2, *more = ends[0]
+    facts["word_mass"] = float(np.dot(facts["discounts"][0][1:], (n1, n2, sum(more)))) / facts["pairs"] if facts["pairs"] else 1.0
     with open(f"{folder}/model.json", "w") as file:
         json.dump(facts, file)
     return folder
@@ -223,6 +283,21 @@ def _mapped(path: str) -> np.ndarray | None:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
 
+def _look_up(start: str, bits: int, hashes: np.ndarray, fields: tuple[str, ...], missing: int = 0) -> list[np.ndarray]:
+    """Fields of each hash from the files whose paths begin with start; missing where a hash is unknown."""
+    hashes, place = np.unique(hashes, return_inverse=True)
+    out = [np.full(len(hashes), missing, np.uint64) for _ in fields]
+    for k, own in _ranges(hashes, bits):
+        known = _mapped(f"{start}-{k}-hash.npy")
+        if known is not None:
+            at = np.searchsorted(known, hashes[own])
+            at[at == len(known)] = 0
+            hit = known[at] == hashes[own]
+            for values, field in zip(out, fields, strict=True):
+                values[own][hit] = _mapped(f"{start}-{k}-{field}.npy")[at[hit]]
+    return [values[place] for values in out]
+
+
 class Model:
     """A trained model, mapped from its folder."""
 
@@ -231,47 +306,29 @@ class Model:
             self.facts = json.load(file)
         self.folder, self.bits = folder, self.facts["bits"]
         self.order, self.cuts = self.facts["order"], np.array(self.facts["discounts"])
-        self.word_mass = self._left_for_any_word()
 
-    def _find(self, sequences: np.ndarray, fields: tuple[str, ...]) -> list[np.ndarray]:
-        """Fields of each column, 0 where a sequence is unknown."""
-        kind, (hashes, place) = len(sequences), np.unique(_hashes(sequences), return_inverse=True)
-        out = [np.zeros(len(hashes)) for _ in fields]
-        for k, own in _ranges(hashes, self.bits):
-            known = _mapped(f"{self.folder}/{kind}-{k}-hash.npy")
-            if known is not None:
-                at = np.searchsorted(known, hashes[own])
-                at[at == len(known)] = 0
-                hit = known[at] == hashes[own]
-                for values, field in zip(out, fields, strict=True):
-                    values[own][hit] = _mapped(f"{self.folder}/{kind}-{k}-{field}.npy")[at[hit]]
-        return [values[place] for values in out]
-
-    def log10(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token: its log10 probability after the tokens before it (rows, nearest last), and its count in training."""
-        sequences = np.vstack([before, tokens])
-        uses, ahead = self._find(sequences[-1:], ("uses", "before"))
-        p = (ahead - self._cut(1, ahead)) / max(1, self.facts["pairs"]) + self.word_mass / (self.facts["words"] + 1)
+    def words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number and count in training of each token; an unknown one has the number UNKNOWN."""
+        numbers, uses = _look_up(f"{self.folder}/word", self.bits, tokens, ("number", "uses"), UNKNOWN)
+        return numbers, np.where(numbers == UNKNOWN, 0, uses).astype(np.int64)
+
+    def log10(self, sequences: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last token of each column of word numbers, after those before it."""
+        (ahead,) = self._find(sequences[-1:], ("before",))
+        p = (ahead - self._cut(1, ahead)) / max(1, self.facts["pairs"]) + self.facts["word_mass"] / (self.facts["words"] + 1)
         for length in range(2, len(sequences) + 1):
             total, *after = self._find(sequences[-length:-1], AFTER)
             (count,) = self._find(sequences[-length:], ("uses" if length == self.order else "before",))
             left = np.stack(after, 1) @ self.cuts[length - 1][1:]
             p = np.where(total > 0, (count - self._cut(length, count) + left * p) / np.maximum(total, 1), p)
-        return np.log10(p), uses
+        return np.log10(p)
+
+    def _find(self, sequences: np.ndarray, fields: tuple[str, ...]) -> list[np.ndarray]:
+        return _look_up(f"{self.folder}/{len(sequences)}", self.bits, _hashes(sequences), fields)
 
     def _cut(self, length: int, counts: np.ndarray) -> np.ndarray:
         return self.cuts[length - 1][np.minimum(counts, 3).astype(int)]
 
-    def _left_for_any_word(self) -> float:
-        """Share of probability that the discounts of single words leave for any word."""
-        if not self.facts["pairs"]:
-            return 1.0
-        taken = 0.0
-        for k in range(1 << self.bits):
-            if (ahead := _mapped(f"{self.folder}/1-{k}-before.npy")) is not None:
-                taken += float(np.bincount(np.minimum(ahead, 3).astype(int), minlength=4) @ self.cuts[0])
-        return taken / self.facts["pairs"]
-
 
 @cache
 def _model(folder: str) -> Model:
@@ -289,8 +346,9 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
         model, rows = _model(folder), []
         facts = model.facts
         for _, data, offsets in text_slices(batch["text"]):
-            tokens, before, first = _tokens(data, offsets, model.order)
-            score, count = model.log10(before, tokens)
+            tokens, first = _tokens(data, offsets)
+            numbers, count = model.words(tokens)
+            score = model.log10(_sequences(numbers, first, model.order))
             base = np.log10((count + 1) / (facts["tokens"] + facts["words"] + 1))
             lengths = np.diff(np.append(first, len(tokens)))
             rows.append([lengths, *(np.add.reduceat(v, first) for v in ((count > 0).astype(np.int64), base, score))])

@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,6 +181,12 @@ def test_mixture_meets_its_targets(docs, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def _numbers(model, data):
+    """Word numbers of a text and its end, and that of any other word."""
+    tokens, _ = language_model._tokens(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    return model.words(np.append(tokens, np.uint64(777)))[0]
+
+
 def test_language_model_is_a_distribution_and_beats_single_words(spark, nothing):
     text = "the cat sat on the mat and the dog sat on the log"
     train = spark.createDataFrame([(1, text), (2, text.upper()), (3, "a cat and a dog"), (4, None)], "doc_id long, text string")
@@ -192,11 +200,9 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark, nothing)
     assert rows[99].score > rows[99].base_score
     model = language_model.Model(folder)
     data = " ".join(known).encode()
-    import numpy as np
-
-    tokens, _, _ = language_model._tokens(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-    for before in {*tokens.tolist(), 12345}:
-        p = 10 ** model.log10(np.full(len(tokens) + 1, before, np.uint64), np.append(tokens, np.uint64(777)))[0]
+    numbers = _numbers(model, data)
+    for before in numbers:
+        p = 10 ** model.log10(np.stack([np.full(len(numbers), before), numbers]))
         assert p.sum() == pytest.approx(1)  # all known words, the end, and one share for any other
     assert language_model.score_texts(train, language_model.train(nothing)).agg(F.sum("score")).first()[0] == 0
 
@@ -212,15 +218,55 @@ def test_language_model_looks_back_two_words(spark):
         score = {r.doc_id: r.score for r in language_model.score_texts(tests, folder).collect()}
         gap[order] = score[1] - score[2]
         model = language_model.Model(folder)
-        import numpy as np
-
-        tokens, before, _ = language_model._tokens(np.frombuffer(b"red then stop go green", np.uint8), np.array([0, 22]), model.order)
-        for context in before.T:
-            p = 10 ** model.log10(np.repeat(context[:, None], len(tokens) + 1, 1), np.append(tokens, np.uint64(777)))[0]
+        numbers = _numbers(model, b"red then stop go green")
+        for context in language_model._sequences(numbers[:-1], np.array([0]), model.order)[1:].T:
+            p = 10 ** model.log10(np.vstack([np.repeat(context[:, None], len(numbers), 1), numbers]))
             assert p.sum() == pytest.approx(1)
     assert gap[None] > 1 and gap[4] > 1 and abs(gap[2]) < 0.01
 
 
+def _probability(texts, order, context, token):
+    """Interpolated modified Kneser-Ney by the textbook, from plain counts of all sequences."""
+    padded = [["$"] * (order - 1) + t.split() + ["$"] for t in texts]
+    highest = Counter(tuple(p[i - order + 1 : i + 1]) for p in padded for i in range(order - 1, len(p)))
+    counts = {order: highest}
+    for length in range(order - 1, 0, -1):
+        counts[length] = Counter(longer[1:] for longer, n in counts[length + 1].items())
+    words = {w for p in padded for w in p}
+
+    def discount(length, count):
+        n = Counter(counts[length].values())
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.0
+        k = min(count, 3)
+        d = k - (k + 1) * y * n[k + 1] / n[k] if n[k] else k * 0.5
+        return min(max(d, 0.05 * k), 0.95 * k) if k else 0.0
+
+    def p(length, before):
+        after = [n for seq, n in counts[length].items() if seq[:-1] == before]
+        lower = p(length - 1, before[1:]) if length > 1 else 1 / (len(words) + 1)
+        if not after:
+            return lower
+        count = counts[length][(*before, token)]
+        return (count - discount(length, count) + sum(discount(length, n) for n in after) * lower) / sum(after)
+
+    return p(order, tuple(context[len(context) - order + 1 :]) if order > 1 else ())
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_plain_counts(spark, monkeypatch, order):
+    texts = ["the cat sat on the mat", "the dog sat on the log", "a cat and a dog sat", "", "the cat sat on a log", "on the mat the cat sat"] * 2
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 7)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    folder = language_model.train(rows, range_bytes=20, order=order)
+    assert language_model.Model(folder).bits > 2
+    tests = ["the cat sat on the mat", "a dog on the dog", "new words sat on", ""]
+    scores = language_model.score_texts(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), folder).collect()
+    for row in scores:
+        tokens = ["$"] * (order - 1) + tests[row.doc_id].split() + ["$"]
+        p = [_probability(texts, order, tokens[:i], tokens[i]) for i in range(order - 1, len(tokens))]
+        assert row.score == pytest.approx(sum(math.log10(v) for v in p))
+
+
 def test_web_archives_round_trip(spark):
     # made-up pages with equal, empty and missing payloads
     pages = [(3, "http://a.example/ü", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b.example", None), (5, "x", ""), (None, "y", "<p>é</p>"),
