@@ -12,7 +12,8 @@ The files lie in a folder that the driver and all executors see under one path.
 as a whole, so a task that runs twice leaves them as they were. To score texts, workers map the files
 and look up each distinct sequence of a slice once, in ascending order.
 
-Words and sequences are told apart by 64-bit hashes.
+Words are told apart by 64-bit hashes. Of a sequence's hash the files keep 32 bits beyond those that its place
+tells, so an unknown sequence passes for a known one about once in 2**28 times.
 
 Defined cases: a null text counts as empty and consists of its end; a row without a doc_id is scored like any
 other; without any training text every probability is 1.
@@ -37,7 +38,7 @@ from fadewatch.llm.tables import map_batches
 from fadewatch.llm.words import mix, split_words, text_slices
 from fadewatch.session import work_path
 
-ORDER, RANGE_BYTES, BLOCK_TOKENS = 3, 16 << 20, 1_000_000
+ORDER, RANGE_BYTES, BLOCK_TOKENS, IN_PLACE = 3, 16 << 20, 1_000_000, 16
 END, UNKNOWN = np.uint64(1), np.iinfo(np.uint64).max
 AFTER = ("total", "once", "twice", "often")  # what follows: sum of counts, and how many have a count of 1, 2 and more
 FIELDS = ("before", *AFTER)  # before: distinct tokens that stand before a sequence
@@ -106,28 +107,32 @@ def _merge(hashes: np.ndarray, columns: np.ndarray, fields: list[np.ndarray]) ->
 
 
 def _rows(hashes: np.ndarray, columns: np.ndarray, fields: dict[str, np.ndarray], names: tuple[str, ...], bits: int) -> pa.Table:
-    """One row per range of ascending hashes, with its columns and fields; fields that are not given are null."""
+    """One row per range of ascending hashes, with its columns and fields; fields that are not given are null.
+
+    Columns are sorted, and the first one is kept as differences, so that equal words take little room.
+    """
     rows = []
     for k, own in _ranges(hashes, bits):
-        part = columns[:, own]
-        if len(part) > 1:  # equal words side by side take little room
-            order = np.argsort((part[0].astype(np.uint64) << np.uint64(32)) ^ part[1])
-        else:
-            order = np.argsort(part[0])
-        packed = (_pack(fields[f][own][order]) if f in fields else None for f in names)
-        rows.append((k, _pack(part[:, order].ravel()), *packed))
+        part = columns[:, own].astype(np.uint64)
+        order = np.argsort(part[0] if len(part) == 1 else (part[0] << np.uint64(32)) ^ part[1])
+        part = part[:, order]
+        words = [_pack(np.diff(part[0], prepend=np.uint64(0))), *map(_pack, part[1:])]
+        rows.append((k, words, *(_pack(fields[f][own][order]) if f in fields else None for f in names)))
     values = list(zip(*rows, strict=True)) or [()] * (2 + len(names))
-    kinds = [pa.int32()] + [pa.binary()] * (1 + len(names))
+    kinds = [pa.int32(), pa.list_(pa.binary())] + [pa.binary()] * len(names)
     return pa.table([pa.array(c, k) for c, k in zip(values, kinds, strict=True)], ["part", "words", *names])
 
 
 def _schema(names: tuple[str, ...]) -> str:
-    return "part int, words binary, " + ", ".join(f"{name} binary" for name in names)
+    return "part int, words array<binary>, " + ", ".join(f"{name} binary" for name in names)
 
 
-def _read(blocks: pa.Table, length: int, names: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
+def _read(blocks: pa.Table, names: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Columns and fields of all rows of a range."""
-    columns = [_unpack(words.as_py()).reshape(length, -1) for words in blocks["words"]]
+    columns = []
+    for words in blocks["words"]:
+        first, *others = (_unpack(w) for w in words.as_py())
+        columns.append(np.stack([_narrow(np.cumsum(first, dtype=np.uint64)), *others]))
     fields = [
         np.concatenate([_unpack(f.as_py()) if f.is_valid else np.zeros(c.shape[1], np.uint8) for f, c in zip(blocks[name], columns, strict=True)])
         for name in names
@@ -139,13 +144,11 @@ def _count(bits: int, order: int, folder: str | None = None):
     """Count sequences of word numbers from the folder, or single words by their hashes if none is given."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = [], 0
+        held, uses, total = [], [], 0
 
-        def counted() -> list[pa.RecordBatch]:
+        def merged() -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
             columns = np.concatenate(held, axis=1)
-            hashes = _hashes(columns) if folder else columns[0]
-            hashes, columns, (uses,) = _merge(hashes, columns, [np.ones(len(hashes), np.uint8)])
-            return _rows(hashes, columns, {"uses": uses}, ("uses",), bits).to_batches()
+            return _merge(_hashes(columns) if folder else columns[0], columns, [np.concatenate(uses)])
 
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
@@ -155,12 +158,17 @@ def _count(bits: int, order: int, folder: str | None = None):
                     held.append(_narrow(_sequences(numbers, first, order)))
                 else:
                     held.append(tokens[None])
+                uses.append(np.ones(len(tokens), np.uint8))
                 total += len(tokens)
                 if total >= BLOCK_TOKENS:
-                    yield from counted()
-                    held, total = [], 0
+                    hashes, columns, sums = merged()
+                    held, uses, total = [columns], sums, len(hashes)
+                    if total > BLOCK_TOKENS // 2:
+                        yield from _rows(hashes, columns, {"uses": sums[0]}, ("uses",), bits).to_batches()
+                        held, uses, total = [], [], 0
         if total:
-            yield from counted()
+            hashes, columns, sums = merged()
+            yield from _rows(hashes, columns, {"uses": sums[0]}, ("uses",), bits).to_batches()
 
     return run
 
@@ -175,16 +183,35 @@ def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
         os.replace(made, f"{folder}/{name}-{field}.npy")
 
 
+def _place(hashes: np.ndarray, bits: int, more: int, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Where hashes of one range stand by the bits that follow the first ones, and what tells them apart there."""
+    rest = hashes << np.uint64(bits)
+    return rest >> np.uint64(64 - more), hashes if whole else (rest << np.uint64(more) >> np.uint64(32)).astype(np.uint32)
+
+
+def _save_range(start: str, bits: int, hashes: np.ndarray, fields: dict[str, np.ndarray], whole: bool = False) -> None:
+    """Save a range of ascending hashes with their fields; equal fields are saved once if that takes less room."""
+    more = (len(hashes) // IN_PLACE).bit_length()
+    place, rest = _place(hashes, bits, more, whole)
+    arrays = {"first": np.searchsorted(place, np.arange((1 << more) + 1, dtype=np.uint64)), "rest": rest}
+    _, one, kind = np.unique(_hashes(np.stack(list(fields.values()))), return_index=True, return_inverse=True)
+    if 2 * len(one) < len(hashes):
+        arrays["kind"], fields = _narrow(kind), {f: v[one] for f, v in fields.items()}
+    arrays |= {f: _narrow(v) for f, v in fields.items()}
+    folder, name = os.path.split(start)
+    _save(folder, name, **arrays | {"first": _narrow(arrays["first"])})
+
+
 def _number_words(folder: str, bits: int):
     """Save a range of the words with their counts and numbers, the most frequent first."""
 
     def run(blocks: pa.Table) -> pa.Table:
         part = blocks["part"][0].as_py()
-        columns, (uses,) = _read(blocks, 1, ("uses",))
-        hashes, _, (uses,) = _merge(columns[0], columns, [uses])
+        columns, (uses,) = _read(blocks, ("uses",))
+        hashes, _, (uses,) = _merge(columns[0].astype(np.uint64), columns, [uses])
         numbers = np.empty(len(hashes), np.uint64)
         numbers[np.argsort(-uses, kind="stable")] = np.arange(len(hashes), dtype=np.uint64) << np.uint64(bits) | np.uint64(part)
-        _save(folder, f"word-{part}", hash=hashes, uses=_narrow(uses), number=_narrow(numbers))
+        _save_range(f"{folder}/word-{part}", bits, hashes, {"number": numbers, "uses": uses}, whole=True)
         return pa.table({"tokens": [int(uses.sum())], "words": [len(hashes)]})
 
     return run
@@ -195,11 +222,13 @@ def _merge_blocks(folder: str, length: int, order: int, bits: int):
     names = ("uses",) if length == order else FIELDS
 
     def run(blocks: pa.Table) -> pa.Table:
-        columns, fields = _read(blocks, length, names)
+        columns, fields = _read(blocks, names)
         hashes, columns, fields = _merge(_hashes(columns), columns, fields)
         kept, counts = dict(zip(names, fields, strict=True)), fields[0]
         ends = np.bincount(np.minimum(counts, 5), minlength=6)[1:]  # how many counts are 1, 2, 3, 4 and more
-        _save(folder, f"{length}-{blocks['part'][0].as_py()}", hash=hashes, ends=ends, **{f: _narrow(v) for f, v in kept.items()})
+        part = blocks["part"][0].as_py()
+        _save_range(f"{folder}/{length}-{part}", bits, hashes, kept)
+        _save(folder, f"{length}-{part}", ends=ends)
         if length == 1:
             return pa.table({"pairs": [int(counts.sum())]})
         seen = counts > 0  # others only stand before a first word
@@ -280,7 +309,7 @@ def train(docs: DataFrame, folder: str | None = None, range_bytes: int = RANGE_B
 @cache
 def _mapped(path: str) -> np.ndarray | None:
     """A saved array, mapped; None if there is none."""
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    return np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
 
 
 def _look_up(start: str, bits: int, hashes: np.ndarray, fields: tuple[str, ...], missing: int = 0) -> list[np.ndarray]:
@@ -288,13 +317,21 @@ def _look_up(start: str, bits: int, hashes: np.ndarray, fields: tuple[str, ...],
     hashes, place = np.unique(hashes, return_inverse=True)
     out = [np.full(len(hashes), missing, np.uint64) for _ in fields]
     for k, own in _ranges(hashes, bits):
-        known = _mapped(f"{start}-{k}-hash.npy")
-        if known is not None:
-            at = np.searchsorted(known, hashes[own])
-            at[at == len(known)] = 0
-            hit = known[at] == hashes[own]
-            for values, field in zip(out, fields, strict=True):
-                values[own][hit] = _mapped(f"{start}-{k}-{field}.npy")[at[hit]]
+        first, rest = _mapped(f"{start}-{k}-first.npy"), _mapped(f"{start}-{k}-rest.npy")
+        if first is None or rest is None:
+            continue
+        at, wanted = _place(hashes[own], bits, (len(first) - 1).bit_length() - 1, rest.dtype == np.uint64)
+        low, end = first[at].astype(np.int64), first[at + np.uint64(1)].astype(np.int64)
+        high = end
+        while (searched := low < high).any():  # binary search of all at once, each in its own place
+            middle = (low + high) // 2
+            under = searched & (rest[np.minimum(middle, len(rest) - 1)] < wanted)
+            low, high = np.where(under, middle + 1, low), np.where(searched & ~under, middle, high)
+        hit = np.flatnonzero((low < end) & (rest[np.minimum(low, len(rest) - 1)] == wanted))
+        kind = _mapped(f"{start}-{k}-kind.npy")
+        row = low[hit] if kind is None else kind[low[hit]]
+        for values, field in zip(out, fields, strict=True):
+            values[own][hit] = _mapped(f"{start}-{k}-{field}.npy")[row]
     return [values[place] for values in out]
 
 
