@@ -1,15 +1,17 @@
-"""Document fingerprints: a Merkle tree over sections, paragraphs and short pieces of a text.
+"""Document fingerprints: a Merkle tree over sections, paragraphs and pieces of a text.
 
-Sections are separated by an empty line, paragraphs by a line feed. A paragraph's node is the SHA-256
-of its text, a section's node that of its paragraphs' nodes, the root that of its sections' nodes, so
-equal roots mean equal texts and a differing node leads to the edit. The lowest branches are pieces
-of up to eight words of one paragraph with a 32-bit hash each; they tell how alike two texts are.
+Sections are separated by an empty line, paragraphs by a line feed. A paragraph is cut into pieces after
+every word whose hash is divisible by PIECE_WORDS, so that a word put in or taken out changes the pieces around it
+and no others. A piece's node is its 64-bit hash, a paragraph's the SHA-256 of its pieces' nodes, a section's
+that of its paragraphs' and the root that of its sections'. Equal roots mean equal texts, up to
+colliding pieces; where roots differ, differing nodes lead to the edit.
 
-A fingerprint is one string: root, section nodes (16 digits each) and pieces (8 digits each), with
-":" between the levels. Everything is built from column functions.
+A fingerprint is one string: the root, ":", and the sections between "/". A section is 16 digits of its node
+and then its paragraphs, each "." with 8 digits of its node and 8 of every piece. Everything is
+built from column functions.
 
-Defined cases: a null text counts as empty; two texts without any piece are alike (1.0); words of
-over 64 characters are cut into pieces, so texts without spaces have branches too.
+Defined cases: a null text counts as empty and has one piece; words of over 64 characters are cut, so
+texts without spaces have several pieces.
 """
 
 from __future__ import annotations
@@ -19,38 +21,75 @@ from pyspark.sql import functions as F
 
 from fadewatch.llm.tables import stored
 
-PIECE = r"(?:[^\x20\x09-\x0D]{1,64}+[\x20\t]*+){1,8}+"
+WORD = r"[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]{1,64}+|$)"  # with the space before it; the last one may be space alone
+PIECE_WORDS = 8
 
 
-def pieces(text: Column) -> Column:
-    """32-bit hashes of the text's pieces, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda piece: F.hash(piece))
+def leaves(text: Column) -> Column:
+    """Nodes of the pieces of each paragraph of each section of a text. No paragraph has a line feed, so these mark the cuts."""
 
+    def pieces(paragraph: Column) -> Column:
+        words = F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0))
+        ends = F.transform(words, lambda w: F.when(F.hash(F.trim(w)) % PIECE_WORDS == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+        return F.transform(F.split(F.array_join(ends, ""), "\n"), lambda piece: F.xxhash64(piece))
 
-def section_nodes(text: Column) -> Column:
-    """SHA-256 node of each section, made from the nodes of its paragraphs."""
+    return F.transform(F.split(text, "\n\n"), lambda section: F.transform(F.split(section, "\n"), pieces))
 
-    def node(section: Column) -> Column:
-        return F.sha2(F.array_join(F.transform(F.split(section, "\n"), lambda p: F.sha2(p, 256)), ""), 256)
 
-    return F.transform(F.split(text, "\n\n"), node)
+def branches(tree: Column) -> Column:
+    """Sections of a tree of leaves, each an array of paragraphs with their node and the digits of their pieces."""
 
+    def paragraph(nodes: Column) -> Column:
+        digits = F.transform(nodes, lambda n: F.lpad(F.hex(n.bitwiseAND(0xFFFFFFFF)), 8, "0"))
+        return F.struct(F.sha2(F.array_join(nodes.cast("array<string>"), ","), 256).alias("node"), F.array_join(digits, "").alias("pieces"))
 
-def fingerprint(sections: Column, branches: Column) -> Column:
-    """One string from the nodes of the sections and the pieces."""
-    digits = F.transform(branches, lambda b: F.lpad(F.hex(b.bitwiseAND(0xFFFFFFFF)), 8, "0"))
-    return F.concat_ws(
-        ":",
-        F.sha2(F.array_join(sections, ""), 256),
-        F.array_join(F.transform(sections, lambda s: F.left(s, F.lit(16))), ""),
-        F.array_join(digits, ""),
-    )
+    return F.transform(tree, lambda section: F.transform(section, paragraph))
+
+
+def fingerprint(sections: Column) -> Column:
+    """The string of a text's branches."""
+
+    def written(section: Column) -> Column:
+        paragraphs = F.transform(section, lambda p: F.concat(F.lit("."), F.left(p["node"], F.lit(8)), p["pieces"]))
+        return F.concat(F.left(_node(section), F.lit(16)), F.array_join(paragraphs, ""))
+
+    return F.concat_ws(":", F.sha2(F.array_join(F.transform(sections, _node), ""), 256), F.array_join(F.transform(sections, written), "/"))
+
+
+def _node(section: Column) -> Column:
+    return F.sha2(F.array_join(section["node"], ""), 256)
+
+
+def changed_pieces(pairs: DataFrame, key: str, one: str, other: str) -> DataFrame:
+    """Pieces of fingerprint one that fingerprint other lacks: key, section, paragraph and piece, counted from 0.
+
+    Only branches whose nodes the other text lacks are followed down from the sections.
+    """
+
+    def sections(prints: str) -> DataFrame:
+        parts = F.split(F.split_part(prints, F.lit(":"), F.lit(2)), "/")
+        return pairs.select(key, F.posexplode(parts).alias("section", "branch"))
+
+    def paragraphs(found: DataFrame) -> DataFrame:
+        parts = F.split("branch", r"\.")
+        return found.select(key, "section", F.posexplode(F.slice(parts, 2, F.size(parts))).alias("paragraph", "branch"))
+
+    def pieces(found: DataFrame) -> DataFrame:
+        digits = F.regexp_extract_all(F.expr("substr(branch, 9)"), F.lit("[0-9A-F]{8}"), F.lit(0))
+        return found.select(key, "section", "paragraph", F.posexplode(digits).alias("piece", "branch"))
+
+    def lacking(found: DataFrame, there: DataFrame) -> DataFrame:
+        return found.join(there.select(key, "branch"), [key, "branch"], "left_anti")
+
+    own, others = sections(one), sections(other)
+    for deeper in (paragraphs, pieces):
+        own, others = deeper(lacking(own, others)), deeper(lacking(others, own))
+    return lacking(own, others).select(key, "section", "paragraph", "piece")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the distinct pieces of the richer text that the other text has too."""
-    most = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
-    return F.when(most == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / most)
+    return F.size(F.array_intersect(a, b)) / F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
 
 
 def next_ids(docs: DataFrame) -> DataFrame:
@@ -87,7 +126,7 @@ def edited_fingerprints(docs: DataFrame, share: int = 4) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     following = (
         texts.join(links, F.col("key") == F.col("next_key"))
-        .select("of_key", F.left("text", "need").alias("begins"), pieces(F.col("text")).alias("next_pieces"))
+        .select("of_key", F.left("text", "need").alias("begins"), F.flatten(F.flatten(leaves(F.col("text")))).alias("next_pieces"))
         .groupBy("of_key")
         .agg(F.min(F.struct("begins", "next_pieces")).alias("next"))
     )
@@ -96,13 +135,23 @@ def edited_fingerprints(docs: DataFrame, share: int = 4) -> DataFrame:
     return (
         texts.join(following, F.col("key") == F.col("of_key"), "left")
         .select(F.when(F.col("key") != "", F.col("key").cast("long")).alias("doc_id"), "text", edited.alias("edited"), "next.next_pieces")
-        .withColumns({"own": pieces(F.col("text")), "changed": pieces(F.col("edited"))})
+        .withColumns({"own": leaves(F.col("text")), "changed": leaves(F.col("edited"))})
         .select(
             "doc_id",
             F.length("text").cast("long").alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
-            fingerprint(section_nodes(F.col("text")), F.col("own")).alias("fingerprint"),
-            fingerprint(section_nodes(F.col("edited")), F.col("changed")).alias("edited_fingerprint"),
+            branches(F.col("own")).alias("own_branches"),
+            branches(F.col("changed")).alias("changed_branches"),
+            F.flatten(F.flatten("own")).alias("own"),
+            F.flatten(F.flatten("changed")).alias("changed"),
+            "next_pieces",
+        )
+        .select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            fingerprint(F.col("own_branches")).alias("fingerprint"),
+            fingerprint(F.col("changed_branches")).alias("edited_fingerprint"),
             likeness(F.col("own"), F.col("changed")).alias("near_edited"),
             likeness(F.col("own"), F.col("next_pieces")).alias("near_next"),
         )

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fadewatch.llm import jobs, language_model, web_archives
+from fadewatch.llm import jobs, language_model, merkle, web_archives
 from fadewatch.llm import near_copies as near_copies_module
 from fadewatch.llm.graph import components
 from fadewatch.llm.leaks import contained_items
@@ -155,6 +155,25 @@ def test_fingerprints_follow_texts(docs, nothing):
     assert edited_fingerprints(nothing).count() == 0
 
 
+def test_one_edit_changes_few_pieces_and_is_located(spark):
+    # invented text of three sections with two paragraphs each
+    text = "\n\n".join(words(100 * i, 90) + "\n" + words(100 * i + 50_000, 90) for i in range(3))
+    told = text.split(" ")
+    edits = {"start": "new " + text, "middle": " ".join([*told[:300], "new", *told[300:]]), "end": text + " new", "out": " ".join(told[:300] + told[301:])}
+    table = spark.createDataFrame([(name, text, edit) for name, edit in edits.items()], "name string, text string, edit string")
+    trees = table.select("name", merkle.leaves(F.col("text")).alias("a"), merkle.leaves(F.col("edit")).alias("b"))
+    flat = trees.select(merkle.likeness(F.flatten(F.flatten("a")), F.flatten(F.flatten("b"))).alias("near"))
+    assert all(0.9 < r.near < 1 for r in flat.collect())
+    prints = trees.select("name", *(merkle.fingerprint(merkle.branches(F.col(c))).alias(c) for c in "ab"))
+    found = {}
+    for r in merkle.changed_pieces(prints, "name", "b", "a").collect():
+        found.setdefault(r.name, set()).add((r.section, r.paragraph))
+    before = " ".join(told[:300])
+    middle = (before.count("\n\n"), before.rsplit("\n\n", 1)[-1].count("\n"))
+    assert found == {"start": {(0, 0)}, "middle": {middle}, "end": {(2, 1)}, "out": {middle}}
+    assert merkle.changed_pieces(prints, "name", "a", "a").count() == 0
+
+
 def test_mixture_meets_its_targets(docs, nothing):
     rows = mix_sources(docs, slots=1000).collect()
     assert len(rows) == len(ROWS)
