@@ -1,21 +1,24 @@
 """Toxicity by compression distance: is a passage shorter when compressed with toxic or with ordinary text?
 
 Two zstandard dictionaries are trained on a bounded sample of labelled texts (``per_class`` of each
-label). The ordinary one comes from passages of ordinary texts. The toxic one comes from the words that
-mark toxic texts: those that follow at least ``min_uses`` different words there and ``min_lift`` times
-fewer elsewhere. Different words before it are counted, not texts, because copies of one toxic text would
-otherwise make all its words look toxic. Toxic texts are mostly ordinary words, so both compressors also
-get the ordinary dictionary; the two lengths of a window then differ only by what is toxic in it.
+label): the ordinary one on passages of ordinary texts, the toxic one on those stretches of toxic texts that ordinary
+ones lack. Toxic texts are mostly ordinary words, and these must not fill the dictionary. A stretch is a run
+of words that follow at least ``min_uses`` different words in toxic texts and ``min_lift`` times fewer elsewhere.
+Different words before a word are counted, not texts, because copies of one toxic text would otherwise make all
+its words look toxic. Both compressors get the ordinary dictionary; the two lengths of a window then differ
+only by what is toxic in it.
 
 Every text is cut into overlapping windows. Its score comes from the largest gain, and from how many
-windows gain at all, by weights that are calibrated on the same sample. Case and white space do not
-count. An empty or null text has no gain and gets the lowest score.
+windows gain at all, by weights that are calibrated on the same sample, where a toxic text counts
+``toxic_weight`` times. Case and white space do not count. An empty or null text has no gain and gets the lowest score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 import zstandard as zstd
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fadewatch.llm.labelled import labelled_sample, with_scores
 
-PER_CLASS, MIN_USES, MIN_LIFT = 5_000, 4, 60
+PER_CLASS, MIN_USES, MIN_LIFT, TOXIC_WEIGHT = 5_000, 3, 20, 4
 WINDOW, STEP, PASSAGE = 64, 48, 256
 DICTIONARY_BYTES, PASSAGES = 16_384, 20_000
 GAINS = (1, 2, 3, 4, 6)
@@ -60,7 +63,7 @@ def _compressors(ordinary: bytes, toxic: bytes) -> tuple[zstd.ZstdCompressor, zs
 
 
 def _plain(text: bytes) -> bytes:
-    return b" " + b" ".join(text.lower().split()) + b" "
+    return b" " + b" ".join(text.decode().lower().encode().split()) + b" "
 
 
 def gains(ordinary: bytes, toxic: bytes, text: bytes) -> list[float]:
@@ -72,19 +75,20 @@ def gains(ordinary: bytes, toxic: bytes, text: bytes) -> list[float]:
     return [float(saved.max().clip(0, 16)), *np.log1p(counts), *(np.array(counts) / len(windows))]
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30) -> tuple[float, ...]:
+def _calibrate(x: np.ndarray, y: np.ndarray, toxic_weight: float, penalty: float = 1.0, steps: int = 30) -> tuple[float, ...]:
     """Logistic regression by Newton steps."""
+    counts = np.where(y == 1, toxic_weight, 1.0)
     x = np.column_stack([x, np.ones(len(x))])
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     for _ in range(steps):
         p = 1 / (1 + np.exp(-(x @ w).clip(-30, 30)))
-        w += np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        w += np.linalg.solve((x.T * (counts * p * (1 - p))) @ x + np.diag(ridge), x.T @ (counts * (y - p)) - ridge * w)
     return tuple(w.tolist())
 
 
-def _marking_words(sample: DataFrame, min_uses: int, min_lift: float) -> bytes:
-    """Words that mark toxic texts, the most used last, in at most DICTIONARY_BYTES."""
+def _marking_words(sample: DataFrame, min_uses: int, min_lift: float) -> set[bytes]:
+    """Words that mark toxic texts, at most DICTIONARY_BYTES of the most used ones."""
     words = F.filter(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     before = F.concat(F.array(F.lit("")), F.col("words"))
     uses = sample.select("label", words.alias("words")).where("size(words) > 0")
@@ -93,33 +97,51 @@ def _marking_words(sample: DataFrame, min_uses: int, min_lift: float) -> bytes:
     totals = sample.agg(F.sum("label").alias("toxic_texts"), F.count("*").alias("texts"))
     lift = F.expr("(toxic / toxic_texts) / ((every - toxic + 1) / (texts - toxic_texts + 1))")
     marking = counts.where(F.col("toxic") >= min_uses).join(F.broadcast(totals)).where(lift > min_lift)
-    rows = marking.orderBy(F.desc("toxic"), "word").limit(DICTIONARY_BYTES // 2).collect()
-    joined = b" ".join(r.word.encode() for r in reversed(rows) if len(r.word) <= WINDOW)
-    return b" " + joined[-DICTIONARY_BYTES:] + b" " if joined else b""
+    rows = marking.where(F.length("word") <= WINDOW).orderBy(F.desc("toxic"), "word").limit(DICTIONARY_BYTES).collect()
+    return {r.word.encode() for r in rows}
 
 
-def _ordinary_dictionary(sample: DataFrame) -> bytes:
-    """Dictionary of frequent passages, from PASSAGES passages of ordinary texts chosen by hash."""
+def _dictionary(texts: DataFrame, cut: Callable[[bytes], list[bytes]], k: int) -> bytes:
+    """Dictionary of what is frequent in up to PASSAGES samples, cut from texts and chosen by hash."""
 
-    def passages(batches):
+    def samples(batches):
         for pdf in batches:
-            plain = [_plain(t.encode()) for t in pdf["text"]]
-            pdf = pdf.assign(passage=[[p[i : i + PASSAGE] for i in range(0, len(p), PASSAGE)] for p in plain])
-            yield pdf[["passage"]].explode("passage")
+            yield pdf.assign(sample=[cut(_plain(t.encode())) for t in pdf["text"]])[["sample"]].explode("sample").dropna()
 
-    cut = sample.where("label = 0").select("text").mapInPandas(passages, "passage binary")
-    rows = [r.passage for r in cut.orderBy(F.xxhash64("passage"), "passage").limit(PASSAGES).collect()]
-    if sum(map(len, rows)) < 20 * DICTIONARY_BYTES:  # too few passages to choose from
-        return b"".join(bytes(r) for r in rows)[:DICTIONARY_BYTES]
-    return zstd.train_dictionary(DICTIONARY_BYTES, [bytes(r) for r in rows], k=32, d=6).as_bytes()
+    found = texts.select("text").mapInPandas(samples, "sample binary")
+    rows = [bytes(r.sample) for r in found.orderBy(F.xxhash64("sample"), "sample").limit(PASSAGES).collect()]
+    try:
+        return zstd.train_dictionary(DICTIONARY_BYTES, rows, k=k, d=6).as_bytes()
+    except (zstd.ZstdError, ValueError):  # too little text to choose from: all of it is known
+        return b"".join(dict.fromkeys(rows))[:DICTIONARY_BYTES]
+
+
+def _passages(plain: bytes) -> list[bytes]:
+    return [plain[i : i + PASSAGE] for i in range(0, len(plain), PASSAGE)]
+
+
+def _stretches(marking: set[bytes]) -> Callable[[bytes], list[bytes]]:
+    """Cut out the runs of marking words."""
+
+    def cut(plain: bytes) -> list[bytes]:
+        runs = groupby(plain.split(), marking.__contains__)
+        return [b" " + b" ".join(run) + b" " for marks, run in runs if marks]
+
+    return cut
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, min_uses: int = MIN_USES, min_lift: float = MIN_LIFT
+    docs: DataFrame,
+    labels: DataFrame,
+    per_class: int = PER_CLASS,
+    min_uses: int = MIN_USES,
+    min_lift: float = MIN_LIFT,
+    toxic_weight: float = TOXIC_WEIGHT,
 ) -> Toxicity:
     """Learn from labels (doc_id, label); label 1 marks toxic texts. Without toxic texts every score is low."""
     sample = labelled_sample(docs, labels, per_class)
-    ordinary, toxic = _ordinary_dictionary(sample), _marking_words(sample, min_uses, min_lift)
+    ordinary = _dictionary(sample.where("label = 0"), _passages, k=32)
+    toxic = _dictionary(sample.where("label = 1"), _stretches(_marking_words(sample, min_uses, min_lift)), k=24)
 
     def rows(batches):
         for pdf in batches:
@@ -127,7 +149,7 @@ def fit_toxicity(
 
     table = sample.mapInPandas(rows, "label double, gains array<double>").toPandas()  # numbers of the sample
     x = np.array(table["gains"].tolist(), float).reshape(len(table), 1 + 2 * len(GAINS))
-    return Toxicity(ordinary, toxic, _calibrate(x, table["label"].to_numpy()))
+    return Toxicity(ordinary, toxic, _calibrate(x, table["label"].to_numpy(), toxic_weight))
 
 
 def score_toxicity(docs: DataFrame, model: Toxicity) -> DataFrame:

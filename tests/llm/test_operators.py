@@ -358,7 +358,8 @@ def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     labels = texts.select("doc_id", F.col("text").contains("grumblefink").cast("int").alias("label"))
     model = fit_toxicity(texts, labels.where("doc_id < 2000"))
-    assert model.toxic.split() == [b"grumblefink"]
+    assert b" grumblefin" in model.toxic
+    assert not any(word.encode() in model.toxic for word in words(90_000, 60).split() + words(0, 60).split())
     assert score_toxicity(texts, model).where("doc_id = 2000").first().score < 0.5
 
 
