@@ -93,3 +93,17 @@ def with_position(df: DataFrame, order: Sequence[Column], position_col: str = "_
     starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0))
     start = F.element_at(F.array(*[F.lit(n).cast("long") for n in starts]), partition + 1)
     return numbered.withColumn(position_col, start + place).drop("_row")
+
+
+def shuffled_position(position: Column, size: int, *key: Column, steps: int = 24) -> Column:
+    """A one-to-one mapping of the positions 0 to size - 1, chosen by the key; no row is sorted or moved.
+
+    In every step each position may swap with its mirror image around a keyed point. Both hash the
+    larger of the two to decide, so they decide alike.
+    """
+
+    def step(at: Column, number: Column) -> Column:
+        mirror = F.pmod(F.pmod(F.xxhash64(number, *key), F.lit(size)) - at, F.lit(size))
+        return F.when(F.xxhash64(F.greatest(at, mirror), number, *key) % 2 == 0, mirror).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), position.cast("long"), step)

@@ -12,7 +12,7 @@ from ..operators import metrics as M
 from ..operators.features import FEATURE_NAMES
 from ..operators.leakage import assert_no_leakage, gate_matrix
 from ..operators.models import LABEL, FittedModel, fit_model
-from ..operators.ordering import with_position
+from ..operators.ordering import shuffled_position, with_position
 from ..operators.privacy import assert_public_safe, output_privacy_gate
 from ..operators.queue import build_queue
 from ..operators.rankers import heuristic_score
@@ -210,16 +210,14 @@ def permutation_importance_job(spark: SparkSession, root: str, params: RunParams
                                repeats: int = 5) -> DataFrame:
     """Drop in validation average precision when one feature is permuted, mean and std over repeats.
 
-    All (feature, repeat) variants are scored in one distributed transform: the
-    validation rows are replicated once per variant, each variant's permutation is
-    the salted-md5 order of the keys, and permuted values are attached with an
-    equi-join on (variant, position). Positions come from distributed running
-    totals, so no variant is ever gathered into one task.
+    All (feature, repeat) variants are scored in one distributed transform. The validation rows are
+    numbered once; a variant takes its feature's value from the row that a keyed one-to-one mapping
+    of these numbers names.
     """
     reg = Regimes(spark, root, params)
     model = fitted(reg, "rf")
-    val = reg.validation().where(F.col("is_declining_label").isNotNull()) \
-        .select(*KEY, *FEATURE_NAMES, "is_declining_label").checkpoint(eager=True)
+    labelled = reg.validation().where(F.col("is_declining_label").isNotNull()).select(*KEY, *FEATURE_NAMES, "is_declining_label")
+    val = with_position(labelled, [F.col(k).asc() for k in KEY], "_i").checkpoint(eager=True)
     n = val.count()
     seed = params.split.seed
     unchanged = model.score(val, "_score").withColumn("g", F.lit(0))
@@ -228,19 +226,10 @@ def permutation_importance_job(spark: SparkSession, root: str, params: RunParams
     arr = F.array(*[F.struct(F.lit(g).alias("g"), F.lit(FEATURE_NAMES[fi]).alias("feature"), F.lit(r).alias("rep"))
                     for g, (fi, r) in enumerate(variants)])
     rep = val.select("*", F.explode(arr).alias("v")).select("*", "v.g", "v.feature", "v.rep").drop("v")
-    key_order = [F.col("g").asc()] + [F.col(k).asc() for k in KEY]
-    salted = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("feature"), F.col("rep").cast("string"),
-                                *[F.col(k).cast("string") for k in KEY]))
-    by_key = with_position(rep, key_order, "_i").withColumn("_i", F.col("_i") - F.col("g") * F.lit(n))
-    picked = F.lit(None).cast("double")
-    for f in FEATURE_NAMES:
-        picked = F.when(F.col("feature") == f, F.col(f)).otherwise(picked)
-    by_hash = with_position(rep.select("g", *KEY, "feature", picked.alias("_pv")),
-                            [F.col("g").asc(), salted.asc()] + [F.col(k).asc() for k in KEY], "_j") \
-        .select("g", (F.col("_j") - F.col("g") * F.lit(n)).alias("_i"), "_pv")
-    permuted = by_key.join(by_hash, ["g", "_i"])
-    permuted = permuted.select(*KEY, "g", "is_declining_label", *[
-        F.when(F.col("feature") == f, F.col("_pv")).otherwise(F.col(f)).alias(f) for f in FEATURE_NAMES])
+    taken = shuffled_position(F.col("_i"), n, F.lit(seed), F.col("feature"), F.col("rep"))
+    values = val.select(F.col("_i").alias("_from"), F.struct(*FEATURE_NAMES).alias("_other"))
+    permuted = rep.withColumn("_from", taken).join(values, "_from").select(*KEY, "g", "is_declining_label", *[
+        F.when(F.col("feature") == f, F.col(f"_other.{f}")).otherwise(F.col(f)).alias(f) for f in FEATURE_NAMES])
     scored = model.score(permuted, "_score")
     ap = M.grouped_average_precision(scored, "g", "_score")
     names = spark.createDataFrame([(g, FEATURE_NAMES[fi], r) for g, (fi, r) in enumerate(variants)],
