@@ -90,25 +90,25 @@ def _both_scores(reg: Regimes, evaluation: str) -> DataFrame:
     return heuristic_score(scored, reg.params.rank).checkpoint(eager=True)
 
 
+def compare_rankers(both: DataFrame, evaluation: str, ks) -> DataFrame:
+    """Precision, recall and lift per k, average precision and ROC AUC of the rules and of the forest on the same rows."""
+    base = M.precision_recall_at_k(both, "heuristic_score", ks).select(
+        "k", F.col("precision_at_k").alias("baseline_precision"), F.col("recall_at_k").alias("baseline_recall"))
+    model = M.precision_recall_at_k(both, "rf_score", ks).select(
+        "k", F.col("precision_at_k").alias("model_precision"), F.col("recall_at_k").alias("model_recall"))
+    bc, mc = M.score_curves(both, "heuristic_score").first(), M.score_curves(both, "rf_score").first()
+    return base.join(model, "k").select(
+        F.lit(evaluation).alias("evaluation"), "k", "baseline_precision", "model_precision", "baseline_recall",
+        "model_recall", M.lift(F.col("model_precision"), F.col("baseline_precision")).alias("lift"),
+        F.lit(bc["average_precision"]).alias("baseline_average_precision"),
+        F.lit(mc["average_precision"]).alias("model_average_precision"),
+        F.lit(bc["roc_auc"]).alias("baseline_roc_auc"), F.lit(mc["roc_auc"]).alias("model_roc_auc"))
+
+
 def evaluation_two_regimes_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:
     reg = Regimes(spark, root, params)
-    frames = []
-    for evaluation in ("chronological", "client_grouped"):
-        both = _both_scores(reg, evaluation)
-        ks = params.rank.k_values
-        base = M.precision_recall_at_k(both, "heuristic_score", ks).select(
-            "k", F.col("precision_at_k").alias("baseline_precision"), F.col("recall_at_k").alias("baseline_recall"))
-        model = M.precision_recall_at_k(both, "rf_score", ks).select(
-            "k", F.col("precision_at_k").alias("model_precision"), F.col("recall_at_k").alias("model_recall"))
-        bc = M.score_curves(both, "heuristic_score").first()
-        mc = M.score_curves(both, "rf_score").first()
-        frames.append(base.join(model, "k").select(
-            F.lit(evaluation).alias("evaluation"), "k", "baseline_precision", "model_precision", "baseline_recall",
-            "model_recall", M.lift(F.col("model_precision"), F.col("baseline_precision")).alias("lift"),
-            F.lit(bc["average_precision"]).alias("baseline_average_precision"),
-            F.lit(mc["average_precision"]).alias("model_average_precision"),
-            F.lit(bc["roc_auc"]).alias("baseline_roc_auc"), F.lit(mc["roc_auc"]).alias("model_roc_auc")))
-    return frames[0].unionByName(frames[1])
+    first, second = (compare_rankers(_both_scores(reg, e), e, params.rank.k_values) for e in ("chronological", "client_grouped"))
+    return first.unionByName(second)
 
 
 def score_calibration_by_decile_job(spark: SparkSession, root: str, params: RunParams = DEFAULT) -> DataFrame:

@@ -15,7 +15,7 @@ from ..params import DEFAULT, RunParams
 from ..session import work_path
 from ..sources.warehouse import DAILY_FACT, DIM_CONTENT, QUERY_90D, read_daily_fact, read_table
 from . import inspection as I
-from .modeling import Regimes, fitted
+from .modeling import Regimes, compare_rankers, fitted
 from .reports import write_priority_queue
 from .snapshots import labels_job
 
@@ -84,17 +84,7 @@ def refresh_ranking_run(spark: SparkSession, root: str, params: RunParams = DEFA
                 .write.mode("overwrite").parquet(f"{out}/tree_importance")
             written.append(("tree_importance", f"{out}/tree_importance", len(imp)))
         both = heuristic_score(model.score(reg.test(evaluation), "rf_score"), params.rank).checkpoint(eager=True)
-        base = M.precision_recall_at_k(both, "heuristic_score", params.rank.k_values).select(
-            "k", F.col("precision_at_k").alias("baseline_precision"), F.col("recall_at_k").alias("baseline_recall"))
-        mod = M.precision_recall_at_k(both, "rf_score", params.rank.k_values).select(
-            "k", F.col("precision_at_k").alias("model_precision"), F.col("recall_at_k").alias("model_recall"))
-        bc, mc = M.score_curves(both, "heuristic_score").first(), M.score_curves(both, "rf_score").first()
-        frames.append(base.join(mod, "k").select(
-            F.lit(evaluation).alias("evaluation"), "*",
-            M.lift(F.col("model_precision"), F.col("baseline_precision")).alias("lift"),
-            F.lit(bc["average_precision"]).alias("baseline_average_precision"),
-            F.lit(mc["average_precision"]).alias("model_average_precision"),
-            F.lit(bc["roc_auc"]).alias("baseline_roc_auc"), F.lit(mc["roc_auc"]).alias("model_roc_auc")))
+        frames.append(compare_rankers(both, evaluation, params.rank.k_values))
     evaluation_df = frames[0].unionByName(frames[1])
     evaluation_df.write.mode("overwrite").parquet(f"{out}/evaluation")
     written.append(("evaluation", f"{out}/evaluation", spark.read.parquet(f"{out}/evaluation").count()))
