@@ -51,7 +51,7 @@ def quality_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> Da
     """Quality of every document, learned from the labels outside fold 0 of 5."""
     docs, held_out = _table(spark, root, "documents", "doc_id", "text"), _fold(5) == 0
     scored = score_quality(docs, fit_quality(docs, quality_labels(spark, root)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.7) -> D
     docs, held_out = _table(spark, root, "documents", "doc_id", "text"), _fold(3) == 1
     labels = _table(spark, root, "labels", "doc_id", F.col("toxic").alias("label")).where(~held_out)
     scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

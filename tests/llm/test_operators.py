@@ -368,5 +368,8 @@ def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
 def test_jobs_run_on_odd_tables(spark, odd_dir, job):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     pages = spark.read.parquet(f"{odd_dir}/pages.parquet").count()
-    rows = job(spark, odd_dir).count()
+    found = job(spark, odd_dir)
+    unknown = F.count_if(F.col("held_out").isNull()) if "held_out" in found.columns else F.lit(0)
+    rows, unknown = found.agg(F.count("*"), unknown).first()
+    assert unknown == 0
     assert 0 < rows < documents if job is jobs.benchmark_leaks else rows == (pages if job is jobs.archived_pages else documents)
