@@ -10,7 +10,8 @@ make no large task. Word numbers and counts are mostly small, so blocks take a f
 
 The files lie in a folder that the driver and all executors see under one path. Files are replaced
 as a whole, so a task that runs twice leaves them as they were. To score texts, workers map the files
-and look up each distinct sequence of a slice once, in ascending order.
+and look up each distinct sequence of a slice once, in ascending order. A range of one length is one file,
+which is closed once it is mapped: a large model has more ranges than a process may have open files.
 
 Words are told apart by 64-bit hashes. Of a sequence's hash the files keep 32 bits beyond those that its place
 tells, so an unknown sequence passes for a known one about once in 2**28 times.
@@ -25,7 +26,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -39,6 +40,7 @@ from fadewatch.llm.words import mix, split_words, text_slices
 from fadewatch.session import work_path
 
 ORDER, RANGE_BYTES, BLOCK_TOKENS, IN_PLACE = 3, 16 << 20, 1_000_000, 16
+MAPPED = 30_000  # files that a process maps at a time; Linux allows 65,530
 END, UNKNOWN = np.uint64(1), np.iinfo(np.uint64).max
 AFTER = ("total", "once", "twice", "often")  # what follows: sum of counts, and how many have a count of 1, 2 and more
 FIELDS = ("before", *AFTER)  # before: distinct tokens that stand before a sequence
@@ -54,6 +56,24 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tokens, words.first[:-1] + np.arange(texts)
 
 
+def _token_blocks(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of consecutive texts and where texts start, size tokens or a little more at a time.
+
+    Looking tokens up costs something for each range, so a large model is asked seldom for many.
+    """
+    held, starts, total = [], [], 0
+    for _, data, offsets in text_slices(column):
+        tokens, first = _tokens(data, offsets)
+        held.append(tokens)
+        starts.append(first + total)
+        total += len(tokens)
+        if total >= size:
+            yield np.concatenate(held), np.concatenate(starts)
+            held, starts, total = [], [], 0
+    if total:
+        yield np.concatenate(held), np.concatenate(starts)
+
+
 def _sequences(tokens: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
     """A column for each token: the order - 1 tokens before it and itself. Texts end with the same token."""
     within = np.arange(len(tokens)) - np.repeat(first, np.diff(np.append(first, len(tokens))))
@@ -151,8 +171,7 @@ def _count(bits: int, order: int, folder: str | None = None):
             return _merge(_hashes(columns) if folder else columns[0], columns, [np.concatenate(uses)])
 
         for batch in batches:
-            for _, data, offsets in text_slices(batch["text"]):
-                tokens, first = _tokens(data, offsets)
+            for tokens, first in _token_blocks(batch["text"], BLOCK_TOKENS // 2):
                 if folder:
                     (numbers,) = _look_up(f"{folder}/word", bits, tokens, ("number",), UNKNOWN)
                     held.append(_narrow(_sequences(numbers, first, order)))
@@ -173,14 +192,16 @@ def _count(bits: int, order: int, folder: str | None = None):
     return run
 
 
-def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
-    """Write arrays, each to a file of its own that appears whole."""
+def _save(path: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays to one file, which appears whole."""
+    folder, name = os.path.split(path)
     os.makedirs(folder, exist_ok=True)
-    for field, values in arrays.items():
-        made = f"{folder}/.{name}-{field}-{uuid.uuid4().hex}"
-        with open(made, "wb") as file:
-            np.save(file, values)
-        os.replace(made, f"{folder}/{name}-{field}.npy")
+    columns = [pa.LargeListArray.from_arrays([0, len(values)], pa.array(values)) for values in arrays.values()]
+    batch = pa.RecordBatch.from_arrays(columns, list(arrays))
+    made = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    with pa.OSFile(made, "wb") as file, pa.ipc.new_file(file, batch.schema) as out:
+        out.write_batch(batch)
+    os.replace(made, path)
 
 
 def _place(hashes: np.ndarray, bits: int, more: int, whole: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +210,9 @@ def _place(hashes: np.ndarray, bits: int, more: int, whole: bool) -> tuple[np.nd
     return rest >> np.uint64(64 - more), hashes if whole else (rest << np.uint64(more) >> np.uint64(32)).astype(np.uint32)
 
 
-def _save_range(start: str, bits: int, hashes: np.ndarray, fields: dict[str, np.ndarray], whole: bool = False) -> None:
+def _save_range(
+    path: str, bits: int, hashes: np.ndarray, fields: dict[str, np.ndarray], whole: bool = False, **more_arrays: np.ndarray
+) -> None:
     """Save a range of ascending hashes with their fields; equal fields are saved once if that takes less room."""
     more = (len(hashes) // IN_PLACE).bit_length()
     place, rest = _place(hashes, bits, more, whole)
@@ -198,8 +221,7 @@ def _save_range(start: str, bits: int, hashes: np.ndarray, fields: dict[str, np.
     if 2 * len(one) < len(hashes):
         arrays["kind"], fields = _narrow(kind), {f: v[one] for f, v in fields.items()}
     arrays |= {f: _narrow(v) for f, v in fields.items()}
-    folder, name = os.path.split(start)
-    _save(folder, name, **arrays | {"first": _narrow(arrays["first"])})
+    _save(path, arrays | {"first": _narrow(arrays["first"])} | more_arrays)
 
 
 def _number_words(folder: str, bits: int):
@@ -211,7 +233,7 @@ def _number_words(folder: str, bits: int):
         hashes, _, (uses,) = _merge(columns[0].astype(np.uint64), columns, [uses])
         numbers = np.empty(len(hashes), np.uint64)
         numbers[np.argsort(-uses, kind="stable")] = np.arange(len(hashes), dtype=np.uint64) << np.uint64(bits) | np.uint64(part)
-        _save_range(f"{folder}/word-{part}", bits, hashes, {"number": numbers, "uses": uses}, whole=True)
+        _save_range(f"{folder}/word-{part}.arrow", bits, hashes, {"number": numbers, "uses": uses}, whole=True)
         return pa.table({"tokens": [int(uses.sum())], "words": [len(hashes)]})
 
     return run
@@ -227,8 +249,7 @@ def _merge_blocks(folder: str, length: int, order: int, bits: int):
         kept, counts = dict(zip(names, fields, strict=True)), fields[0]
         ends = np.bincount(np.minimum(counts, 5), minlength=6)[1:]  # how many counts are 1, 2, 3, 4 and more
         part = blocks["part"][0].as_py()
-        _save_range(f"{folder}/{length}-{part}", bits, hashes, kept)
-        _save(folder, f"{length}-{part}", ends=ends)
+        _save_range(f"{folder}/{length}-{part}.arrow", bits, hashes, kept, ends=ends)
         if length == 1:
             return pa.table({"pairs": [int(counts.sum())]})
         seen = counts > 0  # others only stand before a first word
@@ -250,8 +271,8 @@ def _counts_of_counts(df: DataFrame, folder: str, order: int, bits: int) -> list
         for batch in batches:
             for k in batch["id"].to_pylist():
                 for length in range(1, order + 1):
-                    if os.path.exists(path := f"{folder}/{length}-{k}-ends.npy"):
-                        yield pa.RecordBatch.from_pydict({"length": [length], "ends": [np.load(path)]})
+                    if found := _mapped(f"{folder}/{length}-{k}.arrow"):
+                        yield pa.RecordBatch.from_pydict({"length": [length], "ends": [found["ends"]]})
 
     ends = df.sparkSession.range(1 << bits).mapInArrow(run, "length long, ends array<long>")
     sums = ends.groupBy("length").agg(F.array(*(F.sum(F.col("ends")[k]) for k in range(5))).alias("ends"))
@@ -306,10 +327,14 @@ def train(docs: DataFrame, folder: str | None = None, range_bytes: int = RANGE_B
     return folder
 
 
-@cache
-def _mapped(path: str) -> np.ndarray | None:
-    """A saved array, mapped; None if there is none."""
-    return np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
+@lru_cache(MAPPED)
+def _mapped(path: str) -> dict[str, np.ndarray]:
+    """The arrays of a saved file, mapped; none if there is no such file."""
+    if not os.path.exists(path):
+        return {}
+    with pa.memory_map(path) as file:  # what was read stays mapped after the file is closed
+        batch = pa.ipc.open_file(file).get_batch(0)
+    return {name: column.values.to_numpy() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
 
 
 def _look_up(start: str, bits: int, hashes: np.ndarray, fields: tuple[str, ...], missing: int = 0) -> list[np.ndarray]:
@@ -317,9 +342,9 @@ def _look_up(start: str, bits: int, hashes: np.ndarray, fields: tuple[str, ...],
     hashes, place = np.unique(hashes, return_inverse=True)
     out = [np.full(len(hashes), missing, np.uint64) for _ in fields]
     for k, own in _ranges(hashes, bits):
-        first, rest = _mapped(f"{start}-{k}-first.npy"), _mapped(f"{start}-{k}-rest.npy")
-        if first is None or rest is None:
+        if not (saved := _mapped(f"{start}-{k}.arrow")):
             continue
+        first, rest = saved["first"], saved["rest"]
         at, wanted = _place(hashes[own], bits, (len(first) - 1).bit_length() - 1, rest.dtype == np.uint64)
         low, end = first[at].astype(np.int64), first[at + np.uint64(1)].astype(np.int64)
         high = end
@@ -328,10 +353,9 @@ def _look_up(start: str, bits: int, hashes: np.ndarray, fields: tuple[str, ...],
             under = searched & (rest[np.minimum(middle, len(rest) - 1)] < wanted)
             low, high = np.where(under, middle + 1, low), np.where(searched & ~under, middle, high)
         hit = np.flatnonzero((low < end) & (rest[np.minimum(low, len(rest) - 1)] == wanted))
-        kind = _mapped(f"{start}-{k}-kind.npy")
-        row = low[hit] if kind is None else kind[low[hit]]
+        row = saved["kind"][low[hit]] if "kind" in saved else low[hit]
         for values, field in zip(out, fields, strict=True):
-            values[own][hit] = _mapped(f"{start}-{k}-{field}.npy")[row]
+            values[own][hit] = saved[field][row]
     return [values[place] for values in out]
 
 
@@ -382,8 +406,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     def change(batch: pa.RecordBatch) -> pa.RecordBatch:
         model, rows = _model(folder), []
         facts = model.facts
-        for _, data, offsets in text_slices(batch["text"]):
-            tokens, first = _tokens(data, offsets)
+        for tokens, first in _token_blocks(batch["text"], BLOCK_TOKENS):
             numbers, count = model.words(tokens)
             score = model.log10(_sequences(numbers, first, model.order))
             base = np.log10((count + 1) / (facts["tokens"] + facts["words"] + 1))

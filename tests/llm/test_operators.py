@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import os
 import re
 from collections import Counter
 
@@ -286,6 +287,17 @@ def test_language_model_equals_plain_counts(spark, monkeypatch, order):
         assert row.score == pytest.approx(sum(math.log10(v) for v in p))
 
 
+def test_language_model_keeps_no_file_open(spark):
+    texts = [(i, f"word{i} stands before word{i + 1}") for i in range(60)]
+    folder = language_model.train(spark.createDataFrame(texts, "doc_id long, text string"), range_bytes=150)
+    model = language_model.Model(folder)
+    assert model.bits >= 3
+    opened = len(os.listdir("/proc/self/fd"))
+    numbers = _numbers(model, " ".join(t for _, t in texts).encode())
+    assert np.isfinite(model.log10(language_model._sequences(numbers, np.array([0]), model.order))).all()
+    assert len(os.listdir("/proc/self/fd")) == opened
+
+
 def test_web_archives_round_trip(spark):
     # made-up pages with equal, empty and missing payloads
     pages = [(3, "http://a.example/ü", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b.example", None), (5, "x", ""), (None, "y", "<p>é</p>"),
