@@ -20,6 +20,15 @@ _FIXED_WIDTH = (T.LongType, T.IntegerType, T.DoubleType, T.BooleanType, T.DateTy
                 T.FloatType, T.ShortType, T.ByteType)
 
 
+def gather(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with rows of equal keys in one task, in as many tasks as ``spark.sql.shuffle.partitions`` says.
+
+    Without a number, adaptive execution merges tasks by their compressed size. The ids of daily rows repeat and
+    compress to a tenth, so a merged task would need gigabytes for the aggregates that follow.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_by_key(
     df: DataFrame,
     keys: Sequence[str],

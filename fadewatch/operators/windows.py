@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_count
 from ..params import CutoffGrid, WindowSpec
-from .current import latest_by_key
+from .current import gather, latest_by_key
 
 SNAPSHOT_KEY = ("client_id", "content_id", "cutoff_date")
 
@@ -122,7 +122,7 @@ def window_snapshots(
     spec = spec or WindowSpec()
     daily = prune_fact_for_grid(fact, grid, spec)
     if not by_page:
-        daily = daily.repartition("client_hash_id", "content_hash_id")
+        daily = gather(daily, "client_hash_id", "content_hash_id")
     if current_view:
         daily = latest_by_key(daily, ("client_hash_id", "content_hash_id", "report_date"), "loaded_at",
                               list(_DAILY_INPUT))
