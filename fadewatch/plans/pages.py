@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import clean_count, round_half_up, safe_div
 from ..operators import dimensions as D
 from ..operators import labels as lab
-from ..operators.current import daily_current_view
+from ..operators.current import daily_current_view, gather
 from ..operators.ordering import with_position
 from ..operators.rankers import heuristic_score
 from ..operators.windows import SNAPSHOT_KEY, assign_cutoffs
@@ -48,7 +48,7 @@ def candidate_feature_table(spark: SparkSession, root: str, params: RunParams =
     fact = read_daily_fact(spark, root).where(F.col("report_date").between(
         F.lit(days[0] - dt.timedelta(days=lookback)), F.lit(days[-1] + dt.timedelta(days=horizon))))
     columns = [*PAGE, "report_date", "loaded_at", *metrics]
-    daily = daily_current_view(fact.select(*columns).repartition(*PAGE), columns)
+    daily = daily_current_view(gather(fact.select(*columns), *PAGE), columns)
     past = F.col("report_date") <= F.col("cutoff_date")
     sums = assign_cutoffs(daily, params.grid, params.windows).groupBy(
         F.col("client_hash_id").alias("client_id"), F.col("content_hash_id").alias("content_id"), "cutoff_date").agg(
