@@ -1,9 +1,10 @@
-"""Daily rows are gathered by page in as many tasks as the session asks for."""
+"""Daily rows are gathered by page in as many tasks as the session asks for, and arrivals are counted right."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fadewatch.operators.quality import grain_duplicates, late_arrival_report
 from fadewatch.operators.windows import window_snapshots
 from fadewatch.sources.warehouse import DAILY_FACT_SCHEMA
 
@@ -17,8 +18,22 @@ def built_fact(spark, arrivals):
                          for f in DAILY_FACT_SCHEMA.fields])
 
 
+def test_late_arrivals_copies_and_restatements_are_counted(spark):
+    arrivals = [("a", 1, 3), ("a", 1, 3), ("a", 1, 4), ("a", 1, 4), ("a", 1, 9),  # two copies, three versions
+                ("b", 1, 20), ("b", 1, 20), ("b", 2, 4)]
+    row = late_arrival_report(built_fact(spark, arrivals)).collect()
+    assert [tuple(r) for r in row] == [("2025-03", 8, 3, 3, 1, 19)]
+
+
+def test_the_arrival_report_keeps_no_hash_table_of_all_rows(spark, capsys):
+    late_arrival_report(built_fact(spark, [("a", 1, 3)])).explain()
+    aggregates = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate" in line]
+    assert aggregates and not any("content_hash_id" in line for line in aggregates)
+
+
 def test_small_compressed_tasks_are_not_merged(spark):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fact = built_fact(spark, [(f"page {i}", 1, 3) for i in range(40)] * 2)
     assert tasks > 1
     assert window_snapshots(fact).rdd.getNumPartitions() == tasks
+    assert grain_duplicates(fact).rdd.getNumPartitions() == tasks
