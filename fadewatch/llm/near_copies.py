@@ -13,8 +13,9 @@ by connected components.
 
 Members of a group may be similar to each other but not to that node. While a group spans several classes,
 another member is compared with those of the other classes, as long as that at least halves the pairs that
-are left. Then all pairs across classes are compared, except those whose shingle counts rule out the
-threshold. So two texts with an equal sketch and a similarity of at least the threshold share a class.
+are left. Then the pairs across classes are compared, the likeliest first, except those whose shingle counts
+rule out the threshold and, where a group has many, those whose classes were linked meanwhile. So two texts
+with an equal sketch and a similarity of at least the threshold share a class.
 
 At a similarity of 0.8 a pair misses all 16 sketches with a probability below 1e-6.
 
@@ -26,9 +27,12 @@ doc_id represents its class only if no other row can, and class_id is then null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fadewatch.llm.graph import components
@@ -37,6 +41,7 @@ from fadewatch.llm.words import mix, split_words, text_of_windows, text_slices,
 
 SHINGLE, THRESHOLD, SKETCHES, DEPTH = 5, 0.8, 16, 3
 BINS, BLOCK, TASK_ROWS = 256, 512, 5_000
+BLOCK_SHINGLES, FEW = 1 << 22, 100  # shingles of a part of a group; pairs that are compared even if their classes are linked
 NO_ID = -(2**63)  # stands for a missing doc_id in joins
 
 
@@ -118,30 +123,33 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return similarity if similarity >= threshold - 1e-9 else 0.0
 
 
-def _verify(size: int, threshold: float):
-    def shingles(column: pa.Array) -> list[np.ndarray]:
-        found = []
-        for _, data, offsets in text_slices(column):
-            words = split_words(data, offsets, lower=True, letters_only=True)
-            found += [window_hashes(words.hashes[a:b], size) for a, b in zip(words.first, words.first[1:])]
-        return found
+def _shingles(column: pa.Array, size: int) -> list[np.ndarray]:
+    found = []
+    for _, data, offsets in text_slices(column):
+        words = split_words(data, offsets, lower=True, letters_only=True)
+        found += [window_hashes(words.hashes[a:b], size) for a, b in zip(words.first, words.first[1:])]
+    return found
+
 
+def _verify(size: int, threshold: float):
     def change(batch: pa.RecordBatch) -> pa.RecordBatch:
-        pairs = zip(shingles(batch["text_a"]), shingles(batch["text_b"]), strict=True)
+        pairs = zip(_shingles(batch["text_a"], size), _shingles(batch["text_b"], size), strict=True)
         similarity = pa.array([aligned_similarity(a, b, threshold) for a, b in pairs], pa.float64())
         return pa.RecordBatch.from_arrays([batch["a"], batch["b"], similarity], ["a", "b", "similarity"])
 
     return change
 
 
+def _group_keys(count: int, depth: int) -> Column:
+    """The keys of all groups of up to depth consecutive sketches that a node is in."""
+    return F.array(*(
+        F.xxhash64(F.lit(k), *(F.col("sketches")[(k + d) % count] for d in range(run + 1))) for k in range(count) for run in range(depth)
+    ))
+
+
 def _in_groups(nodes: DataFrame, count: int, depth: int) -> DataFrame:
-    """(key, node) for every group of up to depth consecutive sketches that a node is in."""
-    runs = [
-        F.struct(F.xxhash64(F.lit(k), *(F.col("sketches")[(k + d) % count] for d in range(run + 1))).alias("key"))
-        for k in range(count)
-        for run in range(depth)
-    ]
-    return nodes.where("sketches is not null").select("node", F.explode(F.array(*runs)).alias("group")).select("group.key", "node")
+    """(key, node) for every group that a node is in."""
+    return nodes.where("sketches is not null").select(F.explode(_group_keys(count, depth)).alias("key"), "node")
 
 
 def _with_smallest(keys: DataFrame) -> DataFrame:
@@ -178,12 +186,10 @@ def _profile_rows(size: int):
 
     def change(batch: pa.RecordBatch) -> pa.RecordBatch:
         lengths, profiles = [], []
-        for _, data, offsets in text_slices(batch["text"]):
-            words = split_words(data, offsets, lower=True, letters_only=True)
-            for a, b in zip(words.first, words.first[1:]):
-                bins = np.bincount((mix(window_hashes(words.hashes[a:b], size)) % np.uint64(BINS)).astype(np.int64), minlength=BINS)
-                lengths.append(int(bins.sum()))
-                profiles.append(np.minimum(bins, 255).astype(np.uint8).tobytes())
+        for shingles in _shingles(batch["text"], size):
+            bins = np.bincount((mix(shingles) % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+            lengths.append(len(shingles))
+            profiles.append(np.minimum(bins, 255).astype(np.uint8).tobytes())
         return pa.RecordBatch.from_arrays(
             [batch["node"], pa.array(lengths, pa.int64()), pa.array(profiles, pa.binary())], ["node", "length", "profile"]
         )
@@ -191,55 +197,115 @@ def _profile_rows(size: int):
     return change
 
 
-def _possible(first: np.ndarray, second: np.ndarray, lengths: np.ndarray, profiles: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs can reach the threshold: no more shingles are common than their bins have in common."""
-    found = np.zeros(len(first), bool)
+def _shingle_rows(size: int):
+    def change(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shingles = pa.array([s.view(np.int64) for s in _shingles(batch["text"], size)], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([batch["node"], shingles], ["node", "shingles"])
+
+    return change
+
+
+def _likeness(first: np.ndarray, second: np.ndarray, lengths: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """The highest similarity that pairs can have: no more shingles are common than their bins have in common."""
+    found = np.zeros(len(first))
     above = lengths - profiles.sum(1, dtype=np.int64)  # shingles that full bins do not show
     for at in range(0, len(first), 1 << 15):
         a, b = first[at : at + (1 << 15)], second[at : at + (1 << 15)]
         common = np.minimum(profiles[a], profiles[b]).sum(1, dtype=np.int64) + np.minimum(above[a], above[b])
-        found[at : at + (1 << 15)] = common >= (threshold - 1e-9) * (lengths[a] + lengths[b] - common)
+        found[at : at + (1 << 15)] = common / np.maximum(lengths[a] + lengths[b] - common, 1)
     return found
 
 
-def _pairs_across(threshold: float):
-    """Pairs of different classes in each block (key, i, j) that can reach the threshold."""
+MEMBER = "key long, i int, j int, own int, node long, class long, length long, profile binary, groups array<long>"
+
+
+def _pairs_across(rows: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each block (key, i, j) the places of pairs of different classes that can reach the threshold, the likeliest first.
+
+    Two texts that share several groups are a pair only in the one with the smallest key.
+    """
+    key, i, j, own, node, group, lengths = (rows[c].to_numpy() for c in ("key", "i", "j", "own", "node", "class", "length"))
+    profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint8).reshape(-1, BINS)
+    groups = pc.list_flatten(rows["groups"]).to_numpy().reshape(len(rows), -1)
+    order = np.lexsort((node, j, i, key))
+    changes = np.any([np.diff(c[order]) != 0 for c in (key, i, j)], axis=0)
+    for at in np.split(order, np.flatnonzero(changes) + 1):
+        fits = np.minimum.outer(lengths[at], lengths[at]) >= (threshold - 1e-9) * np.maximum.outer(lengths[at], lengths[at])
+        fits &= (group[at][:, None] != group[at]) & (node[at][:, None] > node[at])
+        if i[at[0]] != j[at[0]]:
+            fits &= own[at][:, None] != own[at]
+        for column in groups[at].T:
+            fits &= (column[:, None] != column) | (column >= key[at[0]])
+        a, b = (at[side] for side in np.nonzero(fits))
+        likeness = _likeness(a, b, lengths, profiles)
+        likeliest = np.argsort(-likeness, kind="stable")[: np.count_nonzero(likeness >= threshold - 1e-9)]
+        yield a[likeliest], b[likeliest]
+
+
+def _with_candidates(threshold: float):
+    """The members of blocks that are in a pair worth comparing."""
 
     def run(rows: pa.Table) -> pa.Table:
-        key, i, j, own, node, group, lengths = (
-            rows[c].to_numpy() for c in ("key", "i", "j", "own", "node", "class", "length")
-        )
-        profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint8).reshape(-1, BINS)
-        order = np.lexsort((j, i, key))
-        changes = np.any([np.diff(c[order]) != 0 for c in (key, i, j)], axis=0)
-        found = [np.empty((2, 0), np.int64)]
-        for at in np.split(order, np.flatnonzero(changes) + 1):
-            fits = np.minimum.outer(lengths[at], lengths[at]) >= (threshold - 1e-9) * np.maximum.outer(lengths[at], lengths[at])
-            fits &= (group[at][:, None] != group[at]) & (node[at][:, None] > node[at])
-            if i[at[0]] != j[at[0]]:
-                fits &= own[at][:, None] != own[at]
-            a, b = (at[side] for side in np.nonzero(fits))
-            kept = _possible(a, b, lengths, profiles, threshold)
-            found.append(np.stack([node[a[kept]], node[b[kept]]]))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"a": a, "b": b})
+        wanted = [np.unique(np.append(a, b)) for a, b in _pairs_across(rows, threshold)]
+        return rows.select([c.split()[0] for c in MEMBER.split(", ")]).take(np.concatenate(wanted))
 
     return run
 
 
-def _across_classes(docs: DataFrame, nodes: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
-    """All pairs (a, b) of one group and different classes that can be similar; members has key, node and class.
+def _joining_links(threshold: float):
+    """Verified links (a, b, similarity) that join the classes of blocks; members come with their shingles."""
 
-    A large group is dealt to parts of about BLOCK members, and each block compares two of them.
+    def run(rows: pa.Table) -> pa.Table:
+        node, group = rows["node"].to_pylist(), rows["class"].to_pylist()
+        ends = np.cumsum(pc.list_value_length(rows["shingles"]).to_numpy(), dtype=np.int64)
+        shingles = np.split(pc.list_flatten(rows["shingles"]).to_numpy(), ends[:-1])
+        joined: dict[int, int] = {}  # class: a smaller one that it is linked to
+
+        def smallest(name: int) -> int:
+            while (smaller := joined.get(name, name)) != name:
+                joined[name] = joined.get(smaller, smaller)
+                name = smaller
+            return name
+
+        found = []
+        for firsts, seconds in _pairs_across(rows, threshold):
+            for a, b in zip(firsts.tolist(), seconds.tolist(), strict=True):
+                low, high = sorted((smallest(group[a]), smallest(group[b])))
+                if low == high and len(firsts) > FEW:
+                    continue
+                if similarity := aligned_similarity(shingles[a], shingles[b], threshold):
+                    found.append((node[a], node[b], similarity))
+                    joined[high] = low
+        columns = zip(*found, strict=True) if found else ((), (), ())
+        types = {"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()}
+        return pa.table({name: pa.array(c, t) for (name, t), c in zip(types.items(), columns, strict=True)})
+
+    return run
+
+
+def _linked_across(docs: DataFrame, nodes: DataFrame, members: DataFrame, size: int, threshold: float, count: int) -> DataFrame:
+    """Verified links that join the classes within each group; members has key, node and class.
+
+    A large group is dealt to parts of about BLOCK members, fewer if they are long, and each block compares two
+    parts. Only texts that shingle counts leave a possible pair are read for it.
     """
     profiles = map_batches(_texts_of(docs, nodes, members.select("node")), _profile_rows(size), "node long, length long, profile binary")
-    parts = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    profiles = stored(profiles.join(nodes.select("node", _group_keys(count, 1).alias("groups")), "node"), "profiles")
+    share = F.greatest(F.count("*") / BLOCK, F.sum("length") / BLOCK_SHINGLES)
+    parts = members.join(profiles.select("node", "length"), "node").groupBy("key").agg(F.ceil(share).cast("int").alias("parts"))
     dealt = join_groups(members, parts, "key").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = stored(dealt.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "class"), "blocks")
-    tasks = dealt.count() // TASK_ROWS + 1
-    placed = dealt.join(stored(profiles, "profiles"), "node").withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)))
-    return placed.groupBy("task").applyInArrow(_pairs_across(threshold), "a long, b long")
+
+    def in_tasks(rows: DataFrame, tasks: int) -> GroupedData:
+        return rows.withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks))).groupBy("task")
+
+    near = in_tasks(dealt.join(profiles, "node"), dealt.count() // TASK_ROWS + 1).applyInArrow(_with_candidates(threshold), MEMBER)
+    near = stored(near, "candidates")
+    rows, shingles = near.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    texts = map_batches(_texts_of(docs, nodes, near.select("node")), _shingle_rows(size), "node long, shingles array<long>")
+    placed = in_tasks(near.join(texts, "node"), max(rows // BLOCK, shingles // BLOCK_SHINGLES) + 1)
+    return stored(placed.applyInArrow(_joining_links(threshold), "a long, b long, similarity double"), "verified")
 
 
 def near_copy_links(
@@ -265,8 +331,7 @@ def near_copy_links(
         if not rows:
             return links, classes
         if across <= 4 * rows or before and across > before / 2:
-            pairs = _across_classes(docs, nodes, split.select("key", "node", "class"), size, threshold)
-            last = _verified(docs, nodes, pairs, size, threshold)
+            last = _linked_across(docs, nodes, split.select("key", "node", "class"), size, threshold, count)
             if last.isEmpty():
                 return links, classes
             links = links.unionAll(last)

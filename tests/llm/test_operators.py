@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,19 @@ def test_near_copies_share_a_class_behind_smaller_edited_ones(spark, monkeypatch
     assert {r.doc_id: r.class_id for r in found} == {i: min(i, 21) for i in range(1, 61)}
 
 
+def test_many_near_copies_join_by_few_links():
+    # invented members: 200 texts that are near each other and share two groups, each in a class of its own
+    n = 200
+    shingles = [np.append(np.arange(1, 100), 1000 + i) for i in range(n)]
+    profile = np.full(near_copies_module.BINS, 1, np.uint8).tobytes()
+    columns = {"i": np.zeros(n, np.int32), "j": np.zeros(n, np.int32), "own": np.zeros(n, np.int32), "node": np.arange(n), "class": np.arange(n),
+               "length": np.full(n, 100), "profile": [profile] * n, "groups": [[7, 8]] * n, "shingles": shingles}
+    smaller, larger = (pa.table({"key": np.full(n, key)} | columns) for key in (7, 8))
+    links = near_copies_module._joining_links(0.8)(smaller).to_pylist()
+    assert len(links) == n - 1 and {v for r in links for v in (r["a"], r["b"])} == set(range(n))
+    assert near_copies_module._joining_links(0.8)(larger).num_rows == 0
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
