@@ -13,8 +13,8 @@ by connected components.
 
 Members of a group may be similar to each other but not to that node. While a group spans several classes,
 another member is compared with those of the other classes, as long as that at least halves the pairs that
-are left. Then the pairs across classes are compared, the likeliest first, except those whose shingle counts
-rule out the threshold and, where a group has many, those whose classes were linked meanwhile. So two texts
+are left. Then texts with too many shingles that no other text has are left out, and the pairs of the others
+across classes are compared, the likeliest first, except those whose shingle counts rule out the threshold and, where a group has many, those whose classes were linked meanwhile. So two texts
 with an equal sketch and a similarity of at least the threshold share a class.
 
 At a similarity of 0.8 a pair misses all 16 sketches with a probability below 1e-6.
@@ -182,17 +182,17 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, th
 
 
 def _profile_rows(size: int):
-    """Per text its number of shingles, and how many fall into each of BINS bins, 255 at most."""
+    """Per text its labelled shingles, their number, and how many fall into each of BINS bins, 255 at most."""
 
     def change(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lengths, profiles = [], []
+        lengths, profiles, labelled = [], [], []
         for shingles in _shingles(batch["text"], size):
             bins = np.bincount((mix(shingles) % np.uint64(BINS)).astype(np.int64), minlength=BINS)
             lengths.append(len(shingles))
             profiles.append(np.minimum(bins, 255).astype(np.uint8).tobytes())
-        return pa.RecordBatch.from_arrays(
-            [batch["node"], pa.array(lengths, pa.int64()), pa.array(profiles, pa.binary())], ["node", "length", "profile"]
-        )
+            labelled.append(_labelled(shingles, np.zeros(len(shingles), np.int64)).view(np.int64))
+        columns = [batch["node"], pa.array(lengths, pa.int64()), pa.array(profiles, pa.binary()), pa.array(labelled, pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, ["node", "length", "profile", "labelled"])
 
     return change
 
@@ -283,24 +283,38 @@ def _joining_links(threshold: float):
     return run
 
 
+def _with_shared_shingles(profiles: DataFrame, threshold: float) -> DataFrame:
+    """Those of the texts of which so many shingles occur in other texts too that one of these can reach the threshold."""
+    shingles = profiles.select("node", F.explode("labelled").alias("shingle")).groupBy("shingle")
+    alone = shingles.agg(F.count("*").alias("texts"), F.min("node").alias("node")).where("texts = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    shared = F.col("length") - F.coalesce("alone", F.lit(0))
+    return profiles.join(alone, "node", "left").where(shared >= (threshold - 1e-9) * F.col("length")).drop("alone", "labelled")
+
+
 def _linked_across(docs: DataFrame, nodes: DataFrame, members: DataFrame, size: int, threshold: float, count: int) -> DataFrame:
     """Verified links that join the classes within each group; members has key, node and class.
 
-    A large group is dealt to parts of about BLOCK members, fewer if they are long, and each block compares two
-    parts. Only texts that shingle counts leave a possible pair are read for it.
+    Texts with too many shingles of their own are left out first. A large group is dealt to parts of about BLOCK
+    members, fewer if they are long, and each block compares two parts. Only texts that shingle counts leave a
+    possible pair are read for it.
     """
-    profiles = map_batches(_texts_of(docs, nodes, members.select("node")), _profile_rows(size), "node long, length long, profile binary")
-    profiles = stored(profiles.join(nodes.select("node", _group_keys(count, 1).alias("groups")), "node"), "profiles")
+    schema = "node long, length long, profile binary, labelled array<long>"
+    profiles = stored(map_batches(_texts_of(docs, nodes, members.select("node")), _profile_rows(size), schema), "profiles")
+    able = _with_shared_shingles(profiles, threshold).join(nodes.select("node", _group_keys(count, 1).alias("groups")), "node")
+    members = stored(members.join(able, "node"), "able-members")
     share = F.greatest(F.count("*") / BLOCK, F.sum("length") / BLOCK_SHINGLES)
-    parts = members.join(profiles.select("node", "length"), "node").groupBy("key").agg(F.ceil(share).cast("int").alias("parts"))
-    dealt = join_groups(members, parts, "key").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    parts = members.groupBy("key").agg(F.ceil(share).cast("int").alias("parts"), F.count("*").alias("n"), F.min("class") < F.max("class"))
+    parts = stored(parts.toDF("key", "parts", "n", "split").where("split").drop("split"), "parts")
+    dealt = join_groups(members, parts.drop("n"), "key").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = stored(dealt.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "class"), "blocks")
+    dealt = dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    dealt = dealt.select([c.split()[0] for c in MEMBER.split(", ")])
 
     def in_tasks(rows: DataFrame, tasks: int) -> GroupedData:
         return rows.withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks))).groupBy("task")
 
-    near = in_tasks(dealt.join(profiles, "node"), dealt.count() // TASK_ROWS + 1).applyInArrow(_with_candidates(threshold), MEMBER)
+    total = parts.agg(F.sum(F.col("n") * F.col("parts"))).first()[0] or 0
+    near = in_tasks(dealt, total // TASK_ROWS + 1).applyInArrow(_with_candidates(threshold), MEMBER)
     near = stored(near, "candidates")
     rows, shingles = near.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     texts = map_batches(_texts_of(docs, nodes, near.select("node")), _shingle_rows(size), "node long, shingles array<long>")
@@ -318,9 +332,10 @@ def near_copy_links(
     nodes = members.where("doc_id <=> first_id").dropDuplicates(["node"])
     links = _verified(docs, nodes, _with_smallest(_in_groups(nodes, count, depth)).select(F.col("node").alias("a"), "b"), size, threshold)
     waiting = _with_smallest(_in_groups(nodes, count, 1)).select("key", "node")
-    before = None
+    before, joining = None, links.select("a", "b")
     while True:
-        classes = components(links)
+        classes = components(joining)
+        known = classes.toDF("a", "b")
         placed = waiting.join(classes, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class"))
         pivot = F.min_by(F.struct("node", "class"), F.xxhash64("node", "key")).alias("pivot")
         groups = placed.groupBy("key").agg(pivot, F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
@@ -334,12 +349,12 @@ def near_copy_links(
             last = _linked_across(docs, nodes, split.select("key", "node", "class"), size, threshold, count)
             if last.isEmpty():
                 return links, classes
-            links = links.unionAll(last)
-            return links, components(links)
+            return links.unionAll(last), components(known.unionAll(last.select("a", "b")))
         before = across
         others = split.where("class != pivot.class")
         pairs = others.select(F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b"))
-        links = links.unionAll(_verified(docs, nodes, pairs, size, threshold))
+        found = _verified(docs, nodes, pairs, size, threshold)
+        links, joining = links.unionAll(found), known.unionAll(found.select("a", "b"))
         waiting = split.where("node != pivot.node").select("key", "node")
 
 

@@ -145,6 +145,13 @@ def test_many_near_copies_join_by_few_links():
     assert near_copies_module._joining_links(0.8)(larger).num_rows == 0
 
 
+def test_texts_with_many_shingles_of_their_own_are_not_compared(spark):
+    # invented texts of 100 shingles: 1 and 2 have 20 of their own, 3 has 21
+    rows = [(node, 100, b"", [*range(100 - own), *range(1000 * node, 1000 * node + own)]) for node, own in ((1, 20), (2, 20), (3, 21))]
+    profiles = spark.createDataFrame(rows, "node long, length long, profile binary, labelled array<long>")
+    assert {r.node for r in near_copies_module._with_shared_shingles(profiles, 0.8).collect()} == {1, 2}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
