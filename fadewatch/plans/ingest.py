@@ -23,20 +23,19 @@ from ..session import work_path
 from ..sources.warehouse import DAILY_FACT_COLUMNS, DAILY_FACT_SCHEMA, read_daily_fact
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str, spread: tuple[str, ...] = ()) -> None:
+def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``df``.
 
-    Rows are range-partitioned on the partition column and then ``spread`` (key
-    columns), so each task writes a contiguous run of partition values: small
-    partitions share a task and file, and a large one is split across several
-    tasks instead of landing in one.
+    ``df`` should be range-partitioned on the partition column and then on key
+    columns, so each task writes a contiguous run of partition values: small
+    partitions share a task, and a large one is split across several tasks
+    instead of landing in one.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartitionByRange(partition_col, *spread).write.mode("overwrite") \
-            .partitionBy(partition_col).parquet(path)
+        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -123,7 +122,11 @@ class DailyFactTable:
             self.PART, F.date_format(F.col("report_date"), "yyyy-MM-dd"))
         days = [r[0] for r in incoming.select(self.PART).distinct().collect()]
         stored = self.current().where(F.col(self.PART).isin(days))
-        merged = daily_current_view(stored.unionByName(incoming), list(DAILY_FACT_COLUMNS) + [self.PART])
+        # One shuffle by day and page serves both the merge and the day partitions, and no task has to sort
+        # more than its share. Without a number, tasks would be merged by their compressed size.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = stored.unionByName(incoming).repartitionByRange(tasks, "report_date", "client_hash_id", "content_hash_id")
+        merged = daily_current_view(rows, list(DAILY_FACT_COLUMNS) + [self.PART])
         # Materialise before overwriting the partitions it was read from.
         stage = f"{self.stage_root}/{batch_last_day.isoformat()}"
         merged.write.mode("overwrite").parquet(stage)
@@ -136,7 +139,7 @@ class DailyFactTable:
     def _publish(self, day: dt.date) -> None:
         """Replace the partitions of a staged merge and record its last batch."""
         staged = self.spark.read.schema(read_schema_with_part(self.PART)).parquet(f"{self.stage_root}/{day.isoformat()}")
-        _dynamic_overwrite(staged, self.current_path, self.PART, ("client_hash_id", "content_hash_id"))
+        _dynamic_overwrite(staged, self.current_path, self.PART)
         self._note(day, self.progress_path)
 
     def recover(self) -> None:
@@ -231,8 +234,8 @@ class SnapshotStore:
             snaps = window_snapshots_at(fact, self.params.grid, cutoffs, self.params.windows)
             stage = f"{self.stage_root}/{int(watermark.timestamp())}"
             snaps.write.mode("overwrite").parquet(stage)
-            _dynamic_overwrite(self.spark.read.parquet(stage), self.table_path, "cutoff_date",
-                               ("client_id", "content_id"))
+            staged = self.spark.read.parquet(stage).repartitionByRange("cutoff_date", "client_id", "content_id")
+            _dynamic_overwrite(staged, self.table_path, "cutoff_date")
         self._record(watermark)
         return cutoffs
 

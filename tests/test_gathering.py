@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from fadewatch.operators.quality import grain_duplicates, late_arrival_report
 from fadewatch.operators.windows import window_snapshots
+from fadewatch.plans.ingest import DailyFactTable, upsert_batches
+from fadewatch.session import work_path
 from fadewatch.sources.warehouse import DAILY_FACT_SCHEMA
 
 
@@ -37,3 +39,14 @@ def test_small_compressed_tasks_are_not_merged(spark):
     assert tasks > 1
     assert window_snapshots(fact).rdd.getNumPartitions() == tasks
     assert grain_duplicates(fact).rdd.getNumPartitions() == tasks
+
+
+def test_a_merge_is_staged_by_day(spark):
+    # made-up rows: each staged file holds days of its own, so the day partitions need no further shuffle
+    fact = built_fact(spark, [(f"page {i}", day, loaded) for i in range(5) for day in range(1, 29) for loaded in (29, 30)])
+    table = DailyFactTable(spark, work_path(spark, "staged_by_day"))
+    merged = upsert_batches(fact, table)
+    assert merged.count() == 5 * 28 and {r[0].day for r in merged.select("loaded_at").distinct().collect()} == {30}
+    staged = spark.read.parquet(f"{table.stage_root}/2025-03-30").groupBy(F.input_file_name()).agg(F.min("report_date"), F.max("report_date"))
+    spans = sorted((first, last) for _, first, last in staged.collect())
+    assert len(spans) > 1 and all(last <= first for (_, last), (first, _) in zip(spans, spans[1:]))
